@@ -59,12 +59,13 @@ VENDOR_COLUMNS = ["snapshot_no", "vendor_id", "vendor_name", "category", "region
                   "is_dq_flagged"]
 
 
-def clean_vendors(raw: DataFrame) -> DataFrame:
+def clean_vendors(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Vendor-master snapshot rows into typed, standardised, flagged rows.
 
     Missing terms and regions are imputed as Unknown and flagged; an
     unknown category label is flagged; unreadable dates become NULL and are
-    flagged."""
+    flagged.  With ``keep_raw`` the raw terms and region stay beside the
+    cleaned row (as raw_payment_terms, raw_region) for auditing."""
     d = dedup_exact(raw, ["vendor_id", "vendor_name", "category", "region",
                           "payment_terms", "currency", "creation_date",
                           "last_update_date", "snapshot_no"])
@@ -90,12 +91,15 @@ def clean_vendors(raw: DataFrame) -> DataFrame:
         created.alias("creation_date"),
         updated.alias("last_update_date"),
         flags.alias("data_quality_flags"),
+        F.col("payment_terms").alias("raw_payment_terms"),
+        F.col("region").alias("raw_region"),
     )
+    extra = ["raw_payment_terms", "raw_region"] if keep_raw else []
     return out.select(
         *[c for c in VENDOR_COLUMNS[:6]],
         terms_days(F.col("payment_terms")).alias("payment_terms_days"),
         "currency", "creation_date", "last_update_date", "data_quality_flags",
-        F.col("data_quality_flags").isNotNull().alias("is_dq_flagged"),
+        F.col("data_quality_flags").isNotNull().alias("is_dq_flagged"), *extra,
     )
 
 

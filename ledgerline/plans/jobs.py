@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.aging import DEFAULT_AS_OF
-from ledgerline.operators import budget, measures, reports
+from ledgerline.operators import budget, checks, measures, reports
 from ledgerline.plans.warehouse import warehouse_for
 
 
@@ -228,3 +228,127 @@ def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _gold(spark, data_dir)
     return budget.budget_vs_actual(g.table("fact_invoice"), g.table("dim_gl_account"),
                                    g.raw("dept_budgets"))
+
+
+# ------------------------------------------------------------ landing and checks
+
+def _bronze_all(g, names=None) -> dict:
+    from ledgerline.sources.extracts import ALL_EXTRACTS
+    return {n: g.bronze(n) for n in (names or ALL_EXTRACTS)}
+
+
+def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _gold(spark, data_dir).land()
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.sources.extracts import BUSINESS_EXTRACTS
+    return checks.check_unique_keys(_bronze_all(_gold(spark, data_dir), BUSINESS_EXTRACTS))
+
+
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.table_inventory(_bronze_all(_gold(spark, data_dir)))
+
+
+def diff_source_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.sources.extracts import BUSINESS_EXTRACTS
+    g = _gold(spark, data_dir)
+    return checks._union([
+        checks.diff_tables(n, checks.empty_as_null(g.raw(n)), g.bronze(n))
+        for n in BUSINESS_EXTRACTS])
+
+
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.profile_text_columns(_bronze_all(_gold(spark, data_dir),
+                                                   tuple(checks.PROFILED_TEXT)))
+
+
+def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.profile_date_formats(_bronze_all(_gold(spark, data_dir),
+                                                   tuple(checks.PROFILED_DATES)))
+
+
+def audit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    from ledgerline.operators.cleaning import clean_vendors
+    business = [c for c in g.bronze("vendor_snapshots").columns if not c.startswith("_")]
+    return checks.audit_imputation(clean_vendors(g.bronze("vendor_snapshots").select(*business),
+                                                 keep_raw=True))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    t = g.table
+    return checks.check_foreign_keys(
+        t("silver_vendors"), t("silver_purchase_orders"), t("silver_invoices"),
+        t("silver_payments"), t("silver_gl_accounts"), t("fact_purchase_order"),
+        t("fact_invoice"), t("fact_payment"), t("dim_vendor"), t("dim_gl_account"))
+
+
+def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.operators.contracts import CONTRACTS, check_contract as one
+    from ledgerline.plans.warehouse import GOLD_TABLES, SILVER_TABLES
+    g = _gold(spark, data_dir)
+    return checks._union([one(g.table(n), CONTRACTS[n]) for n in SILVER_TABLES + GOLD_TABLES])
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    rates = g.raw("fx_rates")
+    return checks._union([
+        checks.reconcile_entity("purchase_orders", g.bronze("purchase_orders"), rates,
+                                g.table("silver_purchase_orders"), g.table("fact_purchase_order"),
+                                "po_amount_usd"),
+        checks.reconcile_entity("invoices", g.bronze("invoices"), rates,
+                                g.table("silver_invoices"), g.table("fact_invoice"), "amount_usd"),
+        checks.reconcile_entity("payments", g.bronze("payments"), rates,
+                                g.table("silver_payments"), g.table("fact_payment"),
+                                "amount_paid_usd"),
+    ])
+
+
+def check_findings_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    return checks.check_findings_preserved(g.table("silver_invoices"),
+                                           g.table("silver_purchase_orders"),
+                                           g.table("silver_payments"))
+
+
+def check_fx_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    return checks.check_fx_conversion(g.bronze("invoices"), g.table("silver_invoices"),
+                                      g.raw("fx_rates"))
+
+
+def check_scd2_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_scd2(_gold(spark, data_dir).table("dim_vendor"))
+
+
+def check_version_binding(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    return checks.check_version_binding(g.table("fact_purchase_order"), g.table("fact_invoice"),
+                                        g.table("fact_payment"), g.table("dim_vendor"))
+
+
+def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    return checks.check_calendar(g.table("dim_date"), g.table("fact_purchase_order"),
+                                 g.table("fact_invoice"), g.table("fact_payment"))
+
+
+def check_stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    return checks.check_stored_measures(g.table("fact_payment"), g.table("fact_invoice"))
+
+
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    return checks.sample_rows(_gold(spark, data_dir).table("silver_invoices"), "invoice_id", n, seed)
+
+
+def dq_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _gold(spark, data_dir)
+    return checks.dq_flag_summary({
+        "vendor_snapshots": g.table("silver_vendors"),
+        "purchase_orders": g.table("silver_purchase_orders"),
+        "invoices": g.table("silver_invoices"),
+        "payments": g.table("silver_payments")})

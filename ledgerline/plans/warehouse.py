@@ -24,7 +24,7 @@ from ledgerline.operators import cleaning, dimensions, facts
 from ledgerline.operators.contracts import CONTRACTS, write_checked
 from ledgerline.plans.scd2_replay import replay_snapshots
 from ledgerline.session import new_work_dir
-from ledgerline.sources.bronze import read_landed
+from ledgerline.sources.bronze import bronze_path, land_extracts, read_landed
 from ledgerline.sources.extracts import read_extract
 
 SILVER_TABLES = ("silver_gl_accounts", "silver_vendors", "silver_purchase_orders",
@@ -43,15 +43,30 @@ class Warehouse:
         self.load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
         self.tracked = tracked
         self.built = False
+        self.landed = None
 
     # ------------------------------------------------------------ raw / bronze
     def raw(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.data_dir, name)
 
-    def bronze(self, name: str) -> DataFrame:
-        """Bronze rows of one extract as landed: verbatim text with lineage."""
+    def bronze_rows(self, name: str) -> DataFrame:
+        """Bronze rows of one extract, computed from the extract: verbatim
+        text with lineage."""
         return read_landed(self.spark, self.data_dir, name, self.load_ts)
 
+    def land(self) -> DataFrame:
+        """Write every extract as a bronze table (replacing the previous
+        load) and return rows landed per table.  Each extract's columns are
+        checked against its declared schema before anything is written."""
+        if self.landed is None:
+            self.landed = land_extracts(self.spark, self.data_dir, self.root, self.load_ts)
+        return self.landed
+
+    def bronze(self, name: str) -> DataFrame:
+        """A written bronze table (lands the extracts if needed)."""
+        self.land()
+        return self.spark.read.parquet(bronze_path(self.root, name))
+
     # ------------------------------------------------------------ silver (lazy)
     def clean(self, name: str) -> DataFrame:
         """The silver rows of one extract, computed from the raw extract."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.extracts import RAW_SCHEMAS, extract_path
+from ledgerline.sources.extracts import ALL_EXTRACTS, RAW_SCHEMAS, extract_path
 
 LINEAGE_COLUMNS = ("_source_file", "_file_row_number", "_load_ts")
 
@@ -52,3 +52,43 @@ def read_landed(spark: SparkSession, data_dir: str, name: str,
 def bronze_business(df: DataFrame) -> DataFrame:
     """Business columns of a bronze table (lineage dropped)."""
     return df.select([c for c in df.columns if not c.startswith("_")])
+
+
+class ExtractSchemaError(ValueError):
+    """An extract's columns do not fit its declared schema."""
+
+
+def check_extract_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Compare the stored columns of an extract with its declaration (a
+    metadata read).  Every declared column must be present with the
+    declared type; otherwise the load stops before anything is written."""
+    stored = {f.name: f.dataType for f in
+              spark.read.parquet(extract_path(data_dir, name)).schema.fields}
+    bad = [f"{f.name}: {stored.get(f.name)}" for f in RAW_SCHEMAS[name].fields
+           if stored.get(f.name) != f.dataType]
+    if bad:
+        raise ExtractSchemaError(f"{name} does not fit its schema: {', '.join(bad)}")
+
+
+def bronze_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/bronze/{name}"
+
+
+def land_extracts(spark: SparkSession, data_dir: str, root: str, load_ts: dt.datetime,
+                  names: tuple[str, ...] = ALL_EXTRACTS) -> DataFrame:
+    """Land each extract verbatim below ``root``/bronze, replacing any
+    previous load; returns (table_name, rows_landed).  All schemas are
+    checked first, so a misfit stops the run before any table is written.
+    The row count is observed during each write."""
+    from pyspark.sql import Observation
+
+    for name in names:
+        check_extract_schema(spark, data_dir, name)
+    rows = []
+    for name in names:
+        obs = Observation(f"landed_{name}")
+        df = read_landed(spark, data_dir, name, load_ts).observe(
+            obs, F.count(F.lit(1)).alias("rows"))
+        df.write.mode("overwrite").parquet(bronze_path(root, name))
+        rows.append((name, int(obs.get["rows"])))
+    return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
