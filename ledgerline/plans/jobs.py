@@ -352,3 +352,134 @@ def dq_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase_orders": g.table("silver_purchase_orders"),
         "invoices": g.table("silver_invoices"),
         "payments": g.table("silver_payments")})
+
+
+# ------------------------------------------------------------ vendor history steps
+
+def scd2_initial_vendor_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor dimension seeded from the first snapshot alone."""
+    from ledgerline.plans.scd2_replay import seed_dimension
+    from ledgerline.session import new_work_dir
+    g = _gold(spark, data_dir)
+    return seed_dimension(g.table("silver_vendors"), new_work_dir(spark, "dim-vendor-seed"))
+
+
+def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension seeded from the first snapshot after merging the
+    second; each step is written to its own new location."""
+    from ledgerline.plans.scd2_replay import merge_snapshot, seed_dimension, snapshot_numbers
+    from ledgerline.session import new_work_dir
+    g = _gold(spark, data_dir)
+    silver = g.table("silver_vendors")
+    numbers = snapshot_numbers(silver)
+    work = new_work_dir(spark, "dim-vendor-merge")
+    dim = seed_dimension(silver, f"{work}/seed", numbers[0])
+    if len(numbers) < 2:
+        return dim
+    merged, _counts = merge_snapshot(dim, silver, numbers[1], f"{work}/merged")
+    return merged
+
+
+# ------------------------------------------------------------ clusters and sketches
+
+def duplicate_invoice_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.operators.clusters import duplicate_clusters
+    return duplicate_clusters(_gold(spark, data_dir).table("fact_invoice"))
+
+
+def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.operators.approx import payment_delay_quantiles
+    g = _gold(spark, data_dir)
+    return payment_delay_quantiles(g.table("fact_payment"), g.table("dim_vendor"))
+
+
+def approx_distinct_vendors_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.operators.approx import distinct_vendors_by_account
+    return distinct_vendors_by_account(_gold(spark, data_dir).table("silver_invoices"))
+
+
+# ------------------------------------------------------------ streams
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> str:
+    from ledgerline.session import new_work_dir
+    return new_work_dir(spark, purpose)
+
+
+def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the streaming ingest over the invoices extract until it has
+    read everything available, then returns the silver table it wrote."""
+    from ledgerline.sources.extracts import extract_stream_path, read_extract
+    from ledgerline.streaming import jobs as st
+    work = _stream_dirs(spark, "stream-invoice-ingest")
+    stream = st.read_stream(spark, extract_stream_path(data_dir, "invoices"), "invoices")
+    st.start_invoice_ingest(stream, read_extract(spark, data_dir, "fx_rates"),
+                            f"{work}/silver_invoices", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/silver_invoices")
+
+
+def stream_outstanding_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.sources.extracts import extract_stream_path, read_extract
+    from ledgerline.streaming import jobs as st
+    work = _stream_dirs(spark, "stream-outstanding")
+    stream = st.read_stream(spark, extract_stream_path(data_dir, "invoices"), "invoices")
+    st.start_outstanding_by_vendor(stream, read_extract(spark, data_dir, "fx_rates"),
+                                   f"{work}/totals", f"{work}/checkpoint")
+    return st.latest_totals(spark, f"{work}/totals")
+
+
+def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.sources.extracts import extract_stream_path, read_extract
+    from ledgerline.streaming import jobs as st
+    work = _stream_dirs(spark, "stream-duplicate-alerts")
+    stream = st.read_stream(spark, extract_stream_path(data_dir, "invoices"), "invoices")
+    st.start_duplicate_alerts(stream, read_extract(spark, data_dir, "fx_rates"),
+                              f"{work}/store", f"{work}/alerts", f"{work}/checkpoint")
+    return st.read_batches(spark, f"{work}/alerts").select(st.ALERT_COLUMNS)
+
+
+def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.operators.facts import FACT_PAYMENT_COLUMNS
+    from ledgerline.sources.extracts import extract_stream_path, read_extract
+    from ledgerline.streaming import jobs as st
+    g = _gold(spark, data_dir)
+    work = _stream_dirs(spark, "stream-payment-facts")
+    stream = st.read_stream(spark, extract_stream_path(data_dir, "payments"), "payments")
+    st.start_payment_facts(stream, read_extract(spark, data_dir, "fx_rates"),
+                           g.table("fact_invoice"), f"{work}/fact_payment", f"{work}/checkpoint")
+    return st.read_batches(spark, f"{work}/fact_payment").select(FACT_PAYMENT_COLUMNS)
+
+
+# ------------------------------------------------------------ exports, refresh, close
+
+def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.plans.exports import export_gold_tables as export
+    from ledgerline.plans.warehouse import GOLD_TABLES
+    from ledgerline.session import new_work_dir
+    g = _gold(spark, data_dir)
+    return export(spark, {n: g.table(n) for n in GOLD_TABLES}, new_work_dir(spark, "gold-export"))
+
+
+def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.plans.exports import export_reports
+    from ledgerline.session import new_work_dir
+    reps = {
+        "dpo_by_vendor": dpo_by_vendor(spark, data_dir),
+        "ap_aging_buckets": ap_aging_buckets(spark, data_dir),
+        "vendor_spend_concentration": vendor_spend_concentration(spark, data_dir),
+        "duplicate_invoices": duplicate_invoices(spark, data_dir),
+        "three_way_match": three_way_match(spark, data_dir),
+        "vendor_history_invoices": vendor_history_invoices(spark, data_dir),
+    }
+    return export_reports(spark, reps, new_work_dir(spark, "report-export"))
+
+
+def full_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerline.plans.warehouse import refresh_warehouse
+    return refresh_warehouse(spark, data_dir).row_counts()
+
+
+def month_end_close_pack(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from ledgerline.plans.close_pack import month_end_close_pack as pack
+    g = _gold(spark, data_dir)
+    return pack(g.table("fact_invoice"), g.table("fact_payment"), g.table("fact_purchase_order"),
+                g.table("dim_vendor"), g.table("dim_gl_account"), g.raw("dept_budgets"), as_of)

@@ -57,3 +57,28 @@ def replay_snapshots(silver_vendors: DataFrame, state_dir: str,
 
 def final_state_path(spark: SparkSession, silver_vendors: DataFrame, state_dir: str) -> str:
     return _state_path(state_dir, snapshot_numbers(silver_vendors)[-1])
+
+
+def seed_dimension(silver_vendors: DataFrame, path: str, snapshot_no: int | None = None) -> DataFrame:
+    """Seed the vendor dimension from one snapshot (the first by default)
+    and write it to ``path``."""
+    n = snapshot_no if snapshot_no is not None else snapshot_numbers(silver_vendors)[0]
+    snap = silver_vendors.filter(F.col("snapshot_no") == n)
+    return write_checked(scd2_initial(snap), path, CONTRACTS["dim_vendor"])
+
+
+def merge_snapshot(dim: DataFrame, silver_vendors: DataFrame, snapshot_no: int, path: str,
+                   tracked: tuple[str, ...] = ("category", "payment_terms")):
+    """Apply one snapshot to ``dim`` and write the merged dimension to
+    ``path``, which must differ from the location ``dim`` is read from.
+    Returns the written dimension and the NEW / CHANGED / UNCHANGED counts."""
+    from ledgerline.operators.dimensions import scd2_change_counts, scd2_classify
+    snap = silver_vendors.filter(F.col("snapshot_no") == snapshot_no)
+    counts = scd2_change_counts(scd2_classify(dim, snap, tracked)).collect()
+    merged = write_checked(scd2_merge(dim, snap, tracked), path, CONTRACTS["dim_vendor"])
+    return merged, spark_rows(dim.sparkSession, counts)
+
+
+def spark_rows(spark: SparkSession, rows) -> DataFrame:
+    return spark.createDataFrame([(r["change_type"], r["rows"]) for r in rows],
+                                 "change_type string, rows bigint")

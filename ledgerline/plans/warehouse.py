@@ -153,10 +153,28 @@ _CACHE: dict[tuple[str, str], Warehouse] = {}
 _LOCK = threading.Lock()
 
 
+def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return (spark.sparkContext.applicationId,
+            os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """Land, clean and model everything from the raw extracts in
+    dependency order, each write gated by its contract check.  Rerunning
+    with the same ``root`` rewrites the same tables; the vendor history
+    resumes from its last completed snapshot.  The result becomes the
+    warehouse later jobs in this session read."""
+    wh = Warehouse(spark, data_dir, root=root)
+    wh.land()
+    wh.build()
+    with _LOCK:
+        _CACHE[_key(spark, data_dir)] = wh
+    return wh
+
+
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     """The built warehouse for ``data_dir`` in this session, built on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir)
-           if "://" not in data_dir else data_dir)
+    key = _key(spark, data_dir)
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None:

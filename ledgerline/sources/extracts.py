@@ -71,3 +71,13 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def business_columns(name: str) -> list[str]:
     return RAW_SCHEMAS[name].fieldNames()
+
+
+def extract_stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can read one extract from: its folder when the
+    extract is a folder of files, else a glob matching just that file."""
+    import os
+    p = extract_path(data_dir, name)
+    if "://" not in p and os.path.isdir(p):
+        return p
+    return p[:-1] + "[" + p[-1] + "]"
