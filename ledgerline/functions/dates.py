@@ -16,10 +16,22 @@ DATE_FORMAT_NAMES = ("iso", "us", "mon")
 OPEN_END_DATE = "9999-12-31"
 
 
+def _could_fit(c: Column, fmt: str) -> Column:
+    """A cheap necessary condition for ``fmt`` to read ``c``: the value has
+    letters exactly when the format has a month name, and holds every
+    separator the format uses.  Skipping hopeless attempts avoids the cost
+    of a failed parse; a value passing the test is still fully parsed."""
+    has_letters = c.rlike("[A-Za-z]")
+    cond = has_letters if "MMM" in fmt else ~has_letters
+    for sep in sorted({ch for ch in fmt if not ch.isalpha()}):
+        cond = cond & (F.instr(c, sep) > 0)
+    return cond
+
+
 def parse_date(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Trimmed text read with the first fitting format, else NULL."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    return F.coalesce(*[F.when(_could_fit(c, fmt), F.try_to_date(c, fmt)) for fmt in formats])
 
 
 def date_format_class(col: Column | str,

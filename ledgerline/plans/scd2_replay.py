@@ -34,10 +34,13 @@ def snapshot_numbers(silver_vendors: DataFrame) -> list[int]:
 
 def replay_snapshots(silver_vendors: DataFrame, state_dir: str,
                      tracked: tuple[str, ...] = ("category", "payment_terms"),
-                     numbers: list[int] | None = None) -> DataFrame:
+                     numbers: list[int] | None = None,
+                     final_path: str | None = None) -> DataFrame:
     """The vendor dimension after seeding from the first snapshot and
     merging every later one in order.  Returns the final written table.
-    ``numbers`` lists the snapshots when the caller already knows them."""
+    ``numbers`` lists the snapshots when the caller already knows them;
+    with ``final_path`` the last merge is written there as well (the state
+    of earlier snapshots stays below ``state_dir``)."""
     spark = silver_vendors.sparkSession
     contract = CONTRACTS["dim_vendor"]
     numbers = sorted(numbers) if numbers is not None else snapshot_numbers(silver_vendors)
@@ -52,6 +55,8 @@ def replay_snapshots(silver_vendors: DataFrame, state_dir: str,
         snap = silver_vendors.filter(F.col("snapshot_no") == n)
         nxt = scd2_initial(snap) if i == 0 else scd2_merge(dim, snap, tracked)
         dim = write_checked(nxt, path, contract)
+    if final_path is not None:
+        dim = write_checked(dim, final_path, contract)
     return dim
 
 

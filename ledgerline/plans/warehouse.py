@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,46 +98,58 @@ class Warehouse:
     def build(self) -> "Warehouse":
         """Write silver, then gold in dependency order, each write gated by
         its contract check: the vendor history is complete before any fact
-        binds to it, and payments read the written invoice fact."""
+        binds to it, and payments read the written invoice fact.  Writes
+        that do not depend on each other run as concurrent Spark jobs."""
         spark = self.spark
-        silver = {}
         snaps: dict = {}
-        for name in SILVER_TABLES:
+
+        def silver_write(name: str) -> DataFrame:
             part = ["snapshot_no"] if name == "silver_vendors" else None
             obs = {"snapshots": F.array_sort(F.collect_set("snapshot_no"))} if part else None
-            silver[name] = write_checked(self.clean(name), self.path(name), CONTRACTS[name],
-                                         partition_by=part, observe=obs,
-                                         metrics_out=snaps if part else None)
-
-        dim_vendor = replay_snapshots(silver["silver_vendors"], self.path("dim_vendor_state"),
-                                      self.tracked, numbers=list(snaps["snapshots"]))
-        dim_vendor = write_checked(dim_vendor, self.path("dim_vendor"), CONTRACTS["dim_vendor"])
-        dim_account = write_checked(dimensions.dim_gl_account(silver["silver_gl_accounts"]),
-                                    self.path("dim_gl_account"), CONTRACTS["dim_gl_account"])
+            return write_checked(self.clean(name), self.path(name), CONTRACTS[name],
+                                 partition_by=part, observe=obs,
+                                 metrics_out=snaps if part else None)
+
+        silver = dict(zip(SILVER_TABLES, _in_parallel(
+            [lambda n=n: silver_write(n) for n in SILVER_TABLES])))
+
+        def vendor_dim() -> DataFrame:
+            return replay_snapshots(silver["silver_vendors"], self.path("dim_vendor_state"),
+                                    self.tracked, numbers=list(snaps["snapshots"]),
+                                    final_path=self.path("dim_vendor"))
+
+        def account_dim() -> DataFrame:
+            return write_checked(dimensions.dim_gl_account(silver["silver_gl_accounts"]),
+                                 self.path("dim_gl_account"), CONTRACTS["dim_gl_account"])
+
+        dim_vendor, dim_account = _in_parallel([vendor_dim, account_dim])
+
         # The calendar must cover every fact date; the extremes are observed
         # while the facts are written rather than by separate scans.
-        bounds: list[dict] = []
-
         def date_range(*cols):
-            m: dict = {}
-            bounds.append(m)
             lo = [F.min(c) for c in cols]
             hi = [F.max(c) for c in cols]
             return {"lo": F.least(*lo) if len(lo) > 1 else lo[0],
-                    "hi": F.greatest(*hi) if len(hi) > 1 else hi[0]}, m
-
-        obs, m = date_range("po_date", "goods_receipt_date")
-        write_checked(facts.fact_purchase_order(silver["silver_purchase_orders"], dim_vendor),
-                      self.path("fact_purchase_order"), CONTRACTS["fact_purchase_order"],
-                      observe=obs, metrics_out=m)
-        obs, m = date_range("invoice_date", "due_date")
-        finv = write_checked(facts.fact_invoice(silver["silver_invoices"], dim_vendor, dim_account),
-                             self.path("fact_invoice"), CONTRACTS["fact_invoice"],
-                             observe=obs, metrics_out=m)
-        obs, m = date_range("payment_date")
+                    "hi": F.greatest(*hi) if len(hi) > 1 else hi[0]}
+
+        bounds = [{}, {}, {}]
+
+        def po_fact() -> DataFrame:
+            return write_checked(
+                facts.fact_purchase_order(silver["silver_purchase_orders"], dim_vendor),
+                self.path("fact_purchase_order"), CONTRACTS["fact_purchase_order"],
+                observe=date_range("po_date", "goods_receipt_date"), metrics_out=bounds[0])
+
+        def invoice_fact() -> DataFrame:
+            return write_checked(
+                facts.fact_invoice(silver["silver_invoices"], dim_vendor, dim_account),
+                self.path("fact_invoice"), CONTRACTS["fact_invoice"],
+                observe=date_range("invoice_date", "due_date"), metrics_out=bounds[1])
+
+        _, finv = _in_parallel([po_fact, invoice_fact])
         write_checked(facts.fact_payment(silver["silver_payments"], finv),
                       self.path("fact_payment"), CONTRACTS["fact_payment"],
-                      observe=obs, metrics_out=m)
+                      observe=date_range("payment_date"), metrics_out=bounds[2])
         start, end = dimensions.padded_years(
             [b["lo"] for b in bounds if b.get("lo")], [b["hi"] for b in bounds if b.get("hi")])
         write_checked(dimensions.dim_date(spark, start, end), self.path("dim_date"),
@@ -149,6 +162,16 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _in_parallel(tasks: list) -> list:
+    """Run independent write steps as concurrent Spark jobs; results in
+    task order.  The first failure is raised after all steps finish."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 _CACHE: dict[tuple[str, str], Warehouse] = {}
 _LOCK = threading.Lock()
 

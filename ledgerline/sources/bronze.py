@@ -9,6 +9,7 @@ load time shared by the run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,13 +83,19 @@ def land_extracts(spark: SparkSession, data_dir: str, root: str, load_ts: dt.dat
     The row count is observed during each write."""
     from pyspark.sql import Observation
 
+    from concurrent.futures import ThreadPoolExecutor
+
     for name in names:
         check_extract_schema(spark, data_dir, name)
-    rows = []
-    for name in names:
-        obs = Observation(f"landed_{name}")
+
+    def land_one(name: str) -> tuple[str, int]:
+        obs = Observation(f"landed_{name}_{uuid.uuid4().hex[:8]}")
         df = read_landed(spark, data_dir, name, load_ts).observe(
             obs, F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").parquet(bronze_path(root, name))
-        rows.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    # The extracts are independent, so they land as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        rows = list(pool.map(land_one, names))
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
