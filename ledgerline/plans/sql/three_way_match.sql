@@ -1,0 +1,12 @@
+SELECT m.po_id, m.vendor_id, c.vendor_name, m.po_date, m.po_status, m.po_amount, m.currency,
+       m.invoice_count, m.total_invoiced, m.variance_amount, m.pct_variance, m.invoice_ids,
+       CASE WHEN m.goods_receipt_date IS NULL THEN 'NO GOODS RECEIPT' ELSE 'Received' END AS receipt_status,
+       CASE WHEN m.po_amount = 0 THEN 'Cannot assess - zero or missing PO value'
+            WHEN m.is_exception THEN 'Exception - Review' ELSE 'Matched' END AS match_status,
+       CASE WHEN m.po_amount = 0 THEN 'Unassessable'
+            WHEN m.pct_variance > 5 THEN 'Over-billed - do not pay difference'
+            WHEN m.pct_variance < -5 THEN 'Under-billed - expect further invoices'
+            ELSE 'Within tolerance' END AS exception_type
+FROM po_match m LEFT JOIN current_vendor c ON m.vendor_id = c.vendor_id
+ORDER BY CASE WHEN abs(coalesce(m.pct_variance, 0)) > 5 THEN 0 ELSE 1 END,
+         abs(coalesce(m.pct_variance, 0)) DESC, m.po_id
