@@ -23,7 +23,12 @@ def reference_sql(name: str) -> str:
     """The full statement for job ``name``: the layers, then its query."""
     layers = (SQL_DIR / f"{LAYERS}.sql").read_text()
     query = (SQL_DIR / f"{name}.sql").read_text()
-    if query.lstrip().upper().startswith("WITH "):
+    head = query.lstrip()
+    if head.upper().startswith("WITH RECURSIVE "):
+        # A recursive expression needs the keyword on the one WITH clause.
+        layers = layers.replace("\nWITH\n", "\nWITH RECURSIVE\n", 1)
+        query = "," + head[len("WITH RECURSIVE "):]
+    elif head.upper().startswith("WITH "):
         # Fold the query's own common table expressions into the layers'.
-        query = "," + query.lstrip()[5:]
+        query = "," + head[5:]
     return f"{layers}\n{query}"
