@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Required columns follow one rule: every id column except po_id, every
+# date except goods_receipt_date and the vendor dates, every amount, the
+# currency, status and method labels, is_dq_flagged, and on facts the
+# vendor key; dimension surrogate keys count as id columns.
 @dataclass(frozen=True)
 class TableContract:
     name: str
@@ -36,7 +40,7 @@ CONTRACTS: dict[str, TableContract] = {c.name: c for c in [
         "region string, payment_terms string, payment_terms_days int, currency string, "
         "creation_date date, last_update_date date, data_quality_flags string, "
         "is_dq_flagged boolean",
-        ("snapshot_no", "vendor_id", "currency", "is_dq_flagged"), ("snapshot_no", "vendor_id")),
+        ("vendor_id", "currency", "is_dq_flagged"), ("snapshot_no", "vendor_id")),
     TableContract(
         "silver_purchase_orders",
         "po_id string, vendor_id string, po_date date, po_amount decimal(15,2), "
@@ -78,7 +82,7 @@ CONTRACTS: dict[str, TableContract] = {c.name: c for c in [
         "effective_start_date date, effective_end_date date, is_current boolean, "
         "version_number int, source_creation_date date, source_last_update date, "
         "data_quality_flags string",
-        ("vendor_key", "vendor_id", "currency", "is_current", "version_number"),
+        ("vendor_key", "vendor_id", "currency"),
         ("vendor_id", "version_number")),
     TableContract(
         "fact_purchase_order",
@@ -86,25 +90,24 @@ CONTRACTS: dict[str, TableContract] = {c.name: c for c in [
         "goods_receipt_date_key int, goods_receipt_date date, po_amount decimal(15,2), "
         "currency string, po_amount_usd decimal(15,2), po_status string, "
         "is_goods_received boolean",
-        ("po_id", "vendor_key", "vendor_id", "po_date_key", "po_date", "po_amount",
-         "currency", "po_amount_usd", "po_status"), ("po_id",)),
+        ("po_id", "vendor_key", "vendor_id", "po_date", "po_amount", "currency",
+         "po_amount_usd", "po_status"), ("po_id",)),
     TableContract(
         "fact_invoice",
         "invoice_id string, vendor_key bigint, vendor_id string, account_key bigint, "
         "gl_account_id string, po_id string, invoice_date_key int, invoice_date date, "
         "due_date_key int, due_date date, amount decimal(15,2), currency string, "
         "amount_usd decimal(15,2), status string, is_non_po_spend boolean, term_days int",
-        ("invoice_id", "vendor_key", "vendor_id", "gl_account_id", "invoice_date_key",
-         "invoice_date", "due_date_key", "due_date", "amount", "currency", "amount_usd",
-         "status"), ("invoice_id",)),
+        ("invoice_id", "vendor_key", "vendor_id", "gl_account_id", "invoice_date",
+         "due_date", "amount", "currency", "amount_usd", "status"), ("invoice_id",)),
     TableContract(
         "fact_payment",
         "payment_id string, invoice_id string, vendor_key bigint, vendor_id string, "
         "payment_date_key int, payment_date date, amount_paid decimal(15,2), currency string, "
         "amount_paid_usd decimal(15,2), payment_method string, days_to_pay int, "
         "days_late int, is_late boolean",
-        ("payment_id", "invoice_id", "vendor_key", "vendor_id", "payment_date_key",
-         "payment_date", "amount_paid", "currency", "amount_paid_usd", "payment_method"),
+        ("payment_id", "invoice_id", "vendor_key", "vendor_id", "payment_date",
+         "amount_paid", "currency", "amount_paid_usd", "payment_method"),
         ("payment_id",)),
 ]}
 

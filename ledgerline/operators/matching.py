@@ -50,6 +50,40 @@ def duplicate_pairs(invoices: DataFrame, days: int = 3) -> DataFrame:
         F.abs(F.datediff("b_invoice_date", "a_invoice_date")).cast("int").alias("days_apart"))
 
 
+def duplicate_pairs_with_new(new: DataFrame, old: DataFrame | None, days: int = 3) -> DataFrame:
+    """Pairs as in ``duplicate_pairs`` that involve at least one row of
+    ``new``, between ``new`` and ``new`` or ``old``.  Only new rows probe,
+    so pairs among old rows are never formed.  Columns: invoice_1,
+    invoice_2, vendor_id, amount, invoice_1_date, invoice_2_date,
+    days_apart."""
+    cols = ["invoice_id", "vendor_id", "amount", "invoice_date"]
+    n = new.select(*cols).filter(F.col("invoice_date").isNotNull())
+    pool = n.withColumn("_old", F.lit(False))
+    if old is not None:
+        pool = pool.unionByName(old.select(*cols).withColumn("_old", F.lit(True)))
+    probe = n.select(*[F.col(c).alias(f"p_{c}") for c in cols],
+                     F.explode(F.array(*[_bucket(days) + k for k in (-1, 0, 1)])).alias("_probe"))
+    target = pool.select(*[F.col(c).alias(f"t_{c}") for c in cols], "_old",
+                         _bucket(days).alias("_t_bucket"))
+    cond = ((F.col("p_vendor_id") == F.col("t_vendor_id"))
+            & (F.col("p_amount") == F.col("t_amount"))
+            & (F.col("_probe") == F.col("_t_bucket"))
+            & (F.abs(F.datediff("p_invoice_date", "t_invoice_date")) <= days)
+            # a new partner is met from both sides: keep the one where the
+            # probing row has the smaller id
+            & ((F.col("_old") & (F.col("p_invoice_id") != F.col("t_invoice_id")))
+               | (~F.col("_old") & (F.col("p_invoice_id") < F.col("t_invoice_id")))))
+    j = probe.join(target, cond, "inner")
+    first = F.col("p_invoice_id") < F.col("t_invoice_id")
+    return j.select(
+        F.when(first, F.col("p_invoice_id")).otherwise(F.col("t_invoice_id")).alias("invoice_1"),
+        F.when(first, F.col("t_invoice_id")).otherwise(F.col("p_invoice_id")).alias("invoice_2"),
+        F.col("p_vendor_id").alias("vendor_id"), F.col("p_amount").alias("amount"),
+        F.when(first, F.col("p_invoice_date")).otherwise(F.col("t_invoice_date")).alias("invoice_1_date"),
+        F.when(first, F.col("t_invoice_date")).otherwise(F.col("p_invoice_date")).alias("invoice_2_date"),
+        F.abs(F.datediff("t_invoice_date", "p_invoice_date")).cast("int").alias("days_apart"))
+
+
 def po_billing(invoices: DataFrame) -> DataFrame:
     """Invoices with a PO, summed per PO in the entered currency, with the
     invoice ids ascending, joined by comma and space.  Aggregating before

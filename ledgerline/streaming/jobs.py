@@ -9,7 +9,7 @@ from ledgerline.functions.money import TOTAL
 from ledgerline.operators.cleaning import (INVOICE_RAW_COLUMNS, PAYMENT_RAW_COLUMNS,
                                            standardise_invoices, standardise_payments)
 from ledgerline.operators.facts import FACT_PAYMENT_COLUMNS, fact_payment
-from ledgerline.operators.matching import duplicate_pairs
+from ledgerline.operators.matching import duplicate_pairs_with_new
 from ledgerline.session import path_exists
 from ledgerline.sources.extracts import RAW_SCHEMAS
 
@@ -111,29 +111,23 @@ def start_duplicate_alerts(stream: DataFrame, rates: DataFrame, store_path: str,
                            alerts_path: str, checkpoint: str, days: int = 3,
                            available_now: bool = True):
     """Raise each duplicate pair once, in the batch where its later
-    invoice arrives.  Every batch's new invoices are band-joined against
-    themselves and all invoices of earlier batches (kept in
-    ``store_path``); alerts and newly stored invoices are written under the
+    invoice arrives.  Only the batch's new invoices probe: they are
+    band-joined against themselves and the invoices of earlier batches
+    (kept in ``store_path``), so pairs among earlier invoices are never
+    formed again.  Alerts and newly stored invoices are written under the
     batch's own partition, so a re-run batch rewrites the same rows."""
     cleaned = standardise_invoices(_distinct_rows(stream, INVOICE_RAW_COLUMNS), rates)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select("invoice_id", "vendor_id", "amount", "invoice_date") \
-                   .withColumn("_new", F.lit(True))
-        old = _earlier_batches(spark, store_path, batch_id)
-        pool = new if old is None else new.unionByName(
-            old.select("invoice_id", "vendor_id", "amount", "invoice_date")
-               .withColumn("_new", F.lit(False)))
-        pairs = duplicate_pairs(pool.withColumnRenamed("_new", "status"), days) \
-            .filter(F.col("a_status") | F.col("b_status"))
-        alerts = pairs.select(
-            F.col("a_invoice_id").alias("invoice_1"), F.col("b_invoice_id").alias("invoice_2"),
-            F.col("a_vendor_id").alias("vendor_id"), F.col("a_amount").alias("amount"),
-            F.col("a_invoice_date").alias("invoice_1_date"),
-            F.col("b_invoice_date").alias("invoice_2_date"), "days_apart")
-        _write_batch(alerts, alerts_path, batch_id)
-        _write_batch(new.drop("_new"), store_path, batch_id)
+        new = batch.select("invoice_id", "vendor_id", "amount", "invoice_date").persist()
+        try:
+            old = _earlier_batches(spark, store_path, batch_id)
+            alerts = duplicate_pairs_with_new(new, old, days).select(ALERT_COLUMNS)
+            _write_batch(alerts, alerts_path, batch_id)
+            _write_batch(new, store_path, batch_id)
+        finally:
+            new.unpersist()
 
     w = cleaned.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(w, available_now)

@@ -146,3 +146,16 @@ def test_match_core_exact_tolerance(spark):
     assert row["_exception"] and row["_over_exact"] and not row["_under_exact"]
     assert match_core(inv.withColumn("amount", F.lit(Decimal("950.00")).cast("decimal(15,2)")), pos) \
         .first()["_exception"] is False
+
+
+def test_pairs_with_new_rows_only(spark):
+    from ledgerline.operators.matching import duplicate_pairs_with_new
+    rows = _random_invoices(seed=5, n=300)
+    old_rows, new_rows = rows[:180], rows[180:]
+    new_ids = {r[0] for r in new_rows}
+    got = {(r["invoice_1"], r["invoice_2"], r["days_apart"]) for r in duplicate_pairs_with_new(
+        spark.createDataFrame(new_rows, INV), spark.createDataFrame(old_rows, INV)).collect()}
+    expected = {p for p in _brute_pairs(rows) if p[0] in new_ids or p[1] in new_ids}
+    assert got == expected
+    only_new = duplicate_pairs_with_new(spark.createDataFrame(new_rows, INV), None)
+    assert only_new.count() == len(_brute_pairs(new_rows))
