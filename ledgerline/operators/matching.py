@@ -91,7 +91,7 @@ def po_billing(invoices: DataFrame) -> DataFrame:
     with_po = invoices.filter(F.col("po_id").isNotNull())
     aggs = [F.count(F.lit(1)).alias("invoice_count"),
             F.sum("amount").cast(TOTAL).alias("total_invoiced"),
-            F.array_join(F.array_sort(F.collect_list("invoice_id")), ", ").alias("invoice_ids")]
+            F.array_join(F.sort_array(F.collect_list("invoice_id")), ", ").alias("invoice_ids")]
     if "amount_usd" in invoices.columns:
         aggs.append(F.sum("amount_usd").cast(TOTAL).alias("total_invoiced_usd"))
     return with_po.groupBy("po_id").agg(*aggs)

@@ -136,11 +136,8 @@ def ranked_vendor_spend(fact_invoice: DataFrame) -> DataFrame:
     """Per vendor: invoice count, spend, position in (spend desc, vendor id)
     order and the running spend up to it, plus the overall spend."""
     per = vendor_spend(fact_invoice)
-    ranked = running_total(per, [F.desc("total_spend_usd"), F.asc("vendor_id")],
-                           "total_spend_usd", "spend_rank", "_cum_spend")
-    total = per.agg(F.sum("total_spend_usd").alias("_all_spend"))
-    # ``total`` is one row.
-    return ranked.crossJoin(F.broadcast(total))
+    return running_total(per, [F.desc("total_spend_usd"), F.asc("vendor_id")],
+                         "total_spend_usd", "spend_rank", "_cum_spend", grand_total="_all_spend")
 
 
 def spend_concentration(fact_invoice: DataFrame, dim_vendor: DataFrame,

@@ -22,8 +22,9 @@ def _partitioned(df: DataFrame, order: list[Column], partitions: int | None) ->
               .withColumn(_PID, F.spark_partition_id()))
 
 
-def _offsets(parts: DataFrame, value: str | None) -> DataFrame:
-    """Per partition: rows and value total of all earlier partitions."""
+def _offsets(parts: DataFrame, value: str | None, grand_total: str | None = None) -> DataFrame:
+    """Per partition: rows and value total of all earlier partitions (and,
+    optionally, the value total of all partitions)."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value is not None:
         aggs.append(F.sum(value).alias("_v"))
@@ -32,6 +33,8 @@ def _offsets(parts: DataFrame, value: str | None) -> DataFrame:
     cols = [F.col(_PID), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_n_before")]
     if value is not None:
         cols.append(F.sum("_v").over(w).alias("_v_before"))
+    if grand_total is not None:
+        cols.append(F.sum("_v").over(Window.partitionBy()).alias(grand_total))
     # One row per partition: a proven bound, so it is broadcast.
     return F.broadcast(per.select(*cols))
 
@@ -56,11 +59,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: Column | i
 
 
 def running_total(df: DataFrame, order: list[Column], value: str, position: str,
-                  total: str, partitions: int | None = None) -> DataFrame:
+                  total: str, partitions: int | None = None,
+                  grand_total: str | None = None) -> DataFrame:
     """Add ``position`` (1-based place in ``order``, a total order) and
-    ``total``: the sum of ``value`` over this and all earlier rows."""
+    ``total``: the sum of ``value`` over this and all earlier rows.  With
+    ``grand_total`` the sum over all rows is added too, taken from the same
+    per-partition totals (no second aggregation of the input)."""
     parts = _partitioned(df, order, partitions).persist()
-    offsets = _offsets(parts, value)
+    offsets = _offsets(parts, value, grand_total)
     w = Window.partitionBy(_PID).orderBy(*order)
     local_n = F.row_number().over(w)
     local_v = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -105,7 +105,7 @@ class Warehouse:
 
         def silver_write(name: str) -> DataFrame:
             part = ["snapshot_no"] if name == "silver_vendors" else None
-            obs = {"snapshots": F.array_sort(F.collect_set("snapshot_no"))} if part else None
+            obs = {"snapshots": F.sort_array(F.collect_set("snapshot_no"))} if part else None
             return write_checked(self.clean(name), self.path(name), CONTRACTS[name],
                                  partition_by=part, observe=obs,
                                  metrics_out=snaps if part else None)
