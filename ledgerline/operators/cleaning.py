@@ -69,38 +69,36 @@ def clean_vendors(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     d = dedup_exact(raw, ["vendor_id", "vendor_name", "category", "region",
                           "payment_terms", "currency", "creation_date",
                           "last_update_date", "snapshot_no"])
-    category = map_vocabulary("category", CATEGORIES)
-    created = parse_date("creation_date")
-    updated = parse_date("last_update_date")
-    terms = clean_terms("payment_terms")
-    flags = flag_list(
-        ("MISSING_PAYMENT_TERMS", F.col("payment_terms").isNull()),
-        ("MISSING_REGION", F.col("region").isNull()),
-        ("UNMAPPED_CATEGORY", F.col("category").isNotNull() & (category == F.lit(UNKNOWN))),
-        ("UNPARSEABLE_CREATION_DATE", created.isNull()),
-        ("UNPARSEABLE_LAST_UPDATE_DATE", updated.isNull()),
-    )
-    out = d.select(
+    # Typed values first, flags from them second: each value is parsed once.
+    typed = d.select(
         F.col("snapshot_no").cast("int").alias("snapshot_no"),
         clean_id("vendor_id").alias("vendor_id"),
         repair_name_case("vendor_name").alias("vendor_name"),
-        category.alias("category"),
+        map_vocabulary("category", CATEGORIES).alias("category"),
         map_vocabulary("region", REGIONS).alias("region"),
-        terms.alias("payment_terms"),
+        clean_terms("payment_terms").alias("payment_terms"),
         upper_code("currency").alias("currency"),
-        created.alias("creation_date"),
-        updated.alias("last_update_date"),
-        flags.alias("data_quality_flags"),
+        parse_date("creation_date").alias("creation_date"),
+        parse_date("last_update_date").alias("last_update_date"),
+        F.col("category").alias("raw_category"),
         F.col("payment_terms").alias("raw_payment_terms"),
         F.col("region").alias("raw_region"),
     )
+    flags = flag_list(
+        ("MISSING_PAYMENT_TERMS", F.col("raw_payment_terms").isNull()),
+        ("MISSING_REGION", F.col("raw_region").isNull()),
+        ("UNMAPPED_CATEGORY", F.col("raw_category").isNotNull() & (F.col("category") == F.lit(UNKNOWN))),
+        ("UNPARSEABLE_CREATION_DATE", F.col("creation_date").isNull()),
+        ("UNPARSEABLE_LAST_UPDATE_DATE", F.col("last_update_date").isNull()),
+    )
     extra = ["raw_payment_terms", "raw_region"] if keep_raw else []
-    return out.select(
-        *[c for c in VENDOR_COLUMNS[:6]],
+    return typed.select(
+        *VENDOR_COLUMNS[:6],
         terms_days(F.col("payment_terms")).alias("payment_terms_days"),
-        "currency", "creation_date", "last_update_date", "data_quality_flags",
-        F.col("data_quality_flags").isNotNull().alias("is_dq_flagged"), *extra,
-    )
+        "currency", "creation_date", "last_update_date",
+        flags.alias("data_quality_flags"), *extra,
+    ).select(*VENDOR_COLUMNS[:11], F.col("data_quality_flags").isNotNull().alias("is_dq_flagged"),
+             *extra)
 
 
 PO_COLUMNS = ["po_id", "vendor_id", "po_date", "po_amount", "currency",
@@ -112,27 +110,27 @@ def clean_purchase_orders(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Purchase orders typed, converted to USD and flagged."""
     d = _with_rate(dedup_exact(raw, ["po_id", "vendor_id", "po_date", "po_amount",
                                      "currency", "goods_receipt_date", "po_status"]), rates)
-    po_date = parse_date("po_date")
-    gr_date = parse_date("goods_receipt_date")
-    amount = parse_amount("po_amount")
-    status = map_vocabulary("po_status", PO_STATUSES)
-    raw_gr = F.col("goods_receipt_date")
-    flags = flag_list(
-        ("NO_GOODS_RECEIPT", raw_gr.isNull() | (raw_gr == "")),
-        ("GR_BEFORE_PO_DATE", gr_date < po_date),
-        ("UNMAPPED_PO_STATUS", status == F.lit(UNKNOWN)),
-        ("NON_POSITIVE_AMOUNT", amount <= 0),
-    )
-    return d.select(
+    typed = d.select(
         clean_id("po_id").alias("po_id"),
         clean_id("vendor_id").alias("vendor_id"),
-        po_date.alias("po_date"),
-        amount.alias("po_amount"),
+        parse_date("po_date").alias("po_date"),
+        parse_amount("po_amount").alias("po_amount"),
         F.col("_cur").alias("currency"),
-        to_usd(amount, F.col("_rate")).alias("po_amount_usd"),
-        gr_date.alias("goods_receipt_date"),
-        status.alias("po_status"),
-        flags.alias("data_quality_flags"),
+        F.col("_rate"),
+        parse_date("goods_receipt_date").alias("goods_receipt_date"),
+        map_vocabulary("po_status", PO_STATUSES).alias("po_status"),
+        (F.col("goods_receipt_date").isNull() | (F.col("goods_receipt_date") == "")).alias("_no_gr"),
+    )
+    flags = flag_list(
+        ("NO_GOODS_RECEIPT", F.col("_no_gr")),
+        ("GR_BEFORE_PO_DATE", F.col("goods_receipt_date") < F.col("po_date")),
+        ("UNMAPPED_PO_STATUS", F.col("po_status") == F.lit(UNKNOWN)),
+        ("NON_POSITIVE_AMOUNT", F.col("po_amount") <= 0),
+    )
+    return typed.select(
+        "po_id", "vendor_id", "po_date", "po_amount", "currency",
+        to_usd(F.col("po_amount"), F.col("_rate")).alias("po_amount_usd"),
+        "goods_receipt_date", "po_status", flags.alias("data_quality_flags"),
     ).withColumn("is_dq_flagged", F.col("data_quality_flags").isNotNull())
 
 
@@ -145,29 +143,28 @@ def standardise_invoices(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """The per-row invoice rules, without de-duplication (shared by the
     batch job and the streaming ingest)."""
     d = _with_rate(rows, rates)
-    inv_date = parse_date("invoice_date")
-    due_date = parse_date("due_date")
-    amount = parse_amount("amount")
-    status = map_vocabulary("status", INVOICE_STATUSES)
-    po_id = blank_to_null("po_id")
-    flags = flag_list(
-        ("NON_PO_SPEND", po_id.isNull()),
-        ("DUE_BEFORE_INVOICE", due_date < inv_date),
-        ("UNMAPPED_STATUS", status == F.lit(UNKNOWN)),
-        ("NON_POSITIVE_AMOUNT", amount <= 0),
-    )
-    return d.select(
+    typed = d.select(
         clean_id("invoice_id").alias("invoice_id"),
         clean_id("vendor_id").alias("vendor_id"),
-        po_id.alias("po_id"),
+        blank_to_null("po_id").alias("po_id"),
         clean_id("gl_account_id").alias("gl_account_id"),
-        inv_date.alias("invoice_date"),
-        due_date.alias("due_date"),
-        amount.alias("amount"),
+        parse_date("invoice_date").alias("invoice_date"),
+        parse_date("due_date").alias("due_date"),
+        parse_amount("amount").alias("amount"),
         F.col("_cur").alias("currency"),
-        to_usd(amount, F.col("_rate")).alias("amount_usd"),
-        status.alias("status"),
-        flags.alias("data_quality_flags"),
+        F.col("_rate"),
+        map_vocabulary("status", INVOICE_STATUSES).alias("status"),
+    )
+    flags = flag_list(
+        ("NON_PO_SPEND", F.col("po_id").isNull()),
+        ("DUE_BEFORE_INVOICE", F.col("due_date") < F.col("invoice_date")),
+        ("UNMAPPED_STATUS", F.col("status") == F.lit(UNKNOWN)),
+        ("NON_POSITIVE_AMOUNT", F.col("amount") <= 0),
+    )
+    return typed.select(
+        "invoice_id", "vendor_id", "po_id", "gl_account_id", "invoice_date", "due_date",
+        "amount", "currency", to_usd(F.col("amount"), F.col("_rate")).alias("amount_usd"),
+        "status", flags.alias("data_quality_flags"),
     ).withColumn("is_dq_flagged", F.col("data_quality_flags").isNotNull())
 
 
@@ -192,21 +189,23 @@ PAYMENT_RAW_COLUMNS = ["payment_id", "invoice_id", "payment_date", "amount_paid"
 
 def standardise_payments(rows: DataFrame, rates: DataFrame) -> DataFrame:
     d = _with_rate(rows, rates)
-    paid = parse_amount("amount_paid")
-    method = map_vocabulary("payment_method", PAYMENT_METHODS)
-    flags = flag_list(
-        ("UNMAPPED_PAYMENT_METHOD", method == F.lit(UNKNOWN)),
-        ("NON_POSITIVE_AMOUNT", paid <= 0),
-    )
-    return d.select(
+    typed = d.select(
         clean_id("payment_id").alias("payment_id"),
         clean_id("invoice_id").alias("invoice_id"),
         parse_date("payment_date").alias("payment_date"),
-        paid.alias("amount_paid"),
+        parse_amount("amount_paid").alias("amount_paid"),
         F.col("_cur").alias("currency"),
-        to_usd(paid, F.col("_rate")).alias("amount_paid_usd"),
-        method.alias("payment_method"),
-        flags.alias("data_quality_flags"),
+        F.col("_rate"),
+        map_vocabulary("payment_method", PAYMENT_METHODS).alias("payment_method"),
+    )
+    flags = flag_list(
+        ("UNMAPPED_PAYMENT_METHOD", F.col("payment_method") == F.lit(UNKNOWN)),
+        ("NON_POSITIVE_AMOUNT", F.col("amount_paid") <= 0),
+    )
+    return typed.select(
+        "payment_id", "invoice_id", "payment_date", "amount_paid", "currency",
+        to_usd(F.col("amount_paid"), F.col("_rate")).alias("amount_paid_usd"),
+        "payment_method", flags.alias("data_quality_flags"),
     ).withColumn("is_dq_flagged", F.col("data_quality_flags").isNotNull())
 
 

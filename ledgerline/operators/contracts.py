@@ -6,9 +6,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,27 +157,19 @@ def enforce_contract(df: DataFrame, contract: TableContract) -> list:
     return rows
 
 
-def _remove_own_output(spark, path: str) -> None:
-    """Delete a folder this job has just written (and nothing else)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def write_checked(df: DataFrame, path: str, contract: TableContract,
                   partition_by: list[str] | None = None,
                   observe: dict[str, Column] | None = None,
                   metrics_out: dict | None = None) -> DataFrame:
     """Write ``df`` to ``path`` only if it passes its contract check.
 
-    The schema is compared before anything runs.  The NULL counts of the
-    required columns are gathered while the rows are written (an observed
-    metric on the write itself, so the lineage runs once); if any is not
-    zero the output this call just wrote is removed and ContractViolation
-    is raised, so a failing table is never left behind.  Extra metrics in
-    ``observe`` are computed in the same pass and returned in
-    ``metrics_out``.  Returns the written table, read back from ``path``."""
+    The schema is compared before anything runs.  Then the NULL counts of
+    the required columns (and any extra metrics in ``observe``, returned in
+    ``metrics_out``) are computed in one aggregate pass, which reads only
+    the columns those checks need, and only if every count is zero is the
+    table written; a failing table raises ContractViolation with nothing
+    written and nothing deleted.  Returns the written table, read back from
+    ``path``."""
     spark = df.sparkSession
     names = contract.schema.fieldNames()
     staged = df.select(names) if set(names) <= set(df.columns) else df
@@ -187,21 +177,18 @@ def write_checked(df: DataFrame, path: str, contract: TableContract,
         raise ContractViolation(
             f"{contract.name} refused: schema differs from the declaration: "
             f"{staged.schema.simpleString()}")
-    obs = Observation(f"contract_{contract.name}_{uuid.uuid4().hex[:8]}")
     exprs = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in contract.required]
     exprs += [e.alias(k) for k, e in (observe or {}).items()]
     exprs.append(F.count(F.lit(1)).alias("_rows"))
-    observed = staged.observe(obs, *exprs)
-    writer = observed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    metrics = obs.get
+    metrics = staged.agg(*exprs).first().asDict()
     failed = {k: v for k, v in metrics.items() if k.startswith("not_null:") and v}
     if failed:
-        _remove_own_output(spark, path)
         detail = ", ".join(f"{k}={v}" for k, v in failed.items())
         raise ContractViolation(f"{contract.name} refused: {detail}")
+    writer = staged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     if metrics_out is not None:
         metrics_out.update(metrics)
     out = spark.read.parquet(path)
