@@ -5,6 +5,11 @@ helpers instead range-partition the rows on the order, number or sum them
 inside each partition, and add the totals of the preceding partitions,
 which are found from one small per-partition aggregate (one row per
 partition, so its size is bounded by the partition count).
+
+The range-partitioning exchange feeds both the per-partition totals and
+the rows themselves; Spark reuses that one exchange, and because the
+order is total, the rows of each partition and their positions are the
+same whenever a partition is recomputed.
 """
 
 from __future__ import annotations
@@ -48,8 +53,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: Column | i
     # shuffle is needed to number rows locally.
     parts = (_partitioned(df, order, partitions)
              .withColumn("_local", F.monotonically_increasing_id()
-                         - F.shiftleft(F.col(_PID).cast("long"), 33) + 1)
-             .persist())
+                         - F.shiftleft(F.col(_PID).cast("long"), 33) + 1))
     offsets = _offsets(parts, None)
     start_col = start if isinstance(start, Column) else F.lit(start)
     out = (parts.join(offsets, _PID)
@@ -65,7 +69,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, position: str,
     ``total``: the sum of ``value`` over this and all earlier rows.  With
     ``grand_total`` the sum over all rows is added too, taken from the same
     per-partition totals (no second aggregation of the input)."""
-    parts = _partitioned(df, order, partitions).persist()
+    parts = _partitioned(df, order, partitions)
     offsets = _offsets(parts, value, grand_total)
     w = Window.partitionBy(_PID).orderBy(*order)
     local_n = F.row_number().over(w)
