@@ -6,10 +6,11 @@ inside each partition, and add the totals of the preceding partitions,
 which are found from one small per-partition aggregate (one row per
 partition, so its size is bounded by the partition count).
 
-The range-partitioning exchange feeds both the per-partition totals and
-the rows themselves; Spark reuses that one exchange, and because the
-order is total, the rows of each partition and their positions are the
-same whenever a partition is recomputed.
+The range-partitioned rows feed both the per-partition totals and the
+output, so they are checkpointed once (to ``spark.checkpoint.dir``):
+both branches then read the same partitions, whatever order upstream
+shuffles deliver rows in, and a lost executor re-reads them instead of
+re-sampling the range bounds.
 """
 
 from __future__ import annotations
@@ -17,14 +18,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
+
 _PID = "_seq_pid"
 
 
 def _partitioned(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     return (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
-              .withColumn(_PID, F.spark_partition_id()))
+              .withColumn(_PID, F.spark_partition_id())
+              .checkpoint(eager=True))
 
 
 def _offsets(parts: DataFrame, value: str | None, grand_total: str | None = None) -> DataFrame:
