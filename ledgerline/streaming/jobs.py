@@ -31,18 +31,22 @@ def _distinct_rows(stream: DataFrame, cols: list[str]) -> DataFrame:
     return stream.select(*cols).dropDuplicates(cols)
 
 
+MONTH = "_month"
+
+
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int,
+                 extra_partitions: tuple[str, ...] = ()) -> None:
     """Write one batch's rows as partition ``_batch=batch_id``, replacing
     only that partition (so a re-run batch replaces its own output)."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write
        .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH).parquet(path))
+       .partitionBy(BATCH, *extra_partitions).parquet(path))
 
 
 def _run(query_builder, available_now: bool = True):
@@ -120,12 +124,22 @@ def start_duplicate_alerts(stream: DataFrame, rates: DataFrame, store_path: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select("invoice_id", "vendor_id", "amount", "invoice_date").persist()
+        new = batch.select("invoice_id", "vendor_id", "amount", "invoice_date") \
+                   .withColumn(MONTH, F.trunc("invoice_date", "month")).persist()
         try:
             old = _earlier_batches(spark, store_path, batch_id)
+            if old is not None:
+                # A partner is at most ``days`` away, so only the stored
+                # months around the new invoices' dates are read (partition
+                # pruning on the store's month folders).  The month list is
+                # bounded by the calendar.
+                edges = [F.trunc(F.date_add("invoice_date", k), "month") for k in (-days, 0, days)]
+                months = [r[0] for r in new.select(F.explode(F.array(*edges)).alias("m"))
+                          .filter(F.col("m").isNotNull()).distinct().collect()]
+                old = old.filter(F.col(MONTH).isin(months))
             alerts = duplicate_pairs_with_new(new, old, days).select(ALERT_COLUMNS)
             _write_batch(alerts, alerts_path, batch_id)
-            _write_batch(new, store_path, batch_id)
+            _write_batch(new, store_path, batch_id, (MONTH,))
         finally:
             new.unpersist()
 

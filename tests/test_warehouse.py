@@ -92,3 +92,19 @@ def test_plans_stay_in_the_jvm(spark, small_dir):
         plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan, name
         assert "CartesianProduct" not in plan, name
+
+
+def test_broadcast_only_within_bounds(spark):
+    from ledgerline.operators.sizing import bounded_broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 10)
+        small = spark.createDataFrame([(i, "x" * 50) for i in range(10)], "k long, label string")
+
+        def plan(side):
+            return big.join(side, "k")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan(bounded_broadcast(small))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(small, max_rows=5))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(small, max_bytes=100))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
