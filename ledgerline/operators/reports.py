@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import (DEFAULT_AS_OF, aging_bucket, aging_sort,
                                         days_overdue)
-from ledgerline.functions.money import MONEY, TOTAL, exact_ratio
+from ledgerline.functions.money import TOTAL, exact_ratio
 from ledgerline.operators.matching import duplicate_pairs, match_core
 from ledgerline.operators.sequencing import running_total
 
