@@ -320,7 +320,7 @@ def check_fx_conversion(bronze_invoices: DataFrame, silver_invoices: DataFrame,
     r = rates.select(F.col("currency_code").alias("_rcode")).withColumn("_has", F.lit(True))
     j = (raw.join(s, raw["currency"].eqNullSafe(s["_scur"]), "full")
             .withColumn("currency", F.coalesce("currency", "_scur")))
-    j = j.join(F.broadcast(r), j["currency"] == r["_rcode"], "left")
+    j = j.join(bounded_broadcast(r), j["currency"] == r["_rcode"], "left")
     return j.select("currency", F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"),
                     F.coalesce("silver_rows", F.lit(0)).cast("long").alias("silver_rows"),
                     F.coalesce("_has", F.lit(False)).alias("has_rate"),

@@ -17,6 +17,7 @@ from ledgerline.functions.aging import (DEFAULT_AS_OF, aging_bucket, aging_sort,
 from ledgerline.functions.money import TOTAL, exact_ratio
 from ledgerline.operators.matching import duplicate_pairs, match_core
 from ledgerline.operators.sequencing import running_total
+from ledgerline.operators.sizing import bounded_broadcast
 
 
 def current_versions(dim_vendor: DataFrame) -> DataFrame:
@@ -333,7 +334,10 @@ def vendor_history(fact_invoice: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     curr = current_versions(dim_vendor).select(
         "vendor_id", F.col("category").alias("category_today"),
         F.col("payment_terms").alias("terms_today"))
-    j = inv.join(hist, "vendor_key", "left").join(curr, "vendor_id", "left")
+    # Per-invoice joins: the version tables are broadcast when bounded,
+    # otherwise adaptive execution splits a hot vendor's partition.
+    j = inv.join(bounded_broadcast(hist), "vendor_key", "left") \
+           .join(bounded_broadcast(curr), "vendor_id", "left")
     changed = F.when(~F.col("terms_at_invoice_date").eqNullSafe(F.col("terms_today")),
                      F.concat(F.lit("YES - a current-only table would report "),
                               F.col("terms_today"))).otherwise(F.lit("no"))
