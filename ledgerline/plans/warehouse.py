@@ -157,6 +157,16 @@ class Warehouse:
         self.built = True
         return self
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every written silver and gold table as a temporary view
+        (``prefix`` + table name), so the layers can be queried with SQL."""
+        names = []
+        for name in SILVER_TABLES + GOLD_TABLES:
+            view = f"{prefix}{name}"
+            self.table(name).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     def row_counts(self, tables=GOLD_TABLES) -> DataFrame:
         rows = [(t, self.table(t).count()) for t in tables]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")

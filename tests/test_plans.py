@@ -45,3 +45,13 @@ def test_exported_reports_keep_their_order(spark, small_dir, scratch):
         assert len(lines) == counts[name] == df.count()
         key = df.columns[0]
         assert [row[0] for row in lines] == [r[key] for r in df.select(key).collect()]
+
+
+def test_layers_as_sql_views(spark, small_dir):
+    from ledgerline.plans.warehouse import warehouse_for
+    views = warehouse_for(spark, small_dir).register_views(prefix="ll_")
+    assert "ll_fact_invoice" in views
+    by_sql = spark.sql("SELECT v.category, sum(f.amount_usd) AS usd FROM ll_fact_invoice f "
+                       "JOIN ll_dim_vendor v USING (vendor_key) GROUP BY v.category").collect()
+    by_job = jobs.spend_by_category_at_invoice(spark, small_dir).collect()
+    assert {r["category"]: r["usd"] for r in by_sql} == {r["category"]: r["total_invoiced"] for r in by_job}
