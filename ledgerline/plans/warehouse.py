@@ -44,7 +44,11 @@ class Warehouse:
         self.load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
         self.tracked = tracked
         self.built = False
+        self.silver: dict[str, DataFrame] | None = None
+        self.snapshots: list[int] = []
         self.landed = None
+        self.account_dim: DataFrame | None = None
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------ raw / bronze
     def raw(self, name: str) -> DataFrame:
@@ -59,9 +63,10 @@ class Warehouse:
         """Write every extract as a bronze table (replacing the previous
         load) and return rows landed per table.  Each extract's columns are
         checked against its declared schema before anything is written."""
-        if self.landed is None:
-            self.landed = land_extracts(self.spark, self.data_dir, self.root, self.load_ts)
-        return self.landed
+        with self._lock:
+            if self.landed is None:
+                self.landed = land_extracts(self.spark, self.data_dir, self.root, self.load_ts)
+            return self.landed
 
     def bronze(self, name: str) -> DataFrame:
         """A written bronze table (lands the extracts if needed)."""
@@ -89,18 +94,26 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def table(self, name: str) -> DataFrame:
-        """A written silver or gold table (builds the warehouse if needed)."""
-        if not self.built:
+        """A written silver or gold table; builds the layers it needs (a
+        silver table needs only the silver layer)."""
+        if name in SILVER_TABLES:
+            self.build_silver()
+        elif name == "dim_gl_account":
+            self.build_account_dim()
+        elif not self.built:
             self.build()
         df = self.spark.read.parquet(self.path(name))
         return df.select(CONTRACTS[name].schema.fieldNames())
 
-    def build(self) -> "Warehouse":
-        """Write silver, then gold in dependency order, each write gated by
-        its contract check: the vendor history is complete before any fact
-        binds to it, and payments read the written invoice fact.  Writes
-        that do not depend on each other run as concurrent Spark jobs."""
-        spark = self.spark
+    def build_silver(self) -> dict[str, DataFrame]:
+        """Write the five silver tables (concurrently), each gated by its
+        contract check; returns them as written."""
+        with self._lock:
+            if self.silver is None:
+                self.silver = self._write_silver()
+            return self.silver
+
+    def _write_silver(self) -> dict[str, DataFrame]:
         snaps: dict = {}
 
         def silver_write(name: str) -> DataFrame:
@@ -110,19 +123,46 @@ class Warehouse:
                                  partition_by=part, observe=obs,
                                  metrics_out=snaps if part else None)
 
-        silver = dict(zip(SILVER_TABLES, _in_parallel(
+        written = dict(zip(SILVER_TABLES, _in_parallel(
             [lambda n=n: silver_write(n) for n in SILVER_TABLES])))
+        self.snapshots = list(snaps["snapshots"])
+        return written
+
+    def build_account_dim(self) -> DataFrame:
+        """Write the account dimension (it needs only silver accounts)."""
+        with self._lock:
+            self.build_silver()
+            return self._write_account_dim()
+
+    def _write_account_dim(self) -> DataFrame:
+        if self.account_dim is None:
+            self.account_dim = write_checked(
+                dimensions.dim_gl_account(self.silver["silver_gl_accounts"]),
+                self.path("dim_gl_account"), CONTRACTS["dim_gl_account"])
+        return self.account_dim
+
+    def build(self) -> "Warehouse":
+        """Write silver, then gold in dependency order, each write gated by
+        its contract check: the vendor history is complete before any fact
+        binds to it, and payments read the written invoice fact.  Writes
+        that do not depend on each other run as concurrent Spark jobs."""
+        with self._lock:
+            if not self.built:
+                self._write_gold()
+            return self
+
+    def _write_gold(self) -> None:
+        spark = self.spark
+        silver = self.build_silver()
+        snaps = {"snapshots": self.snapshots}
 
         def vendor_dim() -> DataFrame:
             return replay_snapshots(silver["silver_vendors"], self.path("dim_vendor_state"),
                                     self.tracked, numbers=list(snaps["snapshots"]),
                                     final_path=self.path("dim_vendor"))
 
-        def account_dim() -> DataFrame:
-            return write_checked(dimensions.dim_gl_account(silver["silver_gl_accounts"]),
-                                 self.path("dim_gl_account"), CONTRACTS["dim_gl_account"])
-
-        dim_vendor, dim_account = _in_parallel([vendor_dim, account_dim])
+        # The caller holds the lock; the worker thread must not take it again.
+        dim_vendor, dim_account = _in_parallel([vendor_dim, self._write_account_dim])
 
         # The calendar must cover every fact date; the extremes are observed
         # while the facts are written rather than by separate scans.
@@ -155,7 +195,6 @@ class Warehouse:
         write_checked(dimensions.dim_date(spark, start, end), self.path("dim_date"),
                       CONTRACTS["dim_date"])
         self.built = True
-        return self
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every written silver and gold table as a temporary view
@@ -206,11 +245,13 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The built warehouse for ``data_dir`` in this session, built on first use."""
+    """The warehouse for ``data_dir`` in this session.  Its layers are
+    written on first use (silver alone when only silver is asked for) and
+    shared by every later job."""
     key = _key(spark, data_dir)
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None:
-            wh = Warehouse(spark, data_dir).build()
+            wh = Warehouse(spark, data_dir)
             _CACHE[key] = wh
         return wh
