@@ -60,6 +60,10 @@ def test_odd_tables(spark, data_root):
     # date, which the merge refuses as a backdated change.
     with pytest.raises(BackdatedChangeError):
         Warehouse(spark, odd).build()
+    # Jobs that need only silver or the account list still run.
+    assert jobs.spend_by_currency(spark, odd).count() > 0
+    assert jobs.build_dim_gl_account(spark, odd).count() > 0
+    assert jobs.dq_flag_summary(spark, odd).count() > 0
 
 
 def test_failing_contract_writes_nothing(spark, scratch):
