@@ -23,9 +23,34 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark remove checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of extracts on
+    ``total_cores`` task slots.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes``
+    each, so a task's data fits in executor memory without spilling; the
+    shuffle starts with enough partitions for the largest stage (at least
+    three waves of tasks) and adaptive execution coalesces small ones and
+    splits skewed ones (a hot vendor in a shuffled join) at run time."""
+    waves = 3 * max(1, total_cores)
+    partitions = max(waves, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 8),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "ledgerline",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -71,3 +71,12 @@ def test_aging_bucket_boundaries(spark):
     assert [tuple(r) for r in rows] == [
         ("Not Due", 1), ("Not Due", 1), ("0-30 Days", 2), ("0-30 Days", 2), ("31-60 Days", 3),
         ("31-60 Days", 3), ("61-90 Days", 4), ("61-90 Days", 4), ("90+ Days", 5), (None, None)]
+
+
+def test_sizing_conf_scales_with_input():
+    from ledgerline.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, 8)
+    big = sizing_conf(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
