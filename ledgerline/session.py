@@ -25,6 +25,11 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Let Spark remove checkpoint files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming de-duplication keeps every distinct row (there is no
+    # watermark, so late rows are never dropped); RocksDB keeps that state on
+    # local disk with incremental checkpoints instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
