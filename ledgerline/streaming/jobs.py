@@ -20,6 +20,7 @@ def read_stream(spark: SparkSession, path: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one extract's rows with its declared schema.
     ``path`` is a folder of Parquet files or a glob."""
+    _disk_backed_state(spark)
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,6 +50,20 @@ def _write_batch(df: DataFrame, path: str, batch_id: int,
        .partitionBy(BATCH, *extra_partitions).parquet(path))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a provider:
+    the de-duplication state holds every distinct row, which should live on
+    local disk rather than in executor memory.  (A checkpoint keeps the
+    provider it was started with.)"""
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+
 def _run(query_builder, available_now: bool = True):
     writer = query_builder
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
