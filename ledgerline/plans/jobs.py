@@ -15,7 +15,7 @@ from ledgerline.operators import budget, checks, measures, reports
 from ledgerline.plans.warehouse import warehouse_for
 
 
-def _gold(spark: SparkSession, data_dir: str):
+def _warehouse(spark: SparkSession, data_dir: str):
     return warehouse_for(spark, data_dir)
 
 
@@ -23,147 +23,147 @@ def _gold(spark: SparkSession, data_dir: str):
 
 def clean_vendor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver vendor rows of every snapshot."""
-    return _gold(spark, data_dir).table("silver_vendors")
+    return _warehouse(spark, data_dir).table("silver_vendors")
 
 
 def clean_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver purchase orders: typed, USD-converted, flagged; exact repeats removed."""
-    return _gold(spark, data_dir).table("silver_purchase_orders")
+    return _warehouse(spark, data_dir).table("silver_purchase_orders")
 
 
 def clean_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver invoices: typed, USD-converted, flagged; near-duplicates and non-PO spend kept."""
-    return _gold(spark, data_dir).table("silver_invoices")
+    return _warehouse(spark, data_dir).table("silver_invoices")
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver payments: typed, USD-converted, flagged; exact repeats removed."""
-    return _gold(spark, data_dir).table("silver_payments")
+    return _warehouse(spark, data_dir).table("silver_payments")
 
 
 def clean_gl_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver expense accounts: trimmed, cost centres upper-cased, exact repeats removed."""
-    return _gold(spark, data_dir).table("silver_gl_accounts")
+    return _warehouse(spark, data_dir).table("silver_gl_accounts")
 
 
 def build_dim_gl_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 account dimension with keys 1.. in account id order."""
-    return _gold(spark, data_dir).table("dim_gl_account")
+    return _warehouse(spark, data_dir).table("dim_gl_account")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar covering every fact date, with an April-start fiscal year."""
-    return _gold(spark, data_dir).table("dim_date")
+    return _warehouse(spark, data_dir).table("dim_date")
 
 
 def scd2_replay_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 vendor dimension after replaying every snapshot in order."""
-    return _gold(spark, data_dir).table("dim_vendor")
+    return _warehouse(spark, data_dir).table("dim_vendor")
 
 
 def build_fact_purchase_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase-order fact bound to the vendor version on the order date."""
-    return _gold(spark, data_dir).table("fact_purchase_order")
+    return _warehouse(spark, data_dir).table("fact_purchase_order")
 
 
 def build_fact_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice fact bound to the vendor version on the invoice date and to the account."""
-    return _gold(spark, data_dir).table("fact_invoice")
+    return _warehouse(spark, data_dir).table("fact_invoice")
 
 
 def build_fact_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment fact with the invoice's vendor version and stored day counts."""
-    return _gold(spark, data_dir).table("fact_payment")
+    return _warehouse(spark, data_dir).table("fact_payment")
 
 
 # ------------------------------------------------------------ reports
 
 def dpo_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days payable outstanding per vendor against agreed terms, slowest first."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.dpo_by_vendor(g.table("fact_invoice"), g.table("fact_payment"),
                                  g.table("dim_vendor"))
 
 
 def ap_aging_buckets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unpaid invoices by days past due as of ``as_of``, one row per bucket."""
-    return reports.ap_aging(_gold(spark, data_dir).table("fact_invoice"), as_of)
+    return reports.ap_aging(_warehouse(spark, data_dir).table("fact_invoice"), as_of)
 
 
 def vendor_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors ranked by spend with running share and the core-80% segment."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.spend_concentration(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected duplicate invoice pairs with the recommended action."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.duplicate_invoices(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
 def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed total per PO against the ordered amount with 5% tolerance exceptions."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.three_way_match(g.table("fact_invoice"), g.table("fact_purchase_order"),
                                    g.table("dim_vendor"))
 
 
 def vendor_history_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices of re-versioned vendors with the terms then in force beside today's."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.vendor_history(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
 def duplicate_pairs_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate pairs labelled with the vendor version of the first invoice."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.duplicate_pairs_view(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
 def three_way_match_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-way match with USD totals, bound vendor attributes and exact tests."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.three_way_match_view(g.table("fact_invoice"), g.table("fact_purchase_order"),
                                         g.table("dim_vendor"))
 
 
 def spend_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice count and entered and USD totals per currency."""
-    return reports.spend_by_currency(_gold(spark, data_dir).table("silver_invoices"))
+    return reports.spend_by_currency(_warehouse(spark, data_dir).table("silver_invoices"))
 
 
 def vendor_version_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice activity per version of each multi-version vendor."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.vendor_version_activity(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
 def vendor_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed and renamed vendors between consecutive snapshots."""
-    return reports.vendor_changes(_gold(spark, data_dir).table("silver_vendors"))
+    return reports.vendor_changes(_warehouse(spark, data_dir).table("silver_vendors"))
 
 
 def late_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall payment lateness in one row."""
-    return reports.late_payment_profile(_gold(spark, data_dir).table("fact_payment"))
+    return reports.late_payment_profile(_warehouse(spark, data_dir).table("fact_payment"))
 
 
 def unbilled_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase orders no invoice refers to (open commitments)."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.unbilled_purchase_orders(g.table("fact_purchase_order"), g.table("fact_invoice"))
 
 
 def variance_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match exceptions split into duplicate billing and mispricing."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.variance_attribution(g.table("fact_invoice"), g.table("fact_purchase_order"))
 
 
 def vendor_risk_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per billed vendor combining spend, speed, exposure and exceptions."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return reports.vendor_risk_scorecard(g.table("fact_invoice"), g.table("fact_payment"),
                                          g.table("fact_purchase_order"), g.table("dim_vendor"),
                                          as_of)
@@ -173,33 +173,33 @@ def vendor_risk_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def invoice_measures_by_slice(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dashboard measures per vendor category and month of each fact's date."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.invoice_measures_by_slice(g.table("fact_invoice"), g.table("fact_payment"),
                                               g.table("dim_vendor"), as_of)
 
 
 def ap_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Outstanding, overdue, overdue share, mean days to pay and overdue count."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.ap_kpis(g.table("fact_invoice"), g.table("fact_payment"), as_of)
 
 
 def outstanding_by_bucket(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Outstanding USD per region, category and aging bucket."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.outstanding_by_bucket(g.table("fact_invoice"), g.table("dim_vendor"), as_of)
 
 
 def monthly_invoiced_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD invoiced by invoice month beside USD paid by payment month."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.monthly_invoiced_vs_paid(g.table("fact_invoice"), g.table("fact_payment"))
 
 
 def top_overdue_invoices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          k: int = 10) -> DataFrame:
     """The ``k`` most overdue unpaid invoices (a top-k table)."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.top_overdue_invoices(g.table("fact_invoice"), g.table("dim_vendor"), as_of, k)
 
 
@@ -211,13 +211,13 @@ def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per vendor name with the share held by names spending at least as much."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.vendor_pareto(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
 def spend_by_category_at_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD invoiced by the category in force on each invoice date."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.spend_by_category_at_invoice(g.table("fact_invoice"), g.table("dim_vendor"))
 
 
@@ -228,24 +228,24 @@ def match_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paid_same_period_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD paid per calendar month beside the same month a year earlier."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.paid_same_period_last_year(g.table("fact_payment"), g.table("dim_date"))
 
 
 def paid_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change in USD paid against the prior calendar month."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.paid_month_over_month(g.table("fact_payment"), g.table("dim_date"))
 
 
 def invoice_aging_columns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every invoice with days overdue, bucket and sort key when unpaid."""
-    return measures.invoice_aging_columns(_gold(spark, data_dir).table("fact_invoice"), as_of)
+    return measures.invoice_aging_columns(_warehouse(spark, data_dir).table("fact_invoice"), as_of)
 
 
 def spend_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD invoiced and paid per fiscal year and period."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return measures.spend_by_fiscal_period(g.table("fact_invoice"), g.table("fact_payment"),
                                            g.table("dim_date"))
 
@@ -254,19 +254,19 @@ def spend_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoices_with_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice with its department and cost centre."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return budget.invoices_with_cost_center(g.table("fact_invoice"), g.table("dim_gl_account"))
 
 
 def cost_center_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD per department and cost centre of the account list, with a total row."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return budget.cost_center_spend(g.table("fact_invoice"), g.table("dim_gl_account"))
 
 
 def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual USD per budgeted department against its budget, with a total row."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return budget.budget_vs_actual(g.table("fact_invoice"), g.table("dim_gl_account"),
                                    g.raw("dept_budgets"))
 
@@ -280,24 +280,24 @@ def _bronze_all(g, names=None) -> dict:
 
 def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every extract verbatim as bronze with lineage; rows landed per table."""
-    return _gold(spark, data_dir).land()
+    return _warehouse(spark, data_dir).land()
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys repeated within a landed extract, with count and first and last row."""
     from ledgerline.sources.extracts import BUSINESS_EXTRACTS
-    return checks.check_unique_keys(_bronze_all(_gold(spark, data_dir), BUSINESS_EXTRACTS))
+    return checks.check_unique_keys(_bronze_all(_warehouse(spark, data_dir), BUSINESS_EXTRACTS))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, source file and latest load time per bronze table."""
-    return checks.table_inventory(_bronze_all(_gold(spark, data_dir)))
+    return checks.table_inventory(_bronze_all(_warehouse(spark, data_dir)))
 
 
 def diff_source_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiset comparison of each extract with its bronze copy."""
     from ledgerline.sources.extracts import BUSINESS_EXTRACTS
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks._union([
         checks.diff_tables(n, checks.empty_as_null(g.raw(n)), g.bronze(n))
         for n in BUSINESS_EXTRACTS])
@@ -305,19 +305,19 @@ def diff_source_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants, padding, blanks, NULLs and unmapped values of labelled columns."""
-    return checks.profile_text_columns(_bronze_all(_gold(spark, data_dir),
+    return checks.profile_text_columns(_bronze_all(_warehouse(spark, data_dir),
                                                    tuple(checks.PROFILED_TEXT)))
 
 
 def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw date values per layout, unparseable and missing."""
-    return checks.profile_date_formats(_bronze_all(_gold(spark, data_dir),
+    return checks.profile_date_formats(_bronze_all(_warehouse(spark, data_dir),
                                                    tuple(checks.PROFILED_DATES)))
 
 
 def audit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed vendor terms and regions per snapshot, and any left unflagged."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     from ledgerline.operators.cleaning import clean_vendors
     business = [c for c in g.bronze("vendor_snapshots").columns if not c.startswith("_")]
     return checks.audit_imputation(clean_vendors(g.bronze("vendor_snapshots").select(*business),
@@ -326,7 +326,7 @@ def audit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan counts for every reference between silver and gold tables."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     t = g.table
     return checks.check_foreign_keys(
         t("silver_vendors"), t("silver_purchase_orders"), t("silver_invoices"),
@@ -338,13 +338,13 @@ def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver and gold table against its declared columns and required values."""
     from ledgerline.operators.contracts import CONTRACTS, check_contract as one
     from ledgerline.plans.warehouse import GOLD_TABLES, SILVER_TABLES
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks._union([one(g.table(n), CONTRACTS[n]) for n in SILVER_TABLES + GOLD_TABLES])
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and USD totals from bronze to silver to gold."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     rates = g.raw("fx_rates")
     return checks._union([
         checks.reconcile_entity("purchase_orders", g.bronze("purchase_orders"), rates,
@@ -360,7 +360,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_findings_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business findings recounted on silver to show cleaning kept them."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks.check_findings_preserved(g.table("silver_invoices"),
                                            g.table("silver_purchase_orders"),
                                            g.table("silver_payments"))
@@ -368,44 +368,44 @@ def check_findings_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fx_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency conversion per raw currency: rows, rates and totals."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks.check_fx_conversion(g.bronze("invoices"), g.table("silver_invoices"),
                                       g.raw("fx_rates"))
 
 
 def check_scd2_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows, numbering, overlaps and gaps of the vendor history."""
-    return checks.check_scd2(_gold(spark, data_dir).table("dim_vendor"))
+    return checks.check_scd2(_warehouse(spark, data_dir).table("dim_vendor"))
 
 
 def check_version_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row matches one vendor version and its stored key agrees."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks.check_version_binding(g.table("fact_purchase_order"), g.table("fact_invoice"),
                                         g.table("fact_payment"), g.table("dim_vendor"))
 
 
 def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar is distinct, gap-free and covers every fact date."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks.check_calendar(g.table("dim_date"), g.table("fact_purchase_order"),
                                  g.table("fact_invoice"), g.table("fact_payment"))
 
 
 def check_stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored payment day counts recomputed from dates; mean days and late count."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks.check_stored_measures(g.table("fact_payment"), g.table("fact_invoice"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable sample of ``n`` silver invoices chosen by a seeded key hash."""
-    return checks.sample_rows(_gold(spark, data_dir).table("silver_invoices"), "invoice_id", n, seed)
+    return checks.sample_rows(_warehouse(spark, data_dir).table("silver_invoices"), "invoice_id", n, seed)
 
 
 def dq_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows carrying each data-quality code per silver table, and their share."""
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return checks.dq_flag_summary({
         "vendor_snapshots": g.table("silver_vendors"),
         "purchase_orders": g.table("silver_purchase_orders"),
@@ -419,7 +419,7 @@ def scd2_initial_vendor_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor dimension seeded from the first snapshot alone."""
     from ledgerline.plans.scd2_replay import seed_dimension
     from ledgerline.session import new_work_dir
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return seed_dimension(g.table("silver_vendors"), new_work_dir(spark, "dim-vendor-seed"))
 
 
@@ -428,7 +428,7 @@ def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     second; each step is written to its own new location."""
     from ledgerline.plans.scd2_replay import merge_snapshot, seed_dimension, snapshot_numbers
     from ledgerline.session import new_work_dir
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     silver = g.table("silver_vendors")
     numbers = snapshot_numbers(silver)
     work = new_work_dir(spark, "dim-vendor-merge")
@@ -444,20 +444,20 @@ def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_invoice_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices linked by chains of duplicate pairs, one cluster per incident."""
     from ledgerline.operators.clusters import duplicate_clusters
-    return duplicate_clusters(_gold(spark, data_dir).table("fact_invoice"))
+    return duplicate_clusters(_warehouse(spark, data_dir).table("fact_invoice"))
 
 
 def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of days to pay per category."""
     from ledgerline.operators.approx import payment_delay_quantiles
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return payment_delay_quantiles(g.table("fact_payment"), g.table("dim_vendor"))
 
 
 def approx_distinct_vendors_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vendors per expense account."""
     from ledgerline.operators.approx import distinct_vendors_by_account
-    return distinct_vendors_by_account(_gold(spark, data_dir).table("silver_invoices"))
+    return distinct_vendors_by_account(_warehouse(spark, data_dir).table("silver_invoices"))
 
 
 # ------------------------------------------------------------ streams
@@ -506,7 +506,7 @@ def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerline.operators.facts import FACT_PAYMENT_COLUMNS
     from ledgerline.sources.extracts import extract_stream_path, read_extract
     from ledgerline.streaming import jobs as st
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     work = _stream_dirs(spark, "stream-payment-facts")
     stream = st.read_stream(spark, extract_stream_path(data_dir, "payments"), "payments")
     st.start_payment_facts(stream, read_extract(spark, data_dir, "fx_rates"),
@@ -521,7 +521,7 @@ def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerline.plans.exports import export_gold_tables as export
     from ledgerline.plans.warehouse import GOLD_TABLES
     from ledgerline.session import new_work_dir
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return export(spark, {n: g.table(n) for n in GOLD_TABLES}, new_work_dir(spark, "gold-export"))
 
 
@@ -549,6 +549,6 @@ def full_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_close_pack(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """KPIs, aging, budget variance and exception counts for the close review."""
     from ledgerline.plans.close_pack import month_end_close_pack as pack
-    g = _gold(spark, data_dir)
+    g = _warehouse(spark, data_dir)
     return pack(g.table("fact_invoice"), g.table("fact_payment"), g.table("fact_purchase_order"),
                 g.table("dim_vendor"), g.table("dim_gl_account"), g.raw("dept_budgets"), as_of)

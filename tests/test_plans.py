@@ -55,3 +55,27 @@ def test_layers_as_sql_views(spark, small_dir):
                        "JOIN ll_dim_vendor v USING (vendor_key) GROUP BY v.category").collect()
     by_job = jobs.spend_by_category_at_invoice(spark, small_dir).collect()
     assert {r["category"]: r["usd"] for r in by_sql} == {r["category"]: r["total_invoiced"] for r in by_job}
+
+
+def test_csv_ingest_numbers_rows_across_splits(spark, scratch):
+    from pyspark.sql import types as T
+    from ledgerline.sources.delimited import ingest_csv
+    # Made-up extract rows for the test, with padding, quotes and repeats.
+    rows = [(f"V{i:05d}", f" name, {i % 7} ", "" if i % 5 == 0 else "x") for i in range(3000)]
+    rows += rows[:10]
+    path = f"{scratch}/vendors.csv"
+    with open(path, "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow(["vendor_id", "vendor_name", "note"])
+        w.writerows(rows)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("vendor_id", "vendor_name", "note")])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = ingest_csv(spark, path, schema)
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r["_file_row_number"], r["vendor_id"], r["vendor_name"], r["note"])
+                     for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(i, v, n, None if x == "" else x) for i, (v, n, x) in enumerate(rows, start=1)]
+    assert got == expected
