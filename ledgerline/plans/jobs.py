@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline import session
 from ledgerline.functions.aging import DEFAULT_AS_OF
-from ledgerline.operators import budget, checks, measures, reports
+from ledgerline.operators import (approx, budget, checks, cleaning, clusters, contracts, facts,
+                                  measures, reports)
+from ledgerline.plans import close_pack, exports, scd2_replay, warehouse
 from ledgerline.plans.warehouse import warehouse_for
+from ledgerline.sources import extracts
+from ledgerline.streaming import jobs as streams
 
 
 def _warehouse(spark: SparkSession, data_dir: str):
@@ -274,8 +279,7 @@ def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ landing and checks
 
 def _bronze_all(g, names=None) -> dict:
-    from ledgerline.sources.extracts import ALL_EXTRACTS
-    return {n: g.bronze(n) for n in (names or ALL_EXTRACTS)}
+    return {n: g.bronze(n) for n in (names or extracts.ALL_EXTRACTS)}
 
 
 def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,8 +289,8 @@ def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys repeated within a landed extract, with count and first and last row."""
-    from ledgerline.sources.extracts import BUSINESS_EXTRACTS
-    return checks.check_unique_keys(_bronze_all(_warehouse(spark, data_dir), BUSINESS_EXTRACTS))
+    bronze = _bronze_all(_warehouse(spark, data_dir), extracts.BUSINESS_EXTRACTS)
+    return checks.check_unique_keys(bronze)
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,11 +300,10 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_source_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiset comparison of each extract with its bronze copy."""
-    from ledgerline.sources.extracts import BUSINESS_EXTRACTS
     g = _warehouse(spark, data_dir)
     return checks._union([
         checks.diff_tables(n, checks.empty_as_null(g.raw(n)), g.bronze(n))
-        for n in BUSINESS_EXTRACTS])
+        for n in extracts.BUSINESS_EXTRACTS])
 
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,9 +321,8 @@ def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed vendor terms and regions per snapshot, and any left unflagged."""
     g = _warehouse(spark, data_dir)
-    from ledgerline.operators.cleaning import clean_vendors
     business = [c for c in g.bronze("vendor_snapshots").columns if not c.startswith("_")]
-    return checks.audit_imputation(clean_vendors(g.bronze("vendor_snapshots").select(*business),
+    return checks.audit_imputation(cleaning.clean_vendors(g.bronze("vendor_snapshots").select(*business),
                                                  keep_raw=True))
 
 
@@ -336,10 +338,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver and gold table against its declared columns and required values."""
-    from ledgerline.operators.contracts import CONTRACTS, check_contract as one
-    from ledgerline.plans.warehouse import GOLD_TABLES, SILVER_TABLES
     g = _warehouse(spark, data_dir)
-    return checks._union([one(g.table(n), CONTRACTS[n]) for n in SILVER_TABLES + GOLD_TABLES])
+    return checks._union([contracts.check_contract(g.table(n), contracts.CONTRACTS[n]) for n in warehouse.SILVER_TABLES + warehouse.GOLD_TABLES])
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,25 +417,22 @@ def dq_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_initial_vendor_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor dimension seeded from the first snapshot alone."""
-    from ledgerline.plans.scd2_replay import seed_dimension
-    from ledgerline.session import new_work_dir
     g = _warehouse(spark, data_dir)
-    return seed_dimension(g.table("silver_vendors"), new_work_dir(spark, "dim-vendor-seed"))
+    return scd2_replay.seed_dimension(g.table("silver_vendors"),
+                                      session.new_work_dir(spark, "dim-vendor-seed"))
 
 
 def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension seeded from the first snapshot after merging the
     second; each step is written to its own new location."""
-    from ledgerline.plans.scd2_replay import merge_snapshot, seed_dimension, snapshot_numbers
-    from ledgerline.session import new_work_dir
     g = _warehouse(spark, data_dir)
     silver = g.table("silver_vendors")
-    numbers = snapshot_numbers(silver)
-    work = new_work_dir(spark, "dim-vendor-merge")
-    dim = seed_dimension(silver, f"{work}/seed", numbers[0])
+    numbers = scd2_replay.snapshot_numbers(silver)
+    work = session.new_work_dir(spark, "dim-vendor-merge")
+    dim = scd2_replay.seed_dimension(silver, f"{work}/seed", numbers[0])
     if len(numbers) < 2:
         return dim
-    merged, _counts = merge_snapshot(dim, silver, numbers[1], f"{work}/merged")
+    merged, _counts = scd2_replay.merge_snapshot(dim, silver, numbers[1], f"{work}/merged")
     return merged
 
 
@@ -443,92 +440,75 @@ def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_invoice_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices linked by chains of duplicate pairs, one cluster per incident."""
-    from ledgerline.operators.clusters import duplicate_clusters
-    return duplicate_clusters(_warehouse(spark, data_dir).table("fact_invoice"))
+    return clusters.duplicate_clusters(_warehouse(spark, data_dir).table("fact_invoice"))
 
 
 def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of days to pay per category."""
-    from ledgerline.operators.approx import payment_delay_quantiles
     g = _warehouse(spark, data_dir)
-    return payment_delay_quantiles(g.table("fact_payment"), g.table("dim_vendor"))
+    return approx.payment_delay_quantiles(g.table("fact_payment"), g.table("dim_vendor"))
 
 
 def approx_distinct_vendors_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vendors per expense account."""
-    from ledgerline.operators.approx import distinct_vendors_by_account
-    return distinct_vendors_by_account(_warehouse(spark, data_dir).table("silver_invoices"))
+    return approx.distinct_vendors_by_account(_warehouse(spark, data_dir).table("silver_invoices"))
 
 
 # ------------------------------------------------------------ streams
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> str:
-    from ledgerline.session import new_work_dir
-    return new_work_dir(spark, purpose)
+    return session.new_work_dir(spark, purpose)
 
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the streaming ingest over the invoices extract until it has
     read everything available, then returns the silver table it wrote."""
-    from ledgerline.sources.extracts import extract_stream_path, read_extract
-    from ledgerline.streaming import jobs as st
     work = _stream_dirs(spark, "stream-invoice-ingest")
-    stream = st.read_stream(spark, extract_stream_path(data_dir, "invoices"), "invoices")
-    st.start_invoice_ingest(stream, read_extract(spark, data_dir, "fx_rates"),
+    stream = streams.read_stream(spark, extracts.extract_stream_path(data_dir, "invoices"), "invoices")
+    streams.start_invoice_ingest(stream, extracts.read_extract(spark, data_dir, "fx_rates"),
                             f"{work}/silver_invoices", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/silver_invoices")
 
 
 def stream_outstanding_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-vendor invoiced and unpaid totals over the invoice stream."""
-    from ledgerline.sources.extracts import extract_stream_path, read_extract
-    from ledgerline.streaming import jobs as st
     work = _stream_dirs(spark, "stream-outstanding")
-    stream = st.read_stream(spark, extract_stream_path(data_dir, "invoices"), "invoices")
-    st.start_outstanding_by_vendor(stream, read_extract(spark, data_dir, "fx_rates"),
+    stream = streams.read_stream(spark, extracts.extract_stream_path(data_dir, "invoices"), "invoices")
+    streams.start_outstanding_by_vendor(stream, extracts.read_extract(spark, data_dir, "fx_rates"),
                                    f"{work}/totals", f"{work}/checkpoint")
-    return st.latest_totals(spark, f"{work}/totals")
+    return streams.latest_totals(spark, f"{work}/totals")
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate pairs raised once each as invoices stream in."""
-    from ledgerline.sources.extracts import extract_stream_path, read_extract
-    from ledgerline.streaming import jobs as st
     work = _stream_dirs(spark, "stream-duplicate-alerts")
-    stream = st.read_stream(spark, extract_stream_path(data_dir, "invoices"), "invoices")
-    st.start_duplicate_alerts(stream, read_extract(spark, data_dir, "fx_rates"),
+    stream = streams.read_stream(spark, extracts.extract_stream_path(data_dir, "invoices"), "invoices")
+    streams.start_duplicate_alerts(stream, extracts.read_extract(spark, data_dir, "fx_rates"),
                               f"{work}/store", f"{work}/alerts", f"{work}/checkpoint")
-    return st.read_batches(spark, f"{work}/alerts").select(st.ALERT_COLUMNS)
+    return streams.read_batches(spark, f"{work}/alerts").select(streams.ALERT_COLUMNS)
 
 
 def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment facts appended per batch of the payment stream."""
-    from ledgerline.operators.facts import FACT_PAYMENT_COLUMNS
-    from ledgerline.sources.extracts import extract_stream_path, read_extract
-    from ledgerline.streaming import jobs as st
     g = _warehouse(spark, data_dir)
     work = _stream_dirs(spark, "stream-payment-facts")
-    stream = st.read_stream(spark, extract_stream_path(data_dir, "payments"), "payments")
-    st.start_payment_facts(stream, read_extract(spark, data_dir, "fx_rates"),
+    stream = streams.read_stream(spark, extracts.extract_stream_path(data_dir, "payments"), "payments")
+    streams.start_payment_facts(stream, extracts.read_extract(spark, data_dir, "fx_rates"),
                            g.table("fact_invoice"), f"{work}/fact_payment", f"{work}/checkpoint")
-    return st.read_batches(spark, f"{work}/fact_payment").select(FACT_PAYMENT_COLUMNS)
+    return streams.read_batches(spark, f"{work}/fact_payment").select(facts.FACT_PAYMENT_COLUMNS)
 
 
 # ------------------------------------------------------------ exports, refresh, close
 
 def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gold table as delimited files in key order, verified by reading back."""
-    from ledgerline.plans.exports import export_gold_tables as export
-    from ledgerline.plans.warehouse import GOLD_TABLES
-    from ledgerline.session import new_work_dir
     g = _warehouse(spark, data_dir)
-    return export(spark, {n: g.table(n) for n in GOLD_TABLES}, new_work_dir(spark, "gold-export"))
+    tables = {n: g.table(n) for n in warehouse.GOLD_TABLES}
+    return exports.export_gold_tables(spark, tables, session.new_work_dir(spark, "gold-export"))
 
 
 def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six reports as delimited files in their own row order."""
-    from ledgerline.plans.exports import export_reports
-    from ledgerline.session import new_work_dir
     reps = {
         "dpo_by_vendor": dpo_by_vendor(spark, data_dir),
         "ap_aging_buckets": ap_aging_buckets(spark, data_dir),
@@ -537,18 +517,16 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "three_way_match": three_way_match(spark, data_dir),
         "vendor_history_invoices": vendor_history_invoices(spark, data_dir),
     }
-    return export_reports(spark, reps, new_work_dir(spark, "report-export"))
+    return exports.export_reports(spark, reps, session.new_work_dir(spark, "report-export"))
 
 
 def full_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, clean and model everything in dependency order; gold row counts."""
-    from ledgerline.plans.warehouse import refresh_warehouse
-    return refresh_warehouse(spark, data_dir).row_counts()
+    return warehouse.refresh_warehouse(spark, data_dir).row_counts()
 
 
 def month_end_close_pack(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """KPIs, aging, budget variance and exception counts for the close review."""
-    from ledgerline.plans.close_pack import month_end_close_pack as pack
     g = _warehouse(spark, data_dir)
-    return pack(g.table("fact_invoice"), g.table("fact_payment"), g.table("fact_purchase_order"),
+    return close_pack.month_end_close_pack(g.table("fact_invoice"), g.table("fact_payment"), g.table("fact_purchase_order"),
                 g.table("dim_vendor"), g.table("dim_gl_account"), g.raw("dept_budgets"), as_of)
