@@ -5,8 +5,7 @@ invoice dates at most ``days`` apart.  Joining on (vendor, amount) alone
 would compare every invoice of a vendor that bills one amount again and
 again with every other; instead dates are cut into buckets ``days + 1``
 wide, so a qualifying partner always sits in the same or an adjacent
-bucket.  One side probes its own and both neighbouring buckets, so each
-ordered pair meets exactly once and the work per key is bounded by the
+bucket.  Joining on the bucket as well bounds the work per key by the
 invoices within a few days, not by the vendor's whole history.
 """
 
@@ -31,23 +30,33 @@ def duplicate_pairs(invoices: DataFrame, days: int = 3) -> DataFrame:
 
     Output columns are the input's pair-side columns prefixed ``a_`` and
     ``b_`` plus ``days_apart``.  Currency is ignored, so an amount billed in
-    two currencies still pairs."""
+    two currencies still pairs.
+
+    Each invoice probes its own bucket and the next one, so two invoices in
+    adjacent buckets meet exactly once (from the earlier bucket) and two in
+    one bucket meet from both sides, of which the probe with the smaller id
+    is kept; the pair is then oriented by id.  Three rows per invoice are
+    shuffled (two probes, one target)."""
     cols = [c for c in PAIR_SIDE_COLUMNS if c in invoices.columns]
     base = invoices.select(*cols).filter(F.col("invoice_date").isNotNull()) \
                    .withColumn("_bucket", _bucket(days))
-    a = base.select(*[F.col(c).alias(f"a_{c}") for c in cols], F.col("_bucket").alias("_a_bucket"))
-    b = base.select(*[F.col(c).alias(f"b_{c}") for c in cols],
-                    F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1))
-                     .alias("_b_probe"))
-    cond = ((F.col("a_vendor_id") == F.col("b_vendor_id"))
-            & (F.col("a_amount") == F.col("b_amount"))
-            & (F.col("_a_bucket") == F.col("_b_probe"))
-            & (F.col("a_invoice_id") < F.col("b_invoice_id"))
-            & (F.abs(F.datediff("a_invoice_date", "b_invoice_date")) <= days))
-    pairs = a.join(b, cond, "inner")
-    return pairs.select(
-        *[f"a_{c}" for c in cols], *[f"b_{c}" for c in cols],
-        F.abs(F.datediff("b_invoice_date", "a_invoice_date")).cast("int").alias("days_apart"))
+    probe = base.select(*[F.col(c).alias(f"p_{c}") for c in cols],
+                        F.explode(F.array(F.lit(0), F.lit(1))).alias("_step"),
+                        F.col("_bucket").alias("_p_bucket"))
+    target = base.select(*[F.col(c).alias(f"t_{c}") for c in cols],
+                         F.col("_bucket").alias("_t_bucket"))
+    cond = ((F.col("p_vendor_id") == F.col("t_vendor_id"))
+            & (F.col("p_amount") == F.col("t_amount"))
+            & (F.col("_p_bucket") + F.col("_step") == F.col("_t_bucket"))
+            & (F.abs(F.datediff("p_invoice_date", "t_invoice_date")) <= days)
+            & (((F.col("_step") == 0) & (F.col("p_invoice_id") < F.col("t_invoice_id")))
+               | ((F.col("_step") == 1) & (F.col("p_invoice_id") != F.col("t_invoice_id")))))
+    j = probe.join(target, cond, "inner")
+    p_first = F.col("p_invoice_id") < F.col("t_invoice_id")
+    out = [F.when(p_first, F.col(f"p_{c}")).otherwise(F.col(f"t_{c}")).alias(f"a_{c}") for c in cols]
+    out += [F.when(p_first, F.col(f"t_{c}")).otherwise(F.col(f"p_{c}")).alias(f"b_{c}") for c in cols]
+    return j.select(*out, F.abs(F.datediff("t_invoice_date", "p_invoice_date"))
+                    .cast("int").alias("days_apart"))
 
 
 def duplicate_pairs_with_new(new: DataFrame, old: DataFrame | None, days: int = 3) -> DataFrame:
