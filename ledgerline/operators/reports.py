@@ -450,3 +450,39 @@ def vendor_risk_scorecard(fact_invoice: DataFrame, fact_payment: DataFrame,
         "duplicate_exposure_usd",
         F.coalesce("match_exceptions", F.lit(0)).cast("long").alias("match_exceptions"),
     ).orderBy("spend_rank")
+
+
+# ------------------------------------------------------------ discounts
+
+# The early-payment discount offered by "2/10 NET30" terms: 2% if paid
+# within 10 days of the invoice date.
+DISCOUNT_TERMS = "2/10 NET30"
+DISCOUNT_RATE = "0.02"
+DISCOUNT_DAYS = 10
+
+
+def early_payment_discount_missed(fact_invoice: DataFrame, fact_payment: DataFrame,
+                                  dim_vendor: DataFrame) -> DataFrame:
+    """Per vendor, invoices raised under 2/10 NET30 terms (the version in
+    force on the invoice date) that were paid: how many were paid within
+    the 10-day discount window, how many after, and the 2% discount
+    forgone on the late ones.  Payments are reduced to each invoice's
+    first payment before the join."""
+    first_paid = fact_payment.groupBy("invoice_id").agg(F.min("days_to_pay").alias("_first_day"))
+    terms = bounded_broadcast(dim_vendor.select(F.col("vendor_key").alias("_vk"),
+                                                F.col("payment_terms").alias("_terms")))
+    inv = fact_invoice.join(terms, fact_invoice["vendor_key"] == terms["_vk"], "inner") \
+                      .filter(F.col("_terms") == DISCOUNT_TERMS) \
+                      .select("invoice_id", "vendor_id", "amount_usd")
+    j = inv.join(first_paid, "invoice_id", "inner")
+    late = F.col("_first_day") > DISCOUNT_DAYS
+    per = j.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).cast("long").alias("paid_invoices"),
+        F.count_if(~late).cast("long").alias("paid_within_window"),
+        F.count_if(late).cast("long").alias("paid_after_window"),
+        F.coalesce(F.sum(F.when(late, F.round(F.col("amount_usd") * F.lit(DISCOUNT_RATE).cast("decimal(4,2)"), 2))),
+                   F.lit(0)).cast(TOTAL).alias("discount_forgone_usd"))
+    named = per.join(_current_attrs(dim_vendor, "vendor_name"), "vendor_id", "left")
+    return named.select("vendor_id", "vendor_name", "paid_invoices", "paid_within_window",
+                        "paid_after_window", "discount_forgone_usd") \
+                .orderBy(F.desc("discount_forgone_usd"), "vendor_id")

@@ -530,3 +530,10 @@ def month_end_close_pack(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     g = _warehouse(spark, data_dir)
     return close_pack.month_end_close_pack(g.table("fact_invoice"), g.table("fact_payment"), g.table("fact_purchase_order"),
                 g.table("dim_vendor"), g.table("dim_gl_account"), g.raw("dept_budgets"), as_of)
+
+
+def early_payment_discount_missed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts forgone on 2/10 NET30 invoices paid after the 10-day window."""
+    g = _warehouse(spark, data_dir)
+    return reports.early_payment_discount_missed(g.table("fact_invoice"), g.table("fact_payment"),
+                                                 g.table("dim_vendor"))

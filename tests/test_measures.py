@@ -99,3 +99,26 @@ def test_budget_rows(spark):
     cc = {(r["department"], r["cost_center"]): r["spend_usd"] for r in cost_center_spend(inv, accts).collect()}
     assert cc == {("Ops", "CC-1"): Decimal("100.00"), ("Lab", "CC-2"): Decimal("30.00"),
                   ("Ops", "CC-3"): Decimal("0.00"), ("Total", None): Decimal("130.00")}
+
+
+def test_discount_forgone_only_after_window(spark):
+    from ledgerline.operators.reports import early_payment_discount_missed
+    inv = spark.createDataFrame([
+        ("I1", 1, "V1", D(2025, 1, 1), D(2025, 1, 31), Decimal("100.00"), "Paid", 1),
+        ("I2", 1, "V1", D(2025, 1, 1), D(2025, 1, 31), Decimal("250.50"), "Paid", 1),
+        ("I3", 2, "V2", D(2025, 1, 1), D(2025, 1, 31), Decimal("999.00"), "Paid", 1),
+        ("I4", 1, "V1", D(2025, 1, 1), D(2025, 1, 31), Decimal("250.50"), "Paid", 1)], INV)
+    pay = spark.createDataFrame([
+        ("P5", 1, D(2025, 1, 13), Decimal("250.50"), 12),
+        ("P1", 1, D(2025, 1, 6), Decimal("100.00"), 5),
+        ("P2", 1, D(2025, 1, 16), Decimal("100.00"), 15), ("P3", 1, D(2025, 1, 9), Decimal("1.00"), 8),
+        ("P4", 2, D(2025, 1, 20), Decimal("999.00"), 19)],
+        PAY).withColumn("invoice_id", F.when(F.col("payment_id") == "P1", "I1")
+                        .when(F.col("payment_id") == "P5", "I4")
+                        .when(F.col("payment_id") == "P4", "I3").otherwise("I2"))
+    dim = spark.createDataFrame([(1, "V1", "Alpha", "2/10 NET30", True), (2, "V2", "Beta", "NET30", True)],
+                                "vendor_key bigint, vendor_id string, vendor_name string, "
+                                "payment_terms string, is_current boolean")
+    rows = early_payment_discount_missed(inv, pay, dim).collect()
+    assert [(r["vendor_id"], r["paid_invoices"], r["paid_within_window"], r["paid_after_window"],
+             r["discount_forgone_usd"]) for r in rows] == [("V1", 3, 2, 1, Decimal("5.01"))]

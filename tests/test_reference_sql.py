@@ -12,7 +12,7 @@ from ledgerline.sources.extracts import ALL_EXTRACTS
 
 ORDERED = {"dpo_by_vendor", "ap_aging_buckets", "vendor_spend_concentration",
            "duplicate_invoices", "three_way_match", "vendor_history_invoices",
-           "monthly_invoiced_vs_paid", "top_overdue_invoices"}
+           "monthly_invoiced_vs_paid", "top_overdue_invoices", "early_payment_discount_missed"}
 
 
 def _norm(v):
