@@ -486,3 +486,39 @@ def early_payment_discount_missed(fact_invoice: DataFrame, fact_payment: DataFra
     return named.select("vendor_id", "vendor_name", "paid_invoices", "paid_within_window",
                         "paid_after_window", "discount_forgone_usd") \
                 .orderBy(F.desc("discount_forgone_usd"), "vendor_id")
+
+
+def payment_split_audit(fact_invoice: DataFrame, fact_payment: DataFrame) -> DataFrame:
+    """Invoices settled by more than one payment: payment count, entered
+    amount, total paid in the invoice currency, the gap between them and
+    the first and last payment dates.  Payments are aggregated per invoice
+    before the join."""
+    per = (fact_payment.groupBy("invoice_id")
+           .agg(F.count(F.lit(1)).cast("long").alias("payments"),
+                F.sum("amount_paid").cast(TOTAL).alias("paid_total"),
+                F.min("payment_date").alias("first_payment_date"),
+                F.max("payment_date").alias("last_payment_date"))
+           .filter("payments > 1"))
+    j = per.join(fact_invoice.select("invoice_id", "vendor_id", "amount", "currency"), "invoice_id")
+    return j.select("invoice_id", "vendor_id", "currency", "payments", "amount", "paid_total",
+                    (F.col("amount") - F.col("paid_total")).cast("decimal(26,2)").alias("unpaid_gap"),
+                    "first_payment_date", "last_payment_date")
+
+
+def vendor_terms_drift(fact_invoice: DataFrame, dim_vendor: DataFrame) -> DataFrame:
+    """Per vendor and invoice month: invoices whose granted terms (due date
+    minus invoice date) differ from the standard days of the vendor version
+    in force, and the mean difference in days over those invoices.
+    Versions without a day count (unknown terms) are left out."""
+    std = bounded_broadcast(dim_vendor.select(F.col("vendor_key").alias("_vk"),
+                                              F.col("payment_terms_days").alias("_std")))
+    j = fact_invoice.join(std, fact_invoice["vendor_key"] == std["_vk"], "inner") \
+                    .filter(F.col("_std").isNotNull())
+    drift = F.col("term_days") - F.col("_std")
+    return (j.groupBy("vendor_id", F.trunc("invoice_date", "month").alias("month"))
+             .agg(F.count(F.lit(1)).cast("long").alias("invoices"),
+                  F.count_if(drift != 0).cast("long").alias("drifted_invoices"),
+                  F.sum(F.when(drift != 0, drift)).alias("_drift_sum"))
+             .select("vendor_id", "month", "invoices", "drifted_invoices",
+                     exact_ratio(F.col("_drift_sum"), F.col("drifted_invoices"), 1, "decimal(12,1)")
+                     .alias("avg_drift_days")))

@@ -537,3 +537,15 @@ def early_payment_discount_missed(spark: SparkSession, data_dir: str) -> DataFra
     g = _warehouse(spark, data_dir)
     return reports.early_payment_discount_missed(g.table("fact_invoice"), g.table("fact_payment"),
                                                  g.table("dim_vendor"))
+
+
+def payment_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices paid in several payments, with paid total against the amount."""
+    g = _warehouse(spark, data_dir)
+    return reports.payment_split_audit(g.table("fact_invoice"), g.table("fact_payment"))
+
+
+def vendor_terms_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices granted terms other than the vendor version's standard days."""
+    g = _warehouse(spark, data_dir)
+    return reports.vendor_terms_drift(g.table("fact_invoice"), g.table("dim_vendor"))
