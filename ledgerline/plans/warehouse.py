@@ -1,14 +1,15 @@
 """The layered warehouse over one folder of raw extracts.
 
-``Warehouse`` lands nothing by itself: it defines the silver and gold
-layers over the raw extracts and, on ``build()``, writes them (each write
-gated by its contract check) below a work folder on shared storage.  Every
-report then reads the written gold tables, so the cleaning, the SCD2
-replay and the version binding run once per build rather than once per
-report, and each report's lineage starts at a Parquet scan.
-
-``warehouse_for`` keeps one built warehouse per (session, data folder)
-in this process, so jobs run one after another share a single build.
+``Warehouse`` defines the silver and gold layers over the raw extracts
+and writes each layer the first time a job needs it (silver alone for a
+silver job; everything for a gold job), every write gated by its contract
+check, below a work folder on shared storage.  Reports then read the
+written tables, so the cleaning, the SCD2 replay and the version binding
+run once rather than once per report, and each report's lineage starts
+at a Parquet scan.  Bronze is landed by ``land()``.
+
+``warehouse_for`` keeps one warehouse per (session, data folder) in this
+process, so jobs run one after another share its layers.
 """
 
 from __future__ import annotations
@@ -164,8 +165,8 @@ class Warehouse:
         # The caller holds the lock; the worker thread must not take it again.
         dim_vendor, dim_account = _in_parallel([vendor_dim, self._write_account_dim])
 
-        # The calendar must cover every fact date; the extremes are observed
-        # while the facts are written rather than by separate scans.
+        # The calendar must cover every fact date; the extremes come from the
+        # same aggregate pass as each fact's contract check.
         def date_range(*cols):
             lo = [F.min(c) for c in cols]
             hi = [F.max(c) for c in cols]
