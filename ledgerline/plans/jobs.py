@@ -1,9 +1,9 @@
 """Named jobs: each takes a session and the folder holding the raw
 extracts (``<name>.parquet`` per table) and returns a DataFrame.
 
-Jobs over gold share one warehouse build per session and folder (see
-``warehouse_for``); the build writes silver and gold once, each write
-gated by its contract check, and every job then starts from Parquet.
+Jobs share one warehouse per session and folder (see ``warehouse_for``),
+which writes each layer once, on first need, every write gated by its
+contract check; jobs then start from those Parquet tables.
 """
 
 from __future__ import annotations
