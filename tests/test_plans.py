@@ -79,3 +79,23 @@ def test_csv_ingest_numbers_rows_across_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(i, v, n, None if x == "" else x) for i, (v, n, x) in enumerate(rows, start=1)]
     assert got == expected
+
+
+def test_csv_ingest_gzip_quotes_padding_and_bad_rows(spark, scratch):
+    import gzip
+
+    import pytest
+    from pyspark.sql import types as T
+    from ledgerline.sources.delimited import ingest_csv
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b")])
+    # Made-up rows for the test: a quoted comma, padding and an empty field.
+    with gzip.open(f"{scratch}/ok.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write('a,b\n1,"x, y"\n2,  padded  \n3,\n')
+    rows = [(r["a"], r["b"], r["_file_row_number"])
+            for r in ingest_csv(spark, f"{scratch}/ok.csv.gz", schema).collect()]
+    assert sorted(rows) == [("1", "x, y", 1), ("2", "  padded  ", 2), ("3", None, 3)]
+    os.makedirs(f"{scratch}/bad")
+    with open(f"{scratch}/bad/bad.csv", "w", encoding="utf-8") as fh:
+        fh.write("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        ingest_csv(spark, f"{scratch}/bad", schema).collect()
