@@ -145,8 +145,12 @@ def vendor_version_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, changed and renamed vendors between consecutive snapshots."""
-    return reports.vendor_changes(_warehouse(spark, data_dir).table("silver_vendors"))
+    """New, changed and renamed vendors between consecutive snapshots.  The
+    counts per snapshot and change type are registered as the temporary
+    view ``vendor_snapshot_change_counts``."""
+    changes = reports.vendor_changes(_warehouse(spark, data_dir).table("silver_vendors"))
+    reports.vendor_change_counts(changes).createOrReplaceTempView("vendor_snapshot_change_counts")
+    return changes
 
 
 def late_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,11 +323,15 @@ def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputed vendor terms and regions per snapshot, and any left unflagged."""
+    """Imputed vendor terms and regions per snapshot, and any left
+    unflagged.  The flagged vendor rows are registered as the temporary
+    view ``flagged_vendor_rows``."""
     g = _warehouse(spark, data_dir)
+    checks.flagged_vendor_rows(g.table("silver_vendors")).createOrReplaceTempView(
+        "flagged_vendor_rows")
     business = [c for c in g.bronze("vendor_snapshots").columns if not c.startswith("_")]
-    return checks.audit_imputation(cleaning.clean_vendors(g.bronze("vendor_snapshots").select(*business),
-                                                 keep_raw=True))
+    return checks.audit_imputation(
+        cleaning.clean_vendors(g.bronze("vendor_snapshots").select(*business), keep_raw=True))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +432,9 @@ def scd2_initial_vendor_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension seeded from the first snapshot after merging the
-    second; each step is written to its own new location."""
+    second; each step is written to its own new location.  The NEW,
+    CHANGED and UNCHANGED counts are registered as the temporary view
+    ``scd2_merge_change_counts``."""
     g = _warehouse(spark, data_dir)
     silver = g.table("silver_vendors")
     numbers = scd2_replay.snapshot_numbers(silver)
@@ -432,7 +442,8 @@ def scd2_merge_vendor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = scd2_replay.seed_dimension(silver, f"{work}/seed", numbers[0])
     if len(numbers) < 2:
         return dim
-    merged, _counts = scd2_replay.merge_snapshot(dim, silver, numbers[1], f"{work}/merged")
+    merged, counts = scd2_replay.merge_snapshot(dim, silver, numbers[1], f"{work}/merged")
+    counts.createOrReplaceTempView("scd2_merge_change_counts")
     return merged
 
 

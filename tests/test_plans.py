@@ -99,3 +99,16 @@ def test_csv_ingest_gzip_quotes_padding_and_bad_rows(spark, scratch):
         fh.write("a,b\n1,2\n3,4,5\n")
     with pytest.raises(Exception):
         ingest_csv(spark, f"{scratch}/bad", schema).collect()
+
+
+def test_side_outputs_are_views(spark, small_dir):
+    changes = jobs.vendor_snapshot_changes(spark, small_dir)
+    counts = {(r["snapshot_no"], r["change_type"]): r["vendors"]
+              for r in spark.table("vendor_snapshot_change_counts").collect()}
+    assert sum(counts.values()) == changes.count()
+    jobs.audit_imputation(spark, small_dir)
+    flagged = spark.table("flagged_vendor_rows")
+    assert flagged.count() == jobs.clean_vendor_snapshots(spark, small_dir).filter("is_dq_flagged").count()
+    jobs.scd2_merge_vendor_snapshot(spark, small_dir)
+    merge = {r["change_type"]: r["rows"] for r in spark.table("scd2_merge_change_counts").collect()}
+    assert set(merge) == {"NEW", "CHANGED", "UNCHANGED"}
