@@ -112,3 +112,25 @@ def test_side_outputs_are_views(spark, small_dir):
     jobs.scd2_merge_vendor_snapshot(spark, small_dir)
     merge = {r["change_type"]: r["rows"] for r in spark.table("scd2_merge_change_counts").collect()}
     assert set(merge) == {"NEW", "CHANGED", "UNCHANGED"}
+
+
+def test_landing_stops_on_a_misfit_extract(spark, small_dir, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+    from ledgerline.plans.warehouse import Warehouse
+    from ledgerline.sources.bronze import ExtractSchemaError
+    from ledgerline.sources.extracts import ALL_EXTRACTS
+    folder = f"{scratch}/extracts"
+    os.makedirs(folder)
+    for name in ALL_EXTRACTS:
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        if name == "invoices":
+            # A made-up misfit: amounts stored as numbers instead of text.
+            amounts = pa.array([1.5] * table.num_rows, pa.float64())
+            table = table.set_column(table.schema.get_field_index("amount"), "amount", amounts)
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    wh = Warehouse(spark, folder, root=f"{scratch}/wh")
+    with pytest.raises(ExtractSchemaError):
+        wh.land()
+    assert not os.path.exists(f"{scratch}/wh/bronze")
