@@ -134,3 +134,15 @@ def test_landing_stops_on_a_misfit_extract(spark, small_dir, scratch):
     with pytest.raises(ExtractSchemaError):
         wh.land()
     assert not os.path.exists(f"{scratch}/wh/bronze")
+
+
+def test_delimited_round_trip_keeps_text_exactly(spark, scratch):
+    from pyspark.sql import types as T
+    from ledgerline.sources.delimited import read_delimited, write_delimited
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
+    # Made-up values: padding, quotes, commas, an empty string and a NULL.
+    rows = [(1, "  padded  "), (2, 'say "hi", then go'), (3, ""), (4, None), (5, "Ørsted, Søvik")]
+    df = spark.createDataFrame(rows, schema)
+    assert write_delimited(df, f"{scratch}/out", [df["k"]]) == 5
+    back = read_delimited(spark, f"{scratch}/out", schema).orderBy("k").collect()
+    assert [tuple(r) for r in back] == rows
