@@ -29,12 +29,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(plain, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def _window_hash(words: Column | str, start: Column, length: int) -> Column:
+    # Word by word: slice() would copy the whole text's words for each window.
+    return F.xxhash64(*[F.get(words, start + k) for k in range(length)])
+
+
 def _windows(words: str, length: int) -> Column:
     """Start (0-based), length and hash of every window of ``length`` words."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
     return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"),
-        F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
+        _window_hash(words, i, length).alias("hash")))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -47,7 +52,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                  .select("item_id", F.expr("slice(words, w.start + 1, w.length)").alias("words")))
     short = items.where((F.size("words") > 0) & (F.size("words") < window))
     return (full.unionByName(short).groupBy("words").agg(F.collect_set("item_id").alias("items"))
-                .select(F.xxhash64("words").alias("hash"), F.size("words").alias("length"),
+                .select(_window_hash("words", F.lit(0), window).alias("hash"), F.size("words").alias("length"),
                         "words", "items"))
 
 

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, fingerprints, language, licenses, sentencepiece, surrogates
+from ledgerline.llm import (decontamination, fingerprints, language, licenses, near_duplicates,
+                            page_text, passages, quality, sentencepiece, surrogates)
 from ledgerline.llm.neighbours import with_next_text
 from ledgerline.session import new_work_dir
 
@@ -75,6 +76,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                         "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with earlier ones."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word shingles; the
+    document with the smallest id of each group is kept."""
+    groups = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Junk and toxicity of every document, with its source as site and its
+    language as section."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit_quality(docs, _table(spark, folder, "labels"))
+    return quality.score_quality(docs, model).drop("text_hash")
+
+
 def surrogate_key() -> str:
     """The secret behind surrogates, from LEDGERLINE_SURROGATE_KEY.  Without
     one, surrogates are repeatable but not secret."""
@@ -111,3 +132,49 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = page_text.extract_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+# Stages of the corpus pipeline: each takes the documents that the stage before
+# it kept, and the folder that holds the other tables.
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that are neither junk nor toxic; all columns stay."""
+    model = quality.fit_quality(docs, _table(spark, folder, "labels"))
+    bad = quality.score_quality(docs, model).where(~F.col("kept")).select(
+        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct()
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"])
+                     & (F.xxhash64(docs["text"]) == bad["bad_hash"]), "left_anti")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates; all columns stay, and so
+    do documents without an id."""
+    groups = near_duplicates.group_near_duplicates(docs)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without benchmark text; all columns stay."""
+    return decontamination.remove_contaminated(docs, _table(spark, folder, "benchmark"))
+
+
+def with_surrogates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with personal data replaced and their length brought up to
+    date; all columns stay."""
+    columns = docs.columns
+    replaced = surrogates.replace_entities(docs, surrogate_key())
+    if "n_chars" in columns:
+        replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return replaced.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of each document, and the text decoded from them."""
+    return sentencepiece.encode_decode(docs)
