@@ -9,8 +9,9 @@ and links are confirmed on the full sets.
 
 Groups may be huge, so pairs within a group are not listed.  Documents with
 equal sets count once; in each band bucket all others are compared with one
-leader, found links are joined to components, and new leaders are drawn until
-every bucket holds a single component or only few are left to compare.
+central leader and found links are joined to components; where a bucket still
+holds several components, their documents are compared if they share one of
+their rarest shingles, which no similar pair can avoid.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from ledgerline.session import checkpoint_root, new_work_dir
 WORDS = 4
 PERCENT = 80
 BINS, BAND = 128, 4
-# Leaders drawn per bucket before the rest is compared pair by pair.
-LEADERS = 4
+# Leaders per bucket before the rest is compared by rare shingles.
+LEADERS = 2
 
 
 def shingle_set(text: Column, words: int = WORDS) -> Column:
@@ -110,6 +111,33 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                  .select("a", "b"))
 
 
+def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``nodes`` of different components that may be similar enough.
+
+    Sets that share ``percent`` % share one of their rarest shingles, if each
+    looks at as many as it may lack, plus one.  Copies of one text that were
+    edited too much to be linked differ in exactly those, so they don't meet."""
+    sets = (docs.join(nodes, docs["doc_id"] == nodes["node"]).groupBy("node", "component")
+                .agg(F.min("text").alias("text"))
+                .select("node", "component", shingle_set(F.col("text")).alias("shingles")))
+    terms = sets.select("node", "component", F.size("shingles").alias("n"),
+                        F.explode_outer("shingles").alias("shingle"))
+    common = terms.groupBy("shingle").count().where("count > 1")
+    # Shingles nobody else has come first: they only use up places.
+    rare = (terms.join(common, "shingle").groupBy("node", "component", "n")
+                 .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+                 .withColumn("places", F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+                             - (F.col("n") - F.size("shared")))
+                 .where("places > 0")
+                 .select("node", "component", "n", F.explode_outer(F.expr("slice(shared, 1, int(places))")).alias("s"))
+                 .select("node", "component", "n", "s.shingle"))
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("its"),
+                        F.col("n").alias("size"))
+    return rare.join(other, "shingle").where(
+        (F.col("component") < F.col("its")) & (F.least("n", "size") * 100 >= F.greatest("n", "size") * percent)
+    ).select(F.col("node").alias("a"), "b")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Link documents whose shingle sets have at least ``percent`` % in common.
 
@@ -132,32 +160,30 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = classes.select("node", F.explode("bands").alias("band"))
     rows.write.parquet(f"{work}/bands")
     rows = spark.read.parquet(f"{work}/bands")
-    shared = rows.groupBy("band").count().where("count > 1").select("band")
-    rows.join(shared, "band").write.parquet(f"{work}/buckets")
+    shared = rows.groupBy("band").count().where("count > 1")
+    met_in = rows.join(shared, "band")
+    # What a group was copied from agrees with most of it, while two copies
+    # may differ too much: it leads, as it meets the most documents.
+    central = met_in.groupBy("node").agg(F.sum("count").alias("meets"))
+    met_in.drop("count").join(central, "node").write.parquet(f"{work}/buckets")
     buckets = spark.read.parquet(f"{work}/buckets").withColumn("component", F.col("node"))
 
     links = tested = None
-    n_docs = sketches.count()
     for draw in range(LEADERS + 1):
         # Buckets that hold one component need no more comparisons.
-        parts = buckets.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min_by(
-            "node", F.xxhash64("node", F.lit(draw)) if draw else F.col("node")).alias("leader"))
+        parts = buckets.groupBy("band", "component").agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.struct("meets", "node")).alias("top"))
         open_ = parts.groupBy("band").agg(
-            F.max_by(F.struct("leader", "component"), F.struct("n", -F.col("component"))).alias("leader"),
-            F.count(F.lit(1)).alias("n_parts"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n_pairs")
-        ).where("n_parts > 1")
-        # With less than a pair per document to go, compare them all.
-        last = draw == LEADERS or draw and (open_.agg(F.sum("n_pairs")).first()[0] or 0) <= n_docs
-        if last:
-            left = buckets.join(open_.select("band"), "band")
-            met = (left.join(left.select("band", F.col("node").alias("other"),
-                                         F.col("component").alias("its")), "band")
-                       .where("component < its").select(F.col("node").alias("a"), F.col("other").alias("b")))
-        else:
+            F.max_by(F.struct(F.col("top.node").alias("leader"), "component"),
+                     F.struct("n", "top") if draw else F.struct("top")).alias("leader"),
+            F.count(F.lit(1)).alias("n_parts")).where("n_parts > 1")
+        if draw < LEADERS:
             met = (buckets.join(open_.select("band", "leader"), "band")
                           .where("component != leader.component")
                           .select(F.col("leader.leader").alias("a"), F.col("node").alias("b")))
+        else:
+            met = _rare_meetings(buckets.join(open_.select("band"), "band")
+                                        .select("node", "component").distinct(), docs, percent)
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
             met = met.join(tested, ["a", "b"], "left_anti")
@@ -171,8 +197,6 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             groups = connected_components(links)
             buckets = (buckets.drop("component").join(groups, "node", "left")
                               .withColumn("component", F.coalesce("component", "node")))
-        if last:
-            break
     members = known.join(classes.drop("bands"), ["set_a", "set_b", "n_shingles"]).select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
     if links is not None:
