@@ -101,7 +101,7 @@ def _sentence_id(sentence: Column) -> Column:
 def _sentences(text: Column) -> Column:
     """Normalised sentences.  Lines end sentences; wrapped lines, joined to
     whole sentences, are added after them if they say more."""
-    ends = r"(?<=[.!?:;])\s+|\n\s*\n|\n\s*[-*]\s+"
+    ends = r"(?<=[.!?;])\s+|\n\s*\n|\n\s*[-*]\s+"
 
     def plain(parts: Column) -> Column:
         return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
