@@ -60,10 +60,6 @@ def replay_snapshots(silver_vendors: DataFrame, state_dir: str,
     return dim
 
 
-def final_state_path(spark: SparkSession, silver_vendors: DataFrame, state_dir: str) -> str:
-    return _state_path(state_dir, snapshot_numbers(silver_vendors)[-1])
-
-
 def seed_dimension(silver_vendors: DataFrame, path: str, snapshot_no: int | None = None) -> DataFrame:
     """Seed the vendor dimension from one snapshot (the first by default)
     and write it to ``path``."""

@@ -1,15 +1,15 @@
 """The layered warehouse over one folder of raw extracts.
 
 ``Warehouse`` defines the silver and gold layers over the raw extracts
-and writes each layer the first time a job needs it (silver alone for a
-silver job; everything for a gold job), every write gated by its contract
-check, below a work folder on shared storage.  Reports then read the
+and writes each table the first time a job needs it, after the tables it
+reads and no others, every write gated by its contract check, below a work folder on shared storage.  Reports then read the
 written tables, so the cleaning, the SCD2 replay and the version binding
 run once rather than once per report, and each report's lineage starts
 at a Parquet scan.  Bronze is landed by ``land()``.
 
 ``warehouse_for`` keeps one warehouse per (session, data folder) in this
-process, so jobs run one after another share its layers.
+process, so jobs run one after another share its layers; when an extract's
+files change, the next job starts a new one.
 """
 
 from __future__ import annotations
@@ -25,14 +25,26 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, dimensions, facts
 from ledgerline.operators.contracts import CONTRACTS, write_checked
 from ledgerline.plans.scd2_replay import replay_snapshots
-from ledgerline.session import new_work_dir
+from ledgerline.session import fingerprint, new_work_dir
 from ledgerline.sources.bronze import bronze_path, land_extracts, read_landed
-from ledgerline.sources.extracts import read_extract
+from ledgerline.sources.extracts import ALL_EXTRACTS, extract_path, read_extract
 
 SILVER_TABLES = ("silver_gl_accounts", "silver_vendors", "silver_purchase_orders",
                  "silver_invoices", "silver_payments")
 GOLD_TABLES = ("dim_date", "dim_gl_account", "dim_vendor", "fact_purchase_order",
                "fact_invoice", "fact_payment")
+FACT_TABLES = ("fact_purchase_order", "fact_invoice", "fact_payment")
+
+
+def _date_range(*cols: str) -> dict:
+    """The extremes of a fact's dates, found while its contract is checked."""
+    lo, hi = [F.min(c) for c in cols], [F.max(c) for c in cols]
+    return {"lo": F.least(*lo) if len(lo) > 1 else lo[0],
+            "hi": F.greatest(*hi) if len(hi) > 1 else hi[0]}
+
+
+def _extracts_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    return fingerprint(spark, [extract_path(data_dir, name) for name in ALL_EXTRACTS])
 
 
 class Warehouse:
@@ -44,12 +56,12 @@ class Warehouse:
         self.root = (root or new_work_dir(spark, "warehouse")).rstrip("/")
         self.load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
         self.tracked = tracked
-        self.built = False
-        self.silver: dict[str, DataFrame] | None = None
-        self.snapshots: list[int] = []
+        self.source = _extracts_fingerprint(spark, self.data_dir)
         self.landed = None
-        self.account_dim: DataFrame | None = None
+        self.written: dict[str, DataFrame] = {}
+        self.metrics: dict[str, dict] = {}
         self._lock = threading.RLock()
+        self._locks = {name: threading.RLock() for name in SILVER_TABLES + GOLD_TABLES}
 
     # ------------------------------------------------------------ raw / bronze
     def raw(self, name: str) -> DataFrame:
@@ -95,107 +107,63 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def table(self, name: str) -> DataFrame:
-        """A written silver or gold table; builds the layers it needs (a
-        silver table needs only the silver layer)."""
+        """A written silver or gold table.  On first use it is built, with
+        only the tables it reads: a fault in payments leaves invoices
+        usable."""
+        # Locks are taken from a table to its inputs, so threads can't block
+        # each other in a circle.
+        with self._locks[name]:
+            if name not in self.written:
+                self.written[name] = self._write(name)
+            return self.written[name].select(CONTRACTS[name].schema.fieldNames())
+
+    def _write(self, name: str) -> DataFrame:
+        """Build one table from its inputs, gated by its contract check."""
         if name in SILVER_TABLES:
-            self.build_silver()
-        elif name == "dim_gl_account":
-            self.build_account_dim()
-        elif not self.built:
-            self.build()
-        df = self.spark.read.parquet(self.path(name))
-        return df.select(CONTRACTS[name].schema.fieldNames())
-
-    def build_silver(self) -> dict[str, DataFrame]:
-        """Write the five silver tables (concurrently), each gated by its
-        contract check; returns them as written."""
-        with self._lock:
-            if self.silver is None:
-                self.silver = self._write_silver()
-            return self.silver
-
-    def _write_silver(self) -> dict[str, DataFrame]:
-        snaps: dict = {}
-
-        def silver_write(name: str) -> DataFrame:
             part = ["snapshot_no"] if name == "silver_vendors" else None
-            obs = {"snapshots": F.sort_array(F.collect_set("snapshot_no"))} if part else None
-            return write_checked(self.clean(name), self.path(name), CONTRACTS[name],
-                                 partition_by=part, observe=obs,
-                                 metrics_out=snaps if part else None)
-
-        written = dict(zip(SILVER_TABLES, _in_parallel(
-            [lambda n=n: silver_write(n) for n in SILVER_TABLES])))
-        self.snapshots = list(snaps["snapshots"])
-        return written
-
-    def build_account_dim(self) -> DataFrame:
-        """Write the account dimension (it needs only silver accounts)."""
-        with self._lock:
-            self.build_silver()
-            return self._write_account_dim()
+            observe = {"snapshots": F.sort_array(F.collect_set("snapshot_no"))} if part else None
+            return self._checked(name, self.clean(name), observe, part)
+        if name == "dim_gl_account":
+            return self._checked(name, dimensions.dim_gl_account(self.table("silver_gl_accounts")))
+        if name == "dim_vendor":
+            vendors = self.table("silver_vendors")
+            # The state belongs to these very snapshots: changed ones start anew.
+            state = fingerprint(self.spark, [extract_path(self.data_dir, "vendor_snapshots")])
+            return replay_snapshots(vendors, self.path(f"dim_vendor_state/{state}"), self.tracked,
+                                    numbers=list(self.metrics["silver_vendors"]["snapshots"]),
+                                    final_path=self.path("dim_vendor"))
+        if name == "fact_purchase_order":
+            return self._checked(name, facts.fact_purchase_order(
+                self.table("silver_purchase_orders"), self.table("dim_vendor")),
+                _date_range("po_date", "goods_receipt_date"))
+        if name == "fact_invoice":
+            return self._checked(name, facts.fact_invoice(
+                self.table("silver_invoices"), self.table("dim_vendor"), self.table("dim_gl_account")),
+                _date_range("invoice_date", "due_date"))
+        if name == "fact_payment":
+            return self._checked(name, facts.fact_payment(
+                self.table("silver_payments"), self.table("fact_invoice")), _date_range("payment_date"))
+        if name == "dim_date":
+            # The calendar covers every fact date.
+            _in_parallel([lambda n=n: self.table(n) for n in FACT_TABLES])
+            bounds = [self.metrics[n] for n in FACT_TABLES]
+            start, end = dimensions.padded_years([b["lo"] for b in bounds if b.get("lo")],
+                                                 [b["hi"] for b in bounds if b.get("hi")])
+            return self._checked(name, dimensions.dim_date(self.spark, start, end))
+        raise KeyError(name)
 
-    def _write_account_dim(self) -> DataFrame:
-        if self.account_dim is None:
-            self.account_dim = write_checked(
-                dimensions.dim_gl_account(self.silver["silver_gl_accounts"]),
-                self.path("dim_gl_account"), CONTRACTS["dim_gl_account"])
-        return self.account_dim
+    def _checked(self, name: str, df: DataFrame, observe: dict | None = None,
+                 partition_by: list[str] | None = None) -> DataFrame:
+        self.metrics[name] = {}
+        return write_checked(df, self.path(name), CONTRACTS[name], partition_by=partition_by,
+                             observe=observe, metrics_out=self.metrics[name])
 
     def build(self) -> "Warehouse":
-        """Write silver, then gold in dependency order, each write gated by
-        its contract check: the vendor history is complete before any fact
-        binds to it, and payments read the written invoice fact.  Writes
-        that do not depend on each other run as concurrent Spark jobs."""
-        with self._lock:
-            if not self.built:
-                self._write_gold()
-            return self
-
-    def _write_gold(self) -> None:
-        spark = self.spark
-        silver = self.build_silver()
-        snaps = {"snapshots": self.snapshots}
-
-        def vendor_dim() -> DataFrame:
-            return replay_snapshots(silver["silver_vendors"], self.path("dim_vendor_state"),
-                                    self.tracked, numbers=list(snaps["snapshots"]),
-                                    final_path=self.path("dim_vendor"))
-
-        # The caller holds the lock; the worker thread must not take it again.
-        dim_vendor, dim_account = _in_parallel([vendor_dim, self._write_account_dim])
-
-        # The calendar must cover every fact date; the extremes come from the
-        # same aggregate pass as each fact's contract check.
-        def date_range(*cols):
-            lo = [F.min(c) for c in cols]
-            hi = [F.max(c) for c in cols]
-            return {"lo": F.least(*lo) if len(lo) > 1 else lo[0],
-                    "hi": F.greatest(*hi) if len(hi) > 1 else hi[0]}
-
-        bounds = [{}, {}, {}]
-
-        def po_fact() -> DataFrame:
-            return write_checked(
-                facts.fact_purchase_order(silver["silver_purchase_orders"], dim_vendor),
-                self.path("fact_purchase_order"), CONTRACTS["fact_purchase_order"],
-                observe=date_range("po_date", "goods_receipt_date"), metrics_out=bounds[0])
-
-        def invoice_fact() -> DataFrame:
-            return write_checked(
-                facts.fact_invoice(silver["silver_invoices"], dim_vendor, dim_account),
-                self.path("fact_invoice"), CONTRACTS["fact_invoice"],
-                observe=date_range("invoice_date", "due_date"), metrics_out=bounds[1])
-
-        _, finv = _in_parallel([po_fact, invoice_fact])
-        write_checked(facts.fact_payment(silver["silver_payments"], finv),
-                      self.path("fact_payment"), CONTRACTS["fact_payment"],
-                      observe=date_range("payment_date"), metrics_out=bounds[2])
-        start, end = dimensions.padded_years(
-            [b["lo"] for b in bounds if b.get("lo")], [b["hi"] for b in bounds if b.get("hi")])
-        write_checked(dimensions.dim_date(spark, start, end), self.path("dim_date"),
-                      CONTRACTS["dim_date"])
-        self.built = True
+        """Write every silver and gold table; those that do not depend on each
+        other run as concurrent Spark jobs."""
+        _in_parallel([lambda n=n: self.table(n) for n in SILVER_TABLES])
+        _in_parallel([lambda n=n: self.table(n) for n in GOLD_TABLES])
+        return self
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every written silver and gold table as a temporary view
@@ -247,12 +215,13 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse for ``data_dir`` in this session.  Its layers are
-    written on first use (silver alone when only silver is asked for) and
-    shared by every later job."""
+    written on first use, each table with only what it reads, and shared by
+    every later job until an extract changes."""
     key = _key(spark, data_dir)
     with _LOCK:
         wh = _CACHE.get(key)
-        if wh is None:
+        # Extracts that changed since make every layer over them stale.
+        if wh is None or wh.source != _extracts_fingerprint(spark, data_dir):
             wh = Warehouse(spark, data_dir)
             _CACHE[key] = wh
         return wh

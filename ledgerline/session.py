@@ -8,7 +8,7 @@ temporary folder is used; on a cluster the setting is required.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -101,19 +101,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    """A Hadoop path and its file system; a path without a scheme belongs to
+    the cluster's default one."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-supported file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the names, sizes and times of all files below
+    ``paths``; it changes when any of them is replaced.  Missing paths count
+    as empty."""
+    seen = []
+    for path in sorted(paths):
+        hpath, fs = _file_system(spark, path)
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
