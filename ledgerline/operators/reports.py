@@ -464,23 +464,27 @@ DISCOUNT_DAYS = 10
 def early_payment_discount_missed(fact_invoice: DataFrame, fact_payment: DataFrame,
                                   dim_vendor: DataFrame) -> DataFrame:
     """Per vendor, invoices raised under 2/10 NET30 terms (the version in
-    force on the invoice date) that were paid: how many were paid within
-    the 10-day discount window, how many after, and the 2% discount
-    forgone on the late ones.  Payments are reduced to each invoice's
-    first payment before the join."""
-    first_paid = fact_payment.groupBy("invoice_id").agg(F.min("days_to_pay").alias("_first_day"))
+    force on the invoice date) that were paid: how many were settled within
+    the 10-day discount window, how many were not, and the 2% discount
+    forgone on those.  An invoice is settled in time if the payments of the
+    window cover the discounted amount; payments are summed per invoice
+    before the join."""
+    in_window = F.when(F.col("days_to_pay") <= DISCOUNT_DAYS, F.col("amount_paid_usd"))
+    paid = fact_payment.groupBy("invoice_id").agg(
+        F.coalesce(F.sum(in_window), F.lit(0)).alias("_in_window"))
     terms = bounded_broadcast(dim_vendor.select(F.col("vendor_key").alias("_vk"),
                                                 F.col("payment_terms").alias("_terms")))
     inv = fact_invoice.join(terms, fact_invoice["vendor_key"] == terms["_vk"], "inner") \
                       .filter(F.col("_terms") == DISCOUNT_TERMS) \
                       .select("invoice_id", "vendor_id", "amount_usd")
-    j = inv.join(first_paid, "invoice_id", "inner")
-    late = F.col("_first_day") > DISCOUNT_DAYS
+    j = inv.join(paid, "invoice_id", "inner")
+    discount = F.round(F.col("amount_usd") * F.lit(DISCOUNT_RATE).cast("decimal(4,2)"), 2)
+    late = F.col("_in_window") < F.col("amount_usd") - discount
     per = j.groupBy("vendor_id").agg(
         F.count(F.lit(1)).cast("long").alias("paid_invoices"),
         F.count_if(~late).cast("long").alias("paid_within_window"),
         F.count_if(late).cast("long").alias("paid_after_window"),
-        F.coalesce(F.sum(F.when(late, F.round(F.col("amount_usd") * F.lit(DISCOUNT_RATE).cast("decimal(4,2)"), 2))),
+        F.coalesce(F.sum(F.when(late, discount)),
                    F.lit(0)).cast(TOTAL).alias("discount_forgone_usd"))
     named = per.join(_current_attrs(dim_vendor, "vendor_name"), "vendor_id", "left")
     return named.select("vendor_id", "vendor_name", "paid_invoices", "paid_within_window",

@@ -496,7 +496,7 @@ def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = streams.read_stream(spark, extracts.extract_stream_path(data_dir, "invoices"), "invoices")
     streams.start_duplicate_alerts(stream, extracts.read_extract(spark, data_dir, "fx_rates"),
                               f"{work}/store", f"{work}/alerts", f"{work}/checkpoint")
-    return streams.read_batches(spark, f"{work}/alerts").select(streams.ALERT_COLUMNS)
+    return streams.read_batches(spark, f"{work}/alerts", streams.ALERT_SCHEMA).select(streams.ALERT_COLUMNS)
 
 
 def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,7 +506,8 @@ def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = streams.read_stream(spark, extracts.extract_stream_path(data_dir, "payments"), "payments")
     streams.start_payment_facts(stream, extracts.read_extract(spark, data_dir, "fx_rates"),
                            g.table("fact_invoice"), f"{work}/fact_payment", f"{work}/checkpoint")
-    return streams.read_batches(spark, f"{work}/fact_payment").select(facts.FACT_PAYMENT_COLUMNS)
+    return streams.read_batches(spark, f"{work}/fact_payment",
+                                contracts.CONTRACTS["fact_payment"].schema).select(facts.FACT_PAYMENT_COLUMNS)
 
 
 # ------------------------------------------------------------ exports, refresh, close

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.money import TOTAL
 from ledgerline.operators.cleaning import (INVOICE_RAW_COLUMNS, PAYMENT_RAW_COLUMNS,
@@ -35,10 +36,14 @@ def _distinct_rows(stream: DataFrame, cols: list[str]) -> DataFrame:
 MONTH = "_month"
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier_batches(spark: SparkSession, path: str, batch_id: int,
+                     schema: T.StructType) -> DataFrame | None:
+    """Rows of earlier batches; the schema is given, as batches without rows
+    leave no file to take it from."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
+    return (spark.read.schema(T.StructType(schema.fields).add(BATCH, "long")).parquet(path)
+                 .filter(F.col(BATCH) < batch_id))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int,
@@ -122,8 +127,9 @@ def latest_totals(spark: SparkSession, result_path: str) -> DataFrame:
 
 # ------------------------------------------------------------ duplicate alerts
 
-ALERT_COLUMNS = ["invoice_1", "invoice_2", "vendor_id", "amount", "invoice_1_date",
-                 "invoice_2_date", "days_apart"]
+ALERT_SCHEMA = ("invoice_1 string, invoice_2 string, vendor_id string, amount decimal(15,2), "
+                "invoice_1_date date, invoice_2_date date, days_apart int")
+ALERT_COLUMNS = [field.split()[0] for field in ALERT_SCHEMA.split(", ")]
 
 
 def start_duplicate_alerts(stream: DataFrame, rates: DataFrame, store_path: str,
@@ -142,7 +148,7 @@ def start_duplicate_alerts(stream: DataFrame, rates: DataFrame, store_path: str,
         new = batch.select("invoice_id", "vendor_id", "amount", "invoice_date") \
                    .withColumn(MONTH, F.trunc("invoice_date", "month")).persist()
         try:
-            old = _earlier_batches(spark, store_path, batch_id)
+            old = _earlier_batches(spark, store_path, batch_id, new.schema)
             if old is not None:
                 # A partner is at most ``days`` away, so only the stored
                 # months around the new invoices' dates are read (partition
@@ -189,6 +195,7 @@ def start_payment_facts(stream: DataFrame, rates: DataFrame, fact_inv: DataFrame
     return _run(w, available_now)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by a foreachBatch writer, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of ``schema`` written by a foreachBatch writer, none if no
+    batch had any."""
+    return spark.read.schema(schema).parquet(path)

@@ -121,4 +121,4 @@ def test_discount_forgone_only_after_window(spark):
                                 "payment_terms string, is_current boolean")
     rows = early_payment_discount_missed(inv, pay, dim).collect()
     assert [(r["vendor_id"], r["paid_invoices"], r["paid_within_window"], r["paid_after_window"],
-             r["discount_forgone_usd"]) for r in rows] == [("V1", 3, 2, 1, Decimal("5.01"))]
+             r["discount_forgone_usd"]) for r in rows] == [("V1", 3, 1, 2, Decimal("10.02"))]

@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerline.operators.contracts import CONTRACTS
 from ledgerline.operators.cleaning import clean_invoices
 from ledgerline.operators.matching import duplicate_pairs
 from ledgerline.sources.extracts import read_extract
@@ -60,13 +61,21 @@ def test_duplicate_alerts_equal_batch_pairs(spark, small_dir, scratch, rates):
     folder = _split(small_dir, scratch, "invoices", 5)
     stream = st.read_stream(spark, folder, "invoices", 1)
     st.start_duplicate_alerts(stream, rates, f"{scratch}/store", f"{scratch}/alerts", f"{scratch}/ck")
-    alerts = st.read_batches(spark, f"{scratch}/alerts")
+    alerts = st.read_batches(spark, f"{scratch}/alerts", st.ALERT_SCHEMA)
     batch = duplicate_pairs(clean_invoices(read_extract(spark, small_dir, "invoices"), rates))
     expected = sorted((r["a_invoice_id"], r["b_invoice_id"]) for r in batch.collect())
     got = [(r["invoice_1"], r["invoice_2"]) for r in alerts.collect()]
     assert sorted(got) == expected and len(got) == len(set(got))
 
 
+def test_no_duplicates_give_no_alerts(spark, small_dir, scratch, rates):
+    one = spark.read.parquet(f"{small_dir}/invoices.parquet").limit(1)
+    one.write.parquet(f"{scratch}/in")
+    stream = st.read_stream(spark, f"{scratch}/in", "invoices")
+    st.start_duplicate_alerts(stream, rates, f"{scratch}/store", f"{scratch}/alerts", f"{scratch}/ck")
+    assert st.read_batches(spark, f"{scratch}/alerts", st.ALERT_SCHEMA).count() == 0
+
+
 def test_outstanding_totals_after_restart(spark, small_dir, scratch, rates):
     folder, arrive = _split(small_dir, scratch, "invoices", 3, first=1)
     ck, out = f"{scratch}/ck", f"{scratch}/totals"
@@ -97,4 +106,4 @@ def test_payment_facts_stream(spark, small_dir, scratch, rates):
     arrive()
     st.start_payment_facts(st.read_stream(spark, folder, "payments", 1), rates, fact_inv, out, ck)
     expected = wh.table("fact_payment")
-    assert _rows(st.read_batches(spark, out), expected.columns) == _rows(expected, expected.columns)
+    assert _rows(st.read_batches(spark, out, CONTRACTS["fact_payment"].schema), expected.columns) == _rows(expected, expected.columns)
