@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Different pages of a host that must share a subtree to make it a template.
 TEMPLATE_PAGES = 5
+# Parts a host's pages are dealt to.
+SHARES = 64
 
 DROPPED = set("head script style noscript template nav footer aside form button select textarea "
               "iframe object svg canvas dialog menu audio video".split())
@@ -166,7 +168,10 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
                 out.append("\n".join(b for i, b in enumerate(blocks) if i not in gone))
             yield frame[["page_id", "url"]].assign(text=out)
 
-    return sited.join(templates, "host", "left").select("page_id", "url", "html", "templates").mapInPandas(
+    # Pages of one host are dealt to many tasks, each with a copy of its templates.
+    sited = sited.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
+    templates = templates.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return sited.join(templates, ["host", "share"], "left").select("page_id", "url", "html", "templates").mapInPandas(
         texts, types.add("text", "string"))
 
 
