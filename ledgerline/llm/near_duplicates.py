@@ -114,27 +114,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``nodes`` of different components that may be similar enough.
 
-    Sets that share ``percent`` % share one of their rarest shingles, if each
-    looks at as many as it may lack, plus one.  Copies of one text that were
-    edited too much to be linked differ in exactly those, so they don't meet."""
+    Both sets list their shingles from the rarest on.  At the first one that
+    two similar sets share, each still has to hold all they have in common:
+    so ``ahead``, the shingles from there on, has a least size for any partner
+    and a larger one for a partner that isn't smaller.  Copies of one text that
+    were edited too much to be linked use up these places with their edits, so
+    they don't meet."""
     sets = (docs.join(nodes, docs["doc_id"] == nodes["node"]).groupBy("node", "component")
                 .agg(F.min("text").alias("text"))
                 .select("node", "component", shingle_set(F.col("text")).alias("shingles")))
     terms = sets.select("node", "component", F.size("shingles").alias("n"),
                         F.explode_outer("shingles").alias("shingle"))
     common = terms.groupBy("shingle").count().where("count > 1")
-    # Shingles nobody else has come first: they only use up places.
+    # Shingles that no other set has come first, but nobody can meet at them.
     rare = (terms.join(common, "shingle").groupBy("node", "component", "n")
                  .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-                 .withColumn("places", F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-                             - (F.col("n") - F.size("shared")))
-                 .where("places > 0")
-                 .select("node", "component", "n", F.explode_outer(F.expr("slice(shared, 1, int(places))")).alias("s"))
-                 .select("node", "component", "n", "s.shingle"))
-    other = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("its"),
-                        F.col("n").alias("size"))
-    return rare.join(other, "shingle").where(
-        (F.col("component") < F.col("its")) & (F.least("n", "size") * 100 >= F.greatest("n", "size") * percent)
+                 .select("node", "component", "n", F.size("shared").alias("ahead"), F.posexplode("shared").alias("at", "s"))
+                 .select("node", "component", "n", (F.col("ahead") - F.col("at")).alias("ahead"), "s.shingle")
+                 .where(F.col("ahead") * 100 >= F.col("n") * percent))
+    smaller = rare.where(F.col("ahead") * (100 + percent) >= F.col("n") * 2 * percent)
+    larger = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("its"),
+                         F.col("n").alias("size"), F.col("ahead").alias("its_ahead"))
+    return smaller.join(larger, "shingle").where(
+        (F.struct("n", "node") < F.struct("size", "b")) & (F.col("component") != F.col("its"))
+        & (F.least("ahead", "its_ahead") * (100 + percent) >= (F.col("n") + F.col("size")) * percent)
     ).select(F.col("node").alias("a"), "b")
 
 

@@ -124,6 +124,25 @@ def test_near_duplicates_agree_with_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_heavily_edited_copies_do_not_meet_but_similar_sets_do(spark):
+    rng = random.Random(11)
+    base = _prose(40, 200, 5000).split()
+    texts = {}
+    for i in range(120):
+        copy = base[:200 - rng.randrange(25)] if i % 2 else list(base)
+        for _ in range(rng.randrange(4) if i < 20 else 13):
+            copy[rng.randrange(len(copy))] = f"n{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    sets = {i: {tuple(t.split()[j:j + 4]) for j in range(len(t.split()) - 3)} for i, t in texts.items()}
+    alike = {(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    nodes = docs.selectExpr("doc_id node", "doc_id component")
+    got = {tuple(sorted(r)) for r in near_duplicates._rare_meetings(nodes, docs, 80).collect()}
+    assert alike and alike <= got
+    assert len([p for p in got if p[0] >= 20]) < 100 * 99 / 2 / 4
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a int, b int")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
