@@ -10,6 +10,8 @@ section as a prior.
 
 from __future__ import annotations
 
+from itertools import groupby
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +48,18 @@ def _word_marks(text: Column) -> Column:
                     lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STARTS])))[0]
 
 
+def _any_of(marks: list[tuple[str, str]]) -> str:
+    """A pattern for words, each with what has to follow it.  Words that start
+    alike share their first letters, so that few are tried at each place."""
+    branches = []
+    for _, group in groupby(sorted(marks), key=lambda mark: mark[0][:1]):
+        alike = list(group)
+        head = commonprefix([word for word, _ in alike])
+        branches.append(head + (_any_of([(word[len(head):], tail) for word, tail in alike])
+                                if len(alike) > 1 else alike[0][1]))
+    return f"(?:{'|'.join(branches)})"
+
+
 def _toxic_pattern(marks: list[str]) -> str:
     """One pattern for all marks; a word start covers the longer ones."""
     starts: list[str] = []
@@ -53,8 +67,8 @@ def _toxic_pattern(marks: list[str]) -> str:
         if not any(mark.startswith(s) for s in starts):
             starts.append(mark)
     words = [m for m in marks if not m.endswith("*") and not any(m.startswith(s) for s in starts)]
-    ends = [rf"{w}(?![\p{{L}}\p{{M}}])" for w in words]
-    return rf"(?<![\p{{L}}\p{{M}}])(?:{'|'.join(starts + ends)})" if starts or ends else "(?!)"
+    marked = [(w, "") for w in starts] + [(w, r"(?![\p{L}\p{M}])") for w in words]
+    return r"(?<![\p{L}\p{M}])" + _any_of(marked) if marked else "(?!)"
 
 
 def _style(text: Column) -> dict[str, Column]:
@@ -143,10 +157,13 @@ def score_quality(docs: DataFrame, model: QualityModel, site: str = "source",
     work = new_work_dir(docs.sparkSession, "quality")
     docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).alias("site"),
                 F.col(section).alias("section"),
-                F.when(F.trim(text) == "", 20.0).otherwise(junk).alias("junk"),
+                (F.trim(text) == "").alias("blank"), junk.alias("junk"),
                 F.when(hit, model.toxic_logits[1]).otherwise(model.toxic_logits[0]).alias("toxic")
                 ).write.parquet(work)
-    scored = docs.sparkSession.read.parquet(work)
+    # Set here, as Spark shares the split texts among measures only where no
+    # condition stands around them.
+    scored = docs.sparkSession.read.parquet(work).withColumn(
+        "junk", F.when(F.col("blank"), 20.0).otherwise(F.col("junk")))
 
     kinds = ["junk", "toxic"]
     sections = scored.groupBy("site", "section").agg(

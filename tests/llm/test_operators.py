@@ -211,6 +211,16 @@ def test_quality_keeps_good_texts(spark):
     assert got == {i: i % 4 > 1 for i in range(160)}
 
 
+def test_toxic_pattern_takes_whole_words_and_word_starts():
+    marks = ["vile", "vilest", "vim", "badd*", "baddest", "ab", "abc"]
+    # The same letter classes, as Python's own module spells them.
+    pattern = quality._toxic_pattern(marks).replace(r"[\p{L}\p{M}]", r"\w")
+    hits = {w: bool(re.search(pattern, f"so {w} it is")) for w in
+            ["vile", "viles", "vilest", "vi", "vim", "evil vim", "badde", "xbadd", "bad", "ab", "abc", "abcd"]}
+    assert [w for w, hit in hits.items() if hit] == ["vile", "vilest", "vim", "evil vim", "badde", "ab", "abc"]
+    assert quality._toxic_pattern([]) == "(?!)"
+
+
 def test_page_text_drops_templates_but_not_articles(spark):
     share = "<div><p>Follow our channel for more</p></div>"
     pages = [(i, f"https://h.example/{i}", f"<nav>Menu</nav><article><h1>Title {i}</h1><p>Body&nbsp;of {i} &amp; more"
