@@ -336,23 +336,25 @@ def check_scd2(dim_vendor: DataFrame) -> DataFrame:
 
     Versions of one vendor are compared in version order through a window
     per vendor; a vendor has at most one version per applied snapshot, so
-    each window is small.  A row overlaps when it starts on or before the
-    latest end of the vendor's earlier versions."""
+    each window is small.  ``overlaps`` counts the pairs of versions of one
+    vendor whose ranges share a day."""
     from pyspark.sql import Window
     w = Window.partitionBy("vendor_id").orderBy("version_number")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = dim_vendor.select(
         "vendor_id", "version_number", "is_current", "effective_start_date", "effective_end_date",
         F.lag("effective_end_date").over(w).alias("_prev_end"),
-        F.max("effective_end_date").over(earlier).alias("_max_prev_end"),
+        F.collect_list(F.struct("effective_start_date", "effective_end_date")).over(earlier).alias("_earlier"),
         F.row_number().over(w).alias("_pos"))
+    shared = F.filter("_earlier", lambda v: (v["effective_start_date"] <= F.col("effective_end_date"))
+                      & (v["effective_end_date"] >= F.col("effective_start_date")))
     per = rows.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if("is_current").alias("_cur"),
         F.max("version_number").alias("_maxv"),
         F.max(F.when(F.col("is_current"), F.col("version_number"))).alias("_curv"),
         F.max(F.when(F.col("is_current"), F.col("effective_end_date"))).alias("_cur_end"),
-        F.count_if(F.col("_max_prev_end") >= F.col("effective_start_date")).alias("_overlaps"),
+        F.sum(F.size(shared)).alias("_overlaps"),
         F.count_if(F.col("_prev_end").isNotNull()
                    & (F.col("effective_start_date") != F.date_add("_prev_end", 1))).alias("_gaps"),
         F.count_if(F.col("version_number") != F.col("_pos")).alias("_badnum"))

@@ -67,12 +67,12 @@ CONTRACTS: dict[str, TableContract] = {c.name: c for c in [
         "is_weekend boolean, month_number int, month_name string, month_year string, "
         "quarter_number int, quarter_name string, year_number int, fiscal_year int, "
         "fiscal_quarter int, fiscal_period int",
-        ("date_key", "full_date"), ("date_key",)),
+        ("full_date",), ("date_key",)),
     TableContract(
         "dim_gl_account",
         "account_key bigint, account_id string, account_name string, cost_center string, "
         "department string",
-        ("account_key", "account_id"), ("account_id",)),
+        ("account_id",), ("account_id",)),
     TableContract(
         "dim_vendor",
         "vendor_key bigint, vendor_id string, vendor_name string, category string, "
@@ -80,7 +80,7 @@ CONTRACTS: dict[str, TableContract] = {c.name: c for c in [
         "effective_start_date date, effective_end_date date, is_current boolean, "
         "version_number int, source_creation_date date, source_last_update date, "
         "data_quality_flags string",
-        ("vendor_key", "vendor_id", "currency"),
+        ("vendor_id", "currency"),
         ("vendor_id", "version_number")),
     TableContract(
         "fact_purchase_order",

@@ -100,3 +100,15 @@ def test_bronze_lineage(spark, small_dir, raw_tables):
     by_row = {r["_file_row_number"]: r for r in bronze}
     for i, raw in enumerate(raw_tables["payments"], start=1):
         assert all(by_row[i][k] == (v if v != "" else None) for k, v in raw.items())
+
+
+def test_overlapping_versions_are_counted_in_pairs(spark):
+    from ledgerline.operators.checks import check_scd2
+    versions = spark.sql("""
+        SELECT v AS vendor_id, n AS version_number, n = last AS is_current,
+               date(s) AS effective_start_date, date(e) AS effective_end_date
+        FROM VALUES ('A', 1, 3, '2024-01-01', '2024-03-31'), ('A', 2, 3, '2024-02-01', '2024-05-31'),
+                    ('A', 3, 3, '2024-03-31', '9999-12-31'), ('B', 1, 2, '2024-01-01', '2024-01-31'),
+                    ('B', 2, 2, '2024-02-01', '9999-12-31') AS t(v, n, last, s, e)""")
+    found = check_scd2(versions).first()
+    assert (found["vendors"], found["overlaps"], found["gaps"], found["bad_current"]) == (2, 3, 2, 0)
