@@ -24,7 +24,7 @@ from ledgerline.session import new_work_dir
 FIT_DOCS = 20_000
 # A word (or word start) marks toxic texts if its documents are toxic at this
 # rate, after adding PRIOR_DOCS documents at the overall rate.
-TOXIC_RATE, PRIOR_DOCS, TOXIC_WORDS = 0.8, 3, 5_000
+TOXIC_RATE, PRIOR_DOCS, TOXIC_WORDS = 0.9, 3, 5_000
 # Lengths of the word starts looked at, for languages that build long words.
 STARTS = (4, 5, 6, 7, 8)
 STYLE = ["symbols", "capitals", "digits", "columns", "variety", "repeats", "size", "variety_by_size"]
