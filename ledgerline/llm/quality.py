@@ -1,7 +1,7 @@
 """Document quality by hierarchical empirical Bayes.
 
-A small classifier reads each document's text: style measures for junk, and
-words that mark toxic texts.  What it says about all documents of a site and of
+A small classifier reads each document's text: style measures for junk, and the
+summed evidence of its words for toxicity.  What it says about all documents of a site and of
 a section of it is summed up in Spark; the summed rates are shrunk, the section
 towards its site and the site towards the corpus, the more the fewer documents
 there are.  A document's own evidence is then combined with the rate of its
@@ -10,11 +10,11 @@ section as a prior.
 
 from __future__ import annotations
 
-from itertools import groupby
-from os.path import commonprefix
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,53 +22,50 @@ from ledgerline.session import new_work_dir
 
 # Labelled documents the classifier is fitted on (in expectation).
 FIT_DOCS = 20_000
-# A word (or word start) marks toxic texts if its documents are toxic at this
-# rate, after adding PRIOR_DOCS documents at the overall rate.
-TOXIC_RATE, PRIOR_DOCS, TOXIC_WORDS = 0.9, 3, 5_000
+# Words (or word starts) with a weight, and the ridge that holds weights back: a
+# word that few documents prove weighs little, but many such words add up.
+TOXIC_WORDS, TOXIC_RIDGE = 2_000, 0.4
 # Lengths of the word starts looked at, for languages that build long words.
 STARTS = (4, 5, 6, 7, 8)
 STYLE = ["symbols", "capitals", "digits", "columns", "variety", "repeats", "size", "variety_by_size"]
 
 
 class QualityModel(NamedTuple):
-    """A pattern of words that mark toxic texts, weights of the style measures for junk
-    (after centring), and the log-odds of toxic with and without such words."""
-    toxic_pattern: str
+    """Weights of words and word starts for toxic, in log-odds, and the log-odds without any;
+    weights of the style measures for junk (after centring)."""
+    toxic_words: dict[str, float]
+    toxic_base: float
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
-    toxic_logits: tuple[float, float]
+
+
+def _words(text: Column) -> Column:
+    """Distinct lower-cased words."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+"))
 
 
 def _word_marks(text: Column) -> Column:
     """Distinct lower-cased words, and their starts with a star."""
-    words = F.array(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+")))
-    return F.transform(words, lambda ws: F.array_distinct(F.concat(ws, *[
+    return F.transform(F.array(_words(text)), lambda ws: F.array_distinct(F.concat(ws, *[
         F.transform(F.filter(ws, lambda w: F.length(w) >= n),
                     lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STARTS])))[0]
 
 
-def _any_of(marks: list[tuple[str, str]]) -> str:
-    """A pattern for words, each with what has to follow it.  Words that start
-    alike share their first letters, so that few are tried at each place."""
-    branches = []
-    for _, group in groupby(sorted(marks), key=lambda mark: mark[0][:1]):
-        alike = list(group)
-        head = commonprefix([word for word, _ in alike])
-        branches.append(head + (_any_of([(word[len(head):], tail) for word, tail in alike])
-                                if len(alike) > 1 else alike[0][1]))
-    return f"(?:{'|'.join(branches)})"
+def mark_finder(marks: Iterable[str]) -> Callable[[str], set[str]]:
+    """A function that tells which of ``marks`` (words, and word starts with a
+    star) some words have."""
+    marks = frozenset(marks)
+    # Most words share their first letters with no mark and need no more looks.
+    least = min(STARTS)
+    heads = {m[:least] for m in marks}
 
+    def find(words: str) -> set[str]:
+        near = [w for w in set(words.split(" ")) if w[:least] in heads]
+        return marks.intersection(near) | marks.intersection(
+            [w[:n] + "*" for w in near for n in STARTS if len(w) >= n])
 
-def _toxic_pattern(marks: list[str]) -> str:
-    """One pattern for all marks; a word start covers the longer ones."""
-    starts: list[str] = []
-    for mark in sorted((m[:-1] for m in marks if m.endswith("*")), key=len):
-        if not any(mark.startswith(s) for s in starts):
-            starts.append(mark)
-    words = [m for m in marks if not m.endswith("*") and not any(m.startswith(s) for s in starts)]
-    marked = [(w, "") for w in starts] + [(w, r"(?![\p{L}\p{M}])") for w in words]
-    return r"(?<![\p{L}\p{M}])" + _any_of(marked) if marked else "(?!)"
+    return find
 
 
 def _style(text: Column) -> dict[str, Column]:
@@ -102,6 +99,44 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
     return w
 
 
+def fit_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Weights of words (the last is the intercept) by logistic regression.
+
+    ``doc`` and ``word`` list which document has which word, ``ridge`` holds the
+    penalty of each word.  Newton's steps are solved by conjugate gradients, so
+    that no table of documents by words is needed."""
+    n, k = len(toxic), len(ridge)
+    penalty = np.append(ridge, 1e-3)
+
+    def logits(w: np.ndarray) -> np.ndarray:
+        return np.bincount(doc, w[word], n) + w[-1]
+
+    def sums(of: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(word, of[doc], k), of.sum())
+
+    w = np.zeros(k + 1)
+    w[-1] = np.log((toxic.sum() + 0.5) / (n - toxic.sum() + 0.5))
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(logits(w), -30, 30)))
+        spread = p * (1 - p) + 1e-9
+        rest = sums(toxic - p) - penalty * w
+        scale = penalty + sums(spread)
+        step, way = np.zeros(k + 1), rest / scale
+        size = rest @ way
+        for _ in range(60):
+            if size < 1e-10:
+                break
+            bent = sums(spread * logits(way)) + penalty * way
+            far = size / (way @ bent)
+            step, rest = step + far * way, rest - far * bent
+            size, before = rest @ (rest / scale), size
+            way = rest / scale + size / before * way
+        w += step
+        if np.abs(step).max() < 1e-4:
+            break
+    return w
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> QualityModel:
     """Fit the classifier on labelled documents (``quality`` 0 or 1, ``toxic``
     0 or 1).  About ``fit_docs`` labels, picked by a hash of their id, are used
@@ -111,25 +146,35 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select(
         "doc_id", "quality", "toxic")
     known = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    style = known.select("quality", "toxic", *[c.alias(n) for n, c in _style(F.col("text")).items()]).toPandas()
-    if style.empty:
+    total = known.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
+    if not total["n"]:
         raise ValueError("no labelled document has a text")
-    rate = float(style["toxic"].mean())
-    marks = (known.select("toxic", F.explode_outer(_word_marks(F.col("text"))).alias("word"))
-                  .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
-                  .where(F.length("word") > 2)
-                  .withColumn("rate", (F.col("toxic") + rate * PRIOR_DOCS) / (F.col("n") + PRIOR_DOCS))
-                  .where(F.col("rate") >= TOXIC_RATE)
-                  .orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS))
-    pattern = _toxic_pattern([r["word"] for r in marks.collect()])
-    hits = known.groupBy(F.lower("text").rlike(pattern).alias("hit"), "toxic").count().collect()
-    count = {(bool(r["hit"]), r["toxic"]): r["count"] for r in hits}
-    logits = tuple(float(np.log((count.get((hit, 1), 0) + rate) / (count.get((hit, 0), 0) + 1 - rate)))
-                   for hit in (False, True))
+    rate = total["toxic"] / total["n"]
+    expected = F.col("n") * rate
+    chosen = (known.select("toxic", F.explode_outer(_word_marks(F.col("text"))).alias("word"))
+                   .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+                   .where((F.length("word") > 2) & (F.col("n") > 1) & (F.col("toxic") > expected))
+                   .withColumn("surplus", (F.col("toxic") - expected) / F.sqrt(expected * (1 - rate) + 1))
+                   .orderBy(F.desc(F.col("toxic") * F.log(F.col("toxic") / expected)), "word")
+                   .limit(TOXIC_WORDS).select("word", "surplus").collect())
+    places = {r["word"]: i for i, r in enumerate(chosen)}
+    find = mark_finder(places)
+
+    @F.pandas_udf("array<int>")
+    def places_of(words: pd.Series) -> pd.Series:
+        return words.map(lambda ws: [places[m] for m in find(ws)])
+
+    style = known.select("quality", "toxic", places_of(F.array_join(_words(F.col("text")), " ")).alias("words"),
+                         *[c.alias(n) for n, c in _style(F.col("text")).items()]).toPandas()
+    has = style["words"].map(len).to_numpy()
+    # The surer a word's surplus of toxic documents, the less it is held back.
+    found = fit_words(np.repeat(np.arange(len(style)), has), np.concatenate(style["words"].to_list()).astype(int),
+                      style["toxic"].to_numpy(float),
+                      np.array([TOXIC_RIDGE / (r["surplus"] ** 2 + 1e-6) for r in chosen]))
     x = style[STYLE].to_numpy(float)
     centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     weights = _fit_logistic((x - centre) / spread, 1 - style["quality"].to_numpy(float))
-    return QualityModel(pattern, centre, spread, weights, logits)
+    return QualityModel({w: float(found[i]) for w, i in places.items()}, float(found[-1]), centre, spread, weights)
 
 
 def _logit(p: Column) -> Column:
@@ -153,12 +198,18 @@ def score_quality(docs: DataFrame, model: QualityModel, site: str = "source",
     junk = F.lit(float(model.weights[-1]))
     for name, c, s, w in zip(STYLE, model.centre, model.spread, model.weights):
         junk = junk + (_style(text)[name] - float(c)) / float(s) * float(w)
-    hit = F.lower(text).rlike(model.toxic_pattern)
+    known, base, find = model.toxic_words, model.toxic_base, mark_finder(model.toxic_words)
+
+    @F.pandas_udf("double")
+    def toxic(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for words in parts:
+            yield words.map(lambda ws: base + sum(known[m] for m in sorted(find(ws)))).astype(float)
+
     work = new_work_dir(docs.sparkSession, "quality")
     docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).alias("site"),
                 F.col(section).alias("section"),
                 (F.trim(text) == "").alias("blank"), junk.alias("junk"),
-                F.when(hit, model.toxic_logits[1]).otherwise(model.toxic_logits[0]).alias("toxic")
+                toxic(F.array_join(_words(text), " ")).alias("toxic")
                 ).write.parquet(work)
     # Set here, as Spark shares the split texts among measures only where no
     # condition stands around them.

@@ -211,14 +211,26 @@ def test_quality_keeps_good_texts(spark):
     assert got == {i: i % 4 > 1 for i in range(160)}
 
 
-def test_toxic_pattern_takes_whole_words_and_word_starts():
-    marks = ["vile", "vilest", "vim", "badd*", "baddest", "ab", "abc"]
-    # The same letter classes, as Python's own module spells them.
-    pattern = quality._toxic_pattern(marks).replace(r"[\p{L}\p{M}]", r"\w")
-    hits = {w: bool(re.search(pattern, f"so {w} it is")) for w in
+def test_toxic_words_are_whole_words_and_word_starts():
+    find = quality.mark_finder(["vile", "vilest", "vim", "badd*", "baddest", "ab", "abc"])
+    hits = {w: bool(find(f"so {w} it is")) for w in
             ["vile", "viles", "vilest", "vi", "vim", "evil vim", "badde", "xbadd", "bad", "ab", "abc", "abcd"]}
     assert [w for w, hit in hits.items() if hit] == ["vile", "vilest", "vim", "evil vim", "badde", "ab", "abc"]
-    assert quality._toxic_pattern([]) == "(?!)"
+    assert quality.mark_finder([])("vile") == set()
+
+
+def test_rare_toxic_words_add_up(spark):
+    """No word is in more than ten labelled documents."""
+    rng = random.Random(13)
+    vile = [f"{a}{b}rgh" for a in "bdfgk" for b in "aeio"]
+    rows = [(i, " ".join([f"plain{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(40)]
+                         + (rng.sample(vile, 4) if i % 8 == 1 else [])), "en", "s") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0), int(i % 8 == 1)) for i in range(240)],
+                                   "doc_id int, quality int, toxic int")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels)).where("doc_id >= 240").collect()
+    toxic = {r["doc_id"] for r in scored if r["p_toxic"] >= 0.5}
+    assert len([i for i in toxic if i % 8 == 1]) >= 18 and len([i for i in toxic if i % 8 != 1]) <= 2
 
 
 def test_page_text_drops_templates_but_not_articles(spark):
