@@ -49,8 +49,12 @@ RULES = [
 # What a sentence needs to be a short notice, before the licence's name.
 NOTICE = (r"(?:licen[cs]ed|released|distributed|published|available|redistribute it and or modify it)"
           r" under (?:the )?(?:terms of (?:the )?)?(.*)$")
-# No known sentence lacks all of these; texts that do need no splitting.
-CUE = r"(?i)licen[cs]e|permission|redistribut|as is|liable|advertising|neither the name|distributed in the hope|public domain|SPDX"
+# Every known sentence and notice has one of these, with any signs or line breaks
+# between its words; texts without need no splitting.
+CUE = "(?i)" + "|".join((
+    "licen[cs]e", "permission", "redistribut", "as is", "liable", "advertising", "neither the name",
+    "distributed in the hope", "public domain", "SPDX", "(?:released|distributed|published|available) under",
+)).replace(" ", r"[^\p{L}\p{N}]+")
 
 
 def notice_names() -> list[tuple[str, str]]:

@@ -185,6 +185,18 @@ def test_licences(spark):
     assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: ["GPL-3.0", "MIT"]}
 
 
+def test_every_known_sentence_and_notice_has_a_cue(spark):
+    verbs = ["licensed", "licenced", "released", "distributed", "published", "available",
+             "redistribute it and or modify it"]
+    known = [(p,) for _, p in licenses.SENTENCES] + [(f"{v} under the",) for v in verbs]
+    known += [(t.replace(" ", "\n"),) for (t,) in known]
+    assert spark.createDataFrame(known, "text string").where(f"not text rlike r'{licenses.CUE}'").collect() == []
+    docs = spark.createDataFrame([(1, "Distributed under the GPL v3."), (2, "Released\nunder Apache 2.0."),
+                                  (3, "Available under CC BY 4.0.")], "doc_id int, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()}
+    assert got == {1: ["GPL-3.0"], 2: ["Apache-2.0"], 3: ["CC-BY-4.0"]}
+
+
 def test_surrogates_are_consistent_and_keep_their_form(spark):
     # Made-up people, numbers and secrets.
     text = "Mrs. Anna Keller, anna.k@mail.example.com, 10.1.2.3; password=abc123xyz +1 (555) 555-0100"
