@@ -4,7 +4,8 @@ An entity's surrogate depends only on the key and the entity, so one person
 or number keeps one surrogate everywhere.  Each character is replaced by one
 of its own class (digit, case, script), separators stay, addresses and numbers
 keep their form, and names after a title are pronounceable and end by its
-gender.  Where two entities of the corpus would share a surrogate, or a
+gender.  Names found after a title are replaced wherever else their document has
+them, by the same surrogate.  Where two entities of the corpus would share a surrogate, or a
 surrogate is itself an entity of the corpus, all but one are drawn again.
 """
 
@@ -26,9 +27,13 @@ PATTERNS = {
     "secret": r"(?<=\b(?:password|passwd|pwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']?)"
               r"[^\s\"',;]{4,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
+    # International numbers have a plus sign and 7 to 15 digits in any grouping.
+    "phone": r"(?<![\d+])\+[1-9](?:[ \u00A0().\/-]{0,3}\d){6,14}(?!\d)|"
+             r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+# Country codes of one and two digits; all others have three.
+_COUNTRY = r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}))"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -88,8 +93,8 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
              .when(entity.rlike("^(?:AKIA|ASIA)"), F.concat(F.substring(entity, 1, 4),
                                                             F.substring(plain, 5, 1000)))
              .when(entity.rlike(r"^\+\d"), F.concat(
-                 F.regexp_extract(entity, r"^(\+\d+)", 1),
-                 F.substring(plain, F.length(F.regexp_extract(entity, r"^(\+\d+)", 1)) + 1, F.length(entity))))
+                 F.regexp_extract(entity, _COUNTRY, 1),
+                 F.substring(plain, F.length(F.regexp_extract(entity, _COUNTRY, 1)) + 1, F.length(entity))))
              .otherwise(plain))
 
 
@@ -113,6 +118,11 @@ def redrawn_entities(docs: DataFrame, key: str) -> DataFrame:
             return state.where("attempt > 0").select("entity", "attempt")
 
 
+def _names(people: Column) -> Column:
+    """The single words of names, without titles."""
+    return F.flatten(F.transform(people, lambda p: F.split(F.regexp_replace(p, rf"^{_TITLE} ", ""), " ")))
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every personal entity in ``text`` replaced and
     ``n_entities`` added (replacing a column of that name).
@@ -130,11 +140,31 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                     .distinct().join(again, "entity").groupBy("_hash")
                     .agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts")))
         rows = docs.withColumn("_hash", F.xxhash64("text")).join(maps, "_hash", "left")
-    rows = rows.withColumn("_hits", hits)
+    rows = rows.withColumn("_hits", hits).withColumn("_new", F.transform("_hits", lambda h: surrogate(
+        h, F.coalesce(F.try_element_at("_attempts", h), F.lit(0)), key)))
+    # Both lists have the same places, as a surrogate keeps title and word count.
+    is_person = F.lit(f"^(?:{PATTERNS['person']})$")
+    rows = rows.withColumn("_people", F.filter(F.arrays_zip("_hits", "_new"), lambda p: F.rlike(p["_hits"], is_person)))
+    rows = rows.withColumn("_names", _names(F.col("_people._hits"))).withColumn(
+        "_new_names", _names(F.col("_people._new")))
     parts = F.split("text", ANY, -1)
-    replaced = F.transform(F.array(parts), lambda p: F.concat(p[0], F.array_join(F.transform(
-        "_hits", lambda h, i: F.concat(surrogate(h, F.coalesce(F.try_element_at("_attempts", h), F.lit(0)),
-                                                 key), F.get(p, i + 1))), "")))[0]
+    named = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("_names", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+
+    def mentions(part: Column) -> Column:
+        return F.regexp_extract_all(part, named, F.lit(0))
+
+    def renamed(part: Column) -> Column:
+        between = F.split(part, named, -1)
+        return F.concat(between[0], F.array_join(F.transform(mentions(part), lambda m, i: F.concat(
+            F.get("_new_names", (F.array_position("_names", m) - 1).cast("int")), F.get(between, i + 1))), ""))
+
+    has_names = F.size("_names") > 0
+    rows = rows.withColumn("_parts", F.when(F.size("_hits") > 0, parts))
+    rows = rows.withColumn("_mentions", F.when(has_names, F.aggregate(
+        "_parts", F.lit(0), lambda n, p: n + F.size(mentions(p)))).otherwise(0))
+    rows = rows.withColumn("_parts", F.when(has_names, F.transform("_parts", renamed)).otherwise(F.col("_parts")))
+    replaced = F.concat(F.col("_parts")[0], F.array_join(F.transform(
+        "_new", lambda new, i: F.concat(new, F.get("_parts", i + 1))), ""))
     return rows.select(*[F.when(F.size("_hits") > 0, replaced).otherwise(F.col("text")).alias("text")
                          if c == "text" else F.col(f"`{c}`") for c in kept],
-                       F.size("_hits").alias("n_entities"))
+                       (F.size("_hits") + F.col("_mentions")).alias("n_entities"))

@@ -209,6 +209,22 @@ def test_surrogates_are_consistent_and_keep_their_form(spark):
     assert got[2]["text"] in got[1]["text"] and got[3]["text"] is None
 
 
+def test_later_mentions_and_international_numbers_are_replaced(spark):
+    # Made-up people and numbers.
+    numbers = ["+33 1 23 45 67 89", "+44 20 7946 0958", "+49 30 1234567", "+493012345678", "+1 (555) 555-0100"]
+    docs = spark.createDataFrame(
+        [(1, "Dr. Anna Weber came. Weber said Anna's Weberei is shut."), (2, "Weber without a title")]
+        + [(i, f"Call {n} now") for i, n in enumerate(numbers, 3)], "doc_id int, text string")
+    got = {r["doc_id"]: r for r in surrogates.replace_entities(docs, "key").collect()}
+    first, last = re.match(r"Dr\. (\w+) (\w+) came", got[1]["text"]).groups()
+    assert got[1]["text"] == f"Dr. {first} {last} came. {last} said {first}'s Weberei is shut."
+    assert {first, last}.isdisjoint({"Anna", "Weber"}) and got[1]["n_entities"] == 3
+    assert got[2]["text"] == "Weber without a title"
+    for i, number in enumerate(numbers, 3):
+        new = got[i]["text"][5:-4]
+        assert new != number and new[:2] == number[:2] and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+
+
 def test_quality_keeps_good_texts(spark):
     rng = random.Random(9)
     good = [" ".join(rng.choices([f"plain{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)], k=60))
