@@ -3,8 +3,9 @@
 Pages are parsed into text blocks and the element subtrees that hold them.
 Elements that say what they are (menus, forms, adverts, comments, ...) go at
 once.  Of the rest, the hash of every container's subtree is counted per host
-in Spark; subtrees that recur on many different pages of a host are its
-template and are deleted too.
+in Spark; subtrees that recur on many different pages of a host, and on a fair
+share of them, are its template and are deleted too.  Near-equal pages count as
+one, as versions of an article share its sections.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Different pages of a host that must share a subtree to make it a template.
-TEMPLATE_PAGES = 5
+from ledgerline.llm.near_duplicates import group_near_duplicates
+from ledgerline.session import new_work_dir
+
+# Different pages of a host that must share a subtree to make it a template: so
+# many, and this share of the host's pages.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
 # Parts a host's pages are dealt to.
 SHARES = 64
 
@@ -132,12 +137,13 @@ def read_page(html: str) -> tuple[list[str], list[Subtree]]:
     return blocks, subtrees
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
+                 template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``, blocks
     joined by line breaks; one row per input row.
 
     A null or empty page has an empty text.  Pages without a host share one.
-    Copies of a page count once when templates are sought."""
+    Copies of a page, edited or not, count once when templates are sought."""
     sited = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                          F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)),
                                     F.lit("")).alias("host"))
@@ -147,15 +153,31 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
             rows = []
             for host, html in zip(frame["host"], frame["html"]):
                 blocks, found = read_page(html)
-                if found:
-                    body = hash_text("\n".join(blocks))
-                    rows += [(host, digest, body) for digest in {s.digest for s in found}]
-            yield pd.DataFrame(rows, columns=["host", "digest", "body"])
-
-    templates = (sited.select("host", "html").mapInPandas(subtrees, "host string, digest long, body long")
-                      .distinct().groupBy("host", "digest").count()
-                      .where(F.col("count") >= template_pages)
-                      .groupBy("host").agg(F.collect_list("digest").alias("templates")))
+                if blocks:
+                    text = "\n".join(blocks)
+                    rows.append((host, hash_text(text), text, list({s.digest for s in found})))
+            yield pd.DataFrame(rows, columns=["host", "body", "text", "digests"])
+
+    work = new_work_dir(pages.sparkSession, "page-text")
+    sited.select("host", "html").mapInPandas(
+        subtrees, "host string, body long, text string, digests array<long>").write.parquet(work)
+    read = pages.sparkSession.read.parquet(work)
+    # Only hosts with a subtree on several pages need their pages compared.
+    held = read.select("host", "body", F.explode("digests").alias("digest")).distinct()
+    often = held.groupBy("host", "digest").count().where(F.col("count") >= template_pages)
+    asked = read.join(often.select("host").distinct(), "host", "left_semi")
+    if often.isEmpty():
+        templates = often.groupBy("host").agg(F.collect_list("digest").alias("templates"))
+    else:
+        bodies = asked.groupBy(F.col("body").alias("doc_id")).agg(F.min("text").alias("text"))
+        groups = group_near_duplicates(bodies).select(F.col("doc_id").alias("body"), "component_id")
+        sizes = asked.select("host", "body").join(groups, "body").groupBy("host").agg(
+            F.count_distinct("component_id").alias("n_pages"))
+        templates = (held.join(often.drop("count"), ["host", "digest"]).join(groups, "body")
+                         .groupBy("host", "digest").agg(F.count_distinct("component_id").alias("n"))
+                         .join(sizes, "host")
+                         .where((F.col("n") >= template_pages) & (F.col("n") >= F.col("n_pages") * template_share))
+                         .groupBy("host").agg(F.collect_list("digest").alias("templates")))
     types = pages.select("page_id", "url").schema
 
     def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

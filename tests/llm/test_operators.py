@@ -274,6 +274,19 @@ def test_page_text_drops_templates_but_not_articles(spark):
     assert got[12].endswith("Follow our channel for more")
 
 
+def test_quoted_and_copied_sections_are_no_template(spark):
+    quoted = "<div><p>A table that some articles quote</p></div>"
+    pages = [(i, f"https://big.example/{i}", f"<article><p>{_prose(i, 40, 5000)}</p>{quoted if i < 5 else ''}</article>")
+             for i in range(60)]
+    sections = "".join(f"<section><p>{_prose(100 + k, 40, 5000)}</p></section>" for k in range(4))
+    pages += [(100 + i, f"https://copies.example/{i}", f"<article><p>Version {i}</p>{sections}</article>")
+              for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_text(
+        spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert all(got[i].endswith("that some articles quote") for i in range(5))
+    assert all(len(got[100 + i].split("\n")) == 5 for i in range(6))
+
+
 def test_odd_rows_pass_every_operator(spark, odd_docs):
     empty = odd_docs.limit(0)
     bench = spark.createDataFrame([(1, "one two")], "item_id int, text string")
