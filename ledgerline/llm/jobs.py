@@ -153,9 +153,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; all columns stay, and so
-    do documents without an id."""
-    groups = near_duplicates.group_near_duplicates(docs)
+    """One document of each group of near duplicates, by shingles of five words;
+    all columns stay, and so do documents without an id."""
+    groups = near_duplicates.group_near_duplicates(docs, words=5)
     gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 

@@ -98,12 +98,12 @@ def _with_bands(sets: DataFrame) -> DataFrame:
                                    "set_b long, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose full sets are similar enough."""
     def sets_of(side: str) -> DataFrame:
         wanted = pairs.select(F.col(side).alias("doc_id")).distinct()
         texts = docs.join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-        return texts.select(F.col("doc_id").alias(side), shingle_set(F.col("text")).alias(f"set_{side}"))
+        return texts.select(F.col("doc_id").alias(side), shingle_set(F.col("text"), words).alias(f"set_{side}"))
 
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets_of("b"), "b").join(sets_of("a"), "a")
@@ -111,7 +111,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                  .select("a", "b"))
 
 
-def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int, words: int = WORDS) -> DataFrame:
     """Pairs of ``nodes`` of different components that may be similar enough.
 
     Both sets list their shingles from the rarest on.  At the first one that
@@ -122,7 +122,7 @@ def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     they don't meet."""
     sets = (docs.join(nodes, docs["doc_id"] == nodes["node"]).groupBy("node", "component")
                 .agg(F.min("text").alias("text"))
-                .select("node", "component", shingle_set(F.col("text")).alias("shingles")))
+                .select("node", "component", shingle_set(F.col("text"), words).alias("shingles")))
     terms = sets.select("node", "component", F.size("shingles").alias("n"),
                         F.explode_outer("shingles").alias("shingle"))
     common = terms.groupBy("shingle").count().where("count > 1")
@@ -141,8 +141,9 @@ def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     ).select(F.col("node").alias("a"), "b")
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Link documents whose shingle sets have at least ``percent`` % in common.
+def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """Link documents whose sets of shingles of ``words`` words have at least
+    ``percent`` % in common.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id`` (smallest id
     reachable over links, itself included), one row per row of ``docs``.
@@ -152,7 +153,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     checkpoint_root(spark)
     docs = docs.select("doc_id", "text")
     work = new_work_dir(spark, "near-duplicates")
-    _with_bands(docs.select("doc_id", shingle_set(F.col("text")).alias("shingles"))) \
+    _with_bands(docs.select("doc_id", shingle_set(F.col("text"), words).alias("shingles"))) \
         .write.parquet(f"{work}/sketches")
     sketches = spark.read.parquet(f"{work}/sketches")
 
@@ -186,14 +187,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                           .select(F.col("leader.leader").alias("a"), F.col("node").alias("b")))
         else:
             met = _rare_meetings(buckets.join(open_.select("band"), "band")
-                                        .select("node", "component").distinct(), docs, percent)
+                                        .select("node", "component").distinct(), docs, percent, words)
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
             met = met.join(tested, ["a", "b"], "left_anti")
         met.write.parquet(f"{work}/met-{draw}")
         met = spark.read.parquet(f"{work}/met-{draw}")
         tested = met if tested is None else tested.unionByName(met)
-        _confirmed(met, docs, percent).write.parquet(f"{work}/links-{draw}")
+        _confirmed(met, docs, percent, words).write.parquet(f"{work}/links-{draw}")
         found = spark.read.parquet(f"{work}/links-{draw}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerline.llm import (decontamination, fingerprints, language, licenses, near_duplicates,
+from ledgerline.llm import (decontamination, fingerprints, jobs, language, licenses, near_duplicates,
                             page_text, passages, quality, sentencepiece, surrogates)
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.neighbours import with_next_text
@@ -143,6 +143,16 @@ def test_heavily_edited_copies_do_not_meet_but_similar_sets_do(spark):
     assert len([p for p in got if p[0] >= 20]) < 100 * 99 / 2 / 4
 
 
+def test_corpus_stage_compares_five_words(spark):
+    """With two edits in 90 words, 79 of 95 shingles of four words are common (83 %),
+    but 76 of 96 of five words (79 %)."""
+    words = [f"w{i}" for i in range(90)]
+    edited = [f"n{i}" if i in (10, 50) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id int, text string")
+    assert {r["component_id"] for r in near_duplicates.group_near_duplicates(docs).collect()} == {1}
+    assert jobs.keep_one_of_each_group(spark, docs, "").count() == 2
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a int, b int")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
