@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, fingerprints, language, licenses, near_duplicates,
-                            page_text, passages, quality, sentencepiece, surrogates)
+from ledgerline.llm import (alignment, decontamination, fingerprints, language, licenses,
+                            near_duplicates, page_text, passages, quality, ranking, sentencepiece,
+                            surrogates)
 from ledgerline.llm.neighbours import with_next_text
 from ledgerline.session import new_work_dir
 
@@ -140,6 +141,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents most like each benchmark item, by the terms they share."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"))
+
+
 # Stages of the corpus pipeline: each takes the documents that the stage before
 # it kept, and the folder that holds the other tables.
 

@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words kept per Python worker, and the longest one worth keeping.
-CACHED_WORDS = 400_000
+# Words and pairs of pieces kept per Python worker (about 25 MB each), and the
+# longest word worth keeping.
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 150_000
 CACHED_LENGTH = 48
 
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -118,6 +120,8 @@ class Encoder:
                 fits = compatible.get(pair)
                 if fits is None:
                     fits = merge_pieces(before + piece, self.scores) == [before, piece]
+                    if len(compatible) >= CACHED_PAIRS:
+                        compatible.clear()
                     compatible[pair] = fits
                 if not fits:
                     continue
