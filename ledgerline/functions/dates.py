@@ -12,7 +12,8 @@ DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy")
 # Short names used when profiling which layout a raw value has.
 DATE_FORMAT_NAMES = ("iso", "us", "mon")
 
-# Open end of a Type 2 validity range.
+# Open ends of a Type 2 validity range.
+OPEN_START_DATE = "1900-01-01"
 OPEN_END_DATE = "9999-12-31"
 
 

@@ -18,6 +18,7 @@ from ledgerline.functions.money import TOTAL, round_half_up
 from ledgerline.functions.text import (CATEGORIES, INVOICE_STATUSES, PAYMENT_METHODS,
                                        PO_STATUSES, REGIONS, UNKNOWN, clean_terms,
                                        map_vocabulary, upper_code)
+from ledgerline.operators.dimensions import range_start
 from ledgerline.operators.matching import duplicate_pairs, match_core
 from ledgerline.operators.sizing import bounded_broadcast
 
@@ -342,9 +343,10 @@ def check_scd2(dim_vendor: DataFrame) -> DataFrame:
     w = Window.partitionBy("vendor_id").orderBy("version_number")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = dim_vendor.select(
-        "vendor_id", "version_number", "is_current", "effective_start_date", "effective_end_date",
+        "vendor_id", "version_number", "is_current", range_start().alias("effective_start_date"),
+        "effective_end_date",
         F.lag("effective_end_date").over(w).alias("_prev_end"),
-        F.collect_list(F.struct("effective_start_date", "effective_end_date")).over(earlier).alias("_earlier"),
+        F.collect_list(F.struct(range_start().alias("effective_start_date"), "effective_end_date")).over(earlier).alias("_earlier"),
         F.row_number().over(w).alias("_pos"))
     shared = F.filter("_earlier", lambda v: (v["effective_start_date"] <= F.col("effective_end_date"))
                       & (v["effective_end_date"] >= F.col("effective_start_date")))
@@ -378,7 +380,7 @@ def version_binding(fact_name: str, fact: DataFrame, id_col: str, date_col: str,
     match are seen too."""
     versions = bounded_broadcast(dim_vendor.select(
         F.col("vendor_id").alias("_v"), F.col("vendor_key").alias("_mk"),
-        F.col("effective_start_date").alias("_s"), F.col("effective_end_date").alias("_e"),
+        range_start().alias("_s"), F.col("effective_end_date").alias("_e"),
         F.col("is_current").alias("_cur")))
     f = fact.select(F.col(id_col).alias("_id"), "vendor_id", "vendor_key",
                     F.col(date_col).alias("_d"))

@@ -4,12 +4,15 @@ that refuses a table failing any check."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.releases import current_release, discard, new_release, publish
+
 
 # Required columns follow one rule: every id column except po_id, every
 # date except goods_receipt_date and the vendor dates, every amount, the
@@ -161,15 +164,14 @@ def write_checked(df: DataFrame, path: str, contract: TableContract,
                   partition_by: list[str] | None = None,
                   observe: dict[str, Column] | None = None,
                   metrics_out: dict | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` only if it passes its contract check.
-
-    The schema is compared before anything runs.  Then the NULL counts of
-    the required columns (and any extra metrics in ``observe``, returned in
-    ``metrics_out``) are computed in one aggregate pass, which reads only
-    the columns those checks need, and only if every count is zero is the
-    table written; a failing table raises ContractViolation with nothing
-    written and nothing deleted.  Returns the written table, read back from
-    ``path``."""
+    """Write ``df`` as the next release below ``path`` if it passes its
+    contract check; returns the written table.
+
+    The schema is compared before anything runs.  NULLs in required columns
+    (and any extra metrics in ``observe``, returned in ``metrics_out``) are
+    counted while the rows are written, so the table is computed once.  A
+    failing table raises ContractViolation and is never published: readers
+    keep the previous release."""
     spark = df.sparkSession
     names = contract.schema.fieldNames()
     staged = df.select(names) if set(names) <= set(df.columns) else df
@@ -179,17 +181,28 @@ def write_checked(df: DataFrame, path: str, contract: TableContract,
             f"{staged.schema.simpleString()}")
     exprs = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in contract.required]
     exprs += [e.alias(k) for k, e in (observe or {}).items()]
-    exprs.append(F.count(F.lit(1)).alias("_rows"))
-    metrics = staged.agg(*exprs).first().asDict()
-    failed = {k: v for k, v in metrics.items() if k.startswith("not_null:") and v}
+    seen = Observation(f"{contract.name}-{uuid.uuid4().hex[:8]}")
+    release = new_release(spark, path)
+    writer = staged.observe(seen, F.count(F.lit(1)).alias("rows"), *exprs).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{release}/rows")
+    failed = {k: v for k, v in seen.get.items() if k.startswith("not_null:") and v}
     if failed:
+        discard(spark, release)
         detail = ", ".join(f"{k}={v}" for k, v in failed.items())
         raise ContractViolation(f"{contract.name} refused: {detail}")
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    publish(spark, release)
     if metrics_out is not None:
-        metrics_out.update(metrics)
-    out = spark.read.parquet(path)
-    return out.select(names) if partition_by else out
+        metrics_out.update(seen.get)
+    return spark.read.schema(contract.schema).parquet(f"{release}/rows").select(names)
+
+
+def read_checked(spark: SparkSession, path: str, contract: TableContract) -> DataFrame | None:
+    """The newest release that ``write_checked`` published below ``path``, or
+    None."""
+    release = current_release(spark, path)
+    if release is None:
+        return None
+    return (spark.read.schema(contract.schema).parquet(f"{release}/rows")
+                 .select(contract.schema.fieldNames()))

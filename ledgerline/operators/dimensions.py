@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import OPEN_END_DATE, date_key
+from ledgerline.functions.dates import OPEN_END_DATE, OPEN_START_DATE, date_key
 from ledgerline.operators.sequencing import number_rows
 from ledgerline.operators.sizing import bounded_broadcast
 
@@ -162,23 +162,30 @@ class RepeatedSourceKeyError(ValueError):
     """A snapshot lists one vendor id more than once."""
 
 
-def validate_snapshot(classified: DataFrame) -> None:
-    """Fail on repeated vendor ids and on backdated changes."""
+def range_start(start: Column | str = "effective_start_date") -> Column:
+    """First day of a validity range; one without a start date is open to the
+    past."""
+    return F.coalesce(start, F.lit(OPEN_START_DATE).cast("date"))
+
+
+def validate_snapshot(classified: DataFrame, strict_dates: bool = True) -> None:
+    """Fail on repeated vendor ids and, with ``strict_dates``, on backdated
+    changes."""
     row = classified.agg(
         (F.count(F.lit(1)) - F.count_distinct("vendor_id")).alias("repeats"),
         F.count_if((F.col("change_type") == "CHANGED") & ~F.coalesce(
-            F.col("last_update_date") > F.col("current_start"), F.lit(False))).alias("backdated"),
+            F.col("last_update_date") > range_start("current_start"), F.lit(False))).alias("backdated"),
     ).first()
     if row["repeats"]:
         raise RepeatedSourceKeyError(f"{row['repeats']} repeated vendor ids in the snapshot")
-    if row["backdated"]:
+    if strict_dates and row["backdated"]:
         raise BackdatedChangeError(
             f"{row['backdated']} changed vendors have a change date not after the current start")
 
 
 def scd2_merge(dim: DataFrame, snapshot: DataFrame,
                tracked: tuple[str, ...] = ("category", "payment_terms"),
-               validate: bool = True) -> DataFrame:
+               strict_dates: bool = True) -> DataFrame:
     """Apply one cleaned snapshot to the Type 2 dimension.
 
     CHANGED vendors: the current row ends the day before the change date
@@ -187,15 +194,21 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame,
     with a new name, region or currency) and vendors missing from the
     snapshot keep their rows.  Existing keys never change; inserted rows
     get keys above the current maximum, in (vendor id, version) order.
-    Re-applying the same snapshot changes nothing."""
+    Re-applying the same snapshot changes nothing.
+
+    A change without a date, or dated no later than the current start, fails
+    the merge; without ``strict_dates`` it takes effect on the day after that
+    start."""
     classified = scd2_classify(dim, snapshot, tracked)
-    if validate:
-        validate_snapshot(classified)
-    changes = classified.filter("change_type <> 'UNCHANGED'")
+    validate_snapshot(classified, strict_dates)
+    current_start = range_start("current_start")
+    changes = classified.filter("change_type <> 'UNCHANGED'").withColumn(
+        "change_date", F.when(F.col("last_update_date") > current_start, F.col("last_update_date"))
+        .otherwise(F.date_add(current_start, 1)))
 
     closing = changes.filter("change_type = 'CHANGED'").select(
         F.col("current_key").alias("_close_key"),
-        F.date_sub("last_update_date", 1).alias("_close_end"))
+        F.date_sub("change_date", 1).alias("_close_end"))
     kept = (dim.join(closing, dim["vendor_key"] == closing["_close_key"], "left")
                .withColumn("effective_end_date",
                            F.coalesce(F.col("_close_end"), F.col("effective_end_date")))
@@ -206,7 +219,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame,
     inserted = changes.select(
         "vendor_id", "vendor_name", "category", "region", "payment_terms",
         "payment_terms_days", "currency",
-        F.when(is_new, F.col("creation_date")).otherwise(F.col("last_update_date"))
+        F.when(is_new, F.col("creation_date")).otherwise(F.col("change_date"))
          .alias("effective_start_date"),
         F.lit(OPEN_END_DATE).cast("date").alias("effective_end_date"),
         F.lit(True).alias("is_current"),
@@ -242,7 +255,7 @@ def bind_version(fact: DataFrame, dim: DataFrame, date_col: str,
     versions = bounded_broadcast(dim.select(
         F.col("vendor_id").alias("_b_vendor"),
         F.col("vendor_key").alias(key_col),
-        F.col("effective_start_date").alias("_b_start"),
+        range_start().alias("_b_start"),
         F.col("effective_end_date").alias("_b_end")))
     cond = ((fact["vendor_id"] == versions["_b_vendor"])
             & (fact[date_col] >= versions["_b_start"])

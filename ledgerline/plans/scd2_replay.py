@@ -1,11 +1,9 @@
 """Build the full vendor history by seeding from the first snapshot and
 merging each later snapshot in order, with restartable state.
 
-After each snapshot the dimension is written below ``state_dir`` as
-``after_snapshot=N``.  A rerun skips every snapshot whose state is
-complete and resumes from the last complete one, so a stopped replay
-never re-applies a snapshot on top of its own result (which would be
-harmless anyway: a merge is idempotent).
+After each snapshot the dimension is published below ``state_dir`` as
+``after_snapshot=N``.  A rerun, also one in a new process, skips every snapshot
+whose state is complete and resumes from the last complete one.
 """
 
 from __future__ import annotations
@@ -13,17 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.contracts import CONTRACTS, write_checked
+from ledgerline.operators.contracts import CONTRACTS, read_checked, write_checked
 from ledgerline.operators.dimensions import scd2_initial, scd2_merge
-from ledgerline.session import path_exists
-
-
-def _state_path(state_dir: str, n: int) -> str:
-    return f"{state_dir.rstrip('/')}/after_snapshot={n}"
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def snapshot_numbers(silver_vendors: DataFrame) -> list[int]:
@@ -38,6 +27,8 @@ def replay_snapshots(silver_vendors: DataFrame, state_dir: str,
                      final_path: str | None = None) -> DataFrame:
     """The vendor dimension after seeding from the first snapshot and
     merging every later one in order.  Returns the final written table.
+    A change without a date, or dated no later than the version it ends, takes
+    effect on the day after that version's start.
     ``numbers`` lists the snapshots when the caller already knows them;
     with ``final_path`` the last merge is written there as well (the state
     of earlier snapshots stays below ``state_dir``)."""
@@ -48,13 +39,13 @@ def replay_snapshots(silver_vendors: DataFrame, state_dir: str,
         raise ValueError("no vendor snapshots to replay")
     dim = None
     for i, n in enumerate(numbers):
-        path = _state_path(state_dir, n)
-        if _complete(spark, path):
-            dim = spark.read.parquet(path)
-            continue
-        snap = silver_vendors.filter(F.col("snapshot_no") == n)
-        nxt = scd2_initial(snap) if i == 0 else scd2_merge(dim, snap, tracked)
-        dim = write_checked(nxt, path, contract)
+        path = f"{state_dir.rstrip('/')}/after_snapshot={n}"
+        done = read_checked(spark, path, contract)
+        if done is None:
+            snap = silver_vendors.filter(F.col("snapshot_no") == n)
+            done = write_checked(scd2_initial(snap) if i == 0 else
+                                 scd2_merge(dim, snap, tracked, strict_dates=False), path, contract)
+        dim = done
     if final_path is not None:
         dim = write_checked(dim, final_path, contract)
     return dim

@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, dimensions, facts
 from ledgerline.operators.contracts import CONTRACTS, write_checked
 from ledgerline.plans.scd2_replay import replay_snapshots
-from ledgerline.session import fingerprint, new_work_dir
-from ledgerline.sources.bronze import bronze_path, land_extracts, read_landed
+from ledgerline.session import checkpoint_root, fingerprint, new_work_dir
+from ledgerline.sources.bronze import (bronze_extract, bronze_table, has_bronze, land_extracts,
+                                       read_landed)
 from ledgerline.sources.extracts import ALL_EXTRACTS, extract_path, read_extract
+from ledgerline.sources.releases import current_release
 
 SILVER_TABLES = ("silver_gl_accounts", "silver_vendors", "silver_purchase_orders",
                  "silver_invoices", "silver_payments")
@@ -50,8 +52,12 @@ def _extracts_fingerprint(spark: SparkSession, data_dir: str) -> str:
 class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
                  load_ts: dt.datetime | None = None,
-                 tracked: tuple[str, ...] = ("category", "payment_terms")):
+                 tracked: tuple[str, ...] = ("category", "payment_terms"),
+                 loaded: str | None = None):
+        """``loaded`` names a root whose bronze tables take the place of the
+        extracts of the same name in ``data_dir``."""
         self.spark = spark
+        self.loaded = loaded
         self.data_dir = data_dir.rstrip("/")
         self.root = (root or new_work_dir(spark, "warehouse")).rstrip("/")
         self.load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
@@ -65,6 +71,8 @@ class Warehouse:
 
     # ------------------------------------------------------------ raw / bronze
     def raw(self, name: str) -> DataFrame:
+        if self.loaded and has_bronze(self.spark, self.loaded, name):
+            return bronze_extract(self.spark, self.loaded, name)
         return read_extract(self.spark, self.data_dir, name)
 
     def bronze_rows(self, name: str) -> DataFrame:
@@ -84,7 +92,7 @@ class Warehouse:
     def bronze(self, name: str) -> DataFrame:
         """A written bronze table (lands the extracts if needed)."""
         self.land()
-        return self.spark.read.parquet(bronze_path(self.root, name))
+        return bronze_table(self.spark, self.root, name)
 
     # ------------------------------------------------------------ silver (lazy)
     def clean(self, name: str) -> DataFrame:
@@ -127,9 +135,12 @@ class Warehouse:
             return self._checked(name, dimensions.dim_gl_account(self.table("silver_gl_accounts")))
         if name == "dim_vendor":
             vendors = self.table("silver_vendors")
-            # The state belongs to these very snapshots: changed ones start anew.
-            state = fingerprint(self.spark, [extract_path(self.data_dir, "vendor_snapshots")])
-            return replay_snapshots(vendors, self.path(f"dim_vendor_state/{state}"), self.tracked,
+            # The state belongs to these very snapshots and tracked columns, and
+            # outlives the process: a restart resumes from it.
+            source = (current_release(self.spark, f"{self.loaded}/bronze") if self.loaded
+                      else extract_path(self.data_dir, "vendor_snapshots"))
+            state = "-".join([fingerprint(self.spark, [source]), *self.tracked])
+            return replay_snapshots(vendors, f"{checkpoint_root(self.spark)}/vendor-history/{state}", self.tracked,
                                     numbers=list(self.metrics["silver_vendors"]["snapshots"]),
                                     final_path=self.path("dim_vendor"))
         if name == "fact_purchase_order":

@@ -101,7 +101,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """A Hadoop path and its file system; a path without a scheme belongs to
     the cluster's default one."""
     jvm = spark.sparkContext._jvm
@@ -111,7 +111,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-supported file system."""
-    hpath, fs = _file_system(spark, path)
+    hpath, fs = file_system(spark, path)
     return fs.exists(hpath)
 
 
@@ -121,7 +121,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     as empty."""
     seen = []
     for path in sorted(paths):
-        hpath, fs = _file_system(spark, path)
+        hpath, fs = file_system(spark, path)
         files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
         while files is not None and files.hasNext():
             f = files.next()

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import path_exists
 from ledgerline.sources.extracts import ALL_EXTRACTS, RAW_SCHEMAS, extract_path
+from ledgerline.sources.releases import current_release, discard, new_release, publish
 
 LINEAGE_COLUMNS = ("_source_file", "_file_row_number", "_load_ts")
 
@@ -71,31 +74,55 @@ def check_extract_schema(spark: SparkSession, data_dir: str, name: str) -> None:
         raise ExtractSchemaError(f"{name} does not fit its schema: {', '.join(bad)}")
 
 
-def bronze_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/bronze/{name}"
+def bronze_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the newest complete load below ``root``/bronze."""
+    release = current_release(spark, f"{root.rstrip('/')}/bronze")
+    if release is None:
+        raise FileNotFoundError(f"no complete load below {root}")
+    return spark.read.parquet(f"{release}/{name}")
 
 
-def land_extracts(spark: SparkSession, data_dir: str, root: str, load_ts: dt.datetime,
-                  names: tuple[str, ...] = ALL_EXTRACTS) -> DataFrame:
-    """Land each extract verbatim below ``root``/bronze, replacing any
-    previous load; returns (table_name, rows_landed).  All schemas are
-    checked first, so a misfit stops the run before any table is written.
-    The row count is observed during each write."""
-    from pyspark.sql import Observation
+def has_bronze(spark: SparkSession, root: str, name: str) -> bool:
+    """True if the newest complete load below ``root`` holds this table."""
+    release = current_release(spark, f"{root.rstrip('/')}/bronze")
+    return release is not None and path_exists(spark, f"{release}/{name}")
 
-    from concurrent.futures import ThreadPoolExecutor
 
-    for name in names:
-        check_extract_schema(spark, data_dir, name)
+def bronze_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A loaded extract as the cleaning jobs read it: its declared columns and
+    types, without lineage."""
+    table = bronze_table(spark, root, name)
+    return table.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields])
+
+
+def write_bronze(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write all ``tables`` as one load below ``root``/bronze; returns
+    (table_name, rows_landed).  The load replaces the previous one only when
+    every table is complete.  Rows are counted during the write."""
+    release = new_release(spark, f"{root.rstrip('/')}/bronze")
 
     def land_one(name: str) -> tuple[str, int]:
-        obs = Observation(f"landed_{name}_{uuid.uuid4().hex[:8]}")
-        df = read_landed(spark, data_dir, name, load_ts).observe(
-            obs, F.count(F.lit(1)).alias("rows"))
-        df.write.mode("overwrite").parquet(bronze_path(root, name))
-        return name, int(obs.get["rows"])
+        seen = Observation(f"landed_{name}_{uuid.uuid4().hex[:8]}")
+        tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{release}/{name}")
+        return name, int(seen.get["rows"])
 
     # The extracts are independent, so they land as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
-        rows = list(pool.map(land_one, names))
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        landing = [pool.submit(land_one, name) for name in tables]
+    try:
+        rows = [job.result() for job in landing]
+    except Exception:
+        discard(spark, release)
+        raise
+    publish(spark, release)
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
+
+
+def land_extracts(spark: SparkSession, data_dir: str, root: str, load_ts: dt.datetime,
+                  names: tuple[str, ...] = ALL_EXTRACTS) -> DataFrame:
+    """Land each extract verbatim as one load; returns (table_name,
+    rows_landed).  All schemas are checked first, and a row that fails during
+    the load stops it: the previous load then stays as it was."""
+    for name in names:
+        check_extract_schema(spark, data_dir, name)
+    return write_bronze(spark, {n: read_landed(spark, data_dir, n, load_ts) for n in names}, root)

@@ -8,7 +8,9 @@ import pytest
 from ledgerline.operators.dimensions import (BackdatedChangeError, bind_version, dim_date,
                                              dim_gl_account, scd2_change_counts, scd2_classify,
                                              scd2_initial, scd2_merge)
+from ledgerline.operators.checks import check_scd2
 from ledgerline.operators.facts import fact_payment
+from ledgerline.plans.scd2_replay import replay_snapshots
 
 SNAP = ("snapshot_no int, vendor_id string, vendor_name string, category string, region string, "
         "payment_terms string, payment_terms_days int, currency string, creation_date date, "
@@ -80,6 +82,31 @@ def test_backdated_change_fails(spark):
         scd2_merge(dim, bad)
 
 
+def test_history_dates_late_changes_to_the_next_day(spark, scratch):
+    def row(n, vendor, category, created, updated):
+        return (n, vendor, vendor, category, "EMEA", "NET30", 30, "USD", created, updated, None, False)
+
+    snapshots = _snap(spark, [
+        row(1, "early", "A", D(2022, 5, 24), D(2022, 5, 24)), row(2, "early", "B", D(2022, 5, 24), D(2020, 1, 1)),
+        row(1, "undated", "A", D(2022, 5, 24), None), row(2, "undated", "B", D(2022, 5, 24), None),
+        row(1, "open", "A", None, None), row(2, "open", "B", None, None), row(3, "open", "C", None, D(2024, 2, 2))])
+    dim = replay_snapshots(snapshots, f"{scratch}/state")
+    found = {(r["vendor_id"], r["version_number"]): (r["effective_start_date"], r["effective_end_date"])
+             for r in dim.collect()}
+    last = D(9999, 12, 31)
+    assert found == {
+        ("early", 1): (D(2022, 5, 24), D(2022, 5, 24)), ("early", 2): (D(2022, 5, 25), last),
+        ("undated", 1): (D(2022, 5, 24), D(2022, 5, 24)), ("undated", 2): (D(2022, 5, 25), last),
+        ("open", 1): (None, D(1900, 1, 1)), ("open", 2): (D(1900, 1, 2), D(2024, 2, 1)),
+        ("open", 3): (D(2024, 2, 2), last)}
+    assert tuple(check_scd2(dim).first())[3:] == (0, 0, 0, 0)
+    # A version without a start date holds from 1900 on.
+    old = spark.createDataFrame([("open", D(1900, 1, 1)), ("open", D(1950, 1, 1))], "vendor_id string, day date")
+    keys = {(r["vendor_id"], r["version_number"]): r["vendor_key"] for r in dim.collect()}
+    assert {r["day"]: r["vendor_key"] for r in bind_version(old, dim, "day").collect()} == {
+        D(1900, 1, 1): keys["open", 1], D(1950, 1, 1): keys["open", 2]}
+
+
 def test_binding_on_change_boundary_and_payment_inherits(spark):
     dim = scd2_merge(scd2_initial(_first(spark)), _second(spark))
     keys = {(r["vendor_id"], r["version_number"]): r["vendor_key"] for r in dim.collect()}

@@ -136,6 +136,20 @@ def test_landing_stops_on_a_misfit_extract(spark, small_dir, scratch):
     assert not os.path.exists(f"{scratch}/wh/bronze")
 
 
+def test_failed_landing_keeps_the_previous_load(spark, small_dir, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+    from ledgerline.sources.bronze import bronze_table, write_bronze
+    good = spark.createDataFrame([("A1",)], "account_id string")
+    write_bronze(spark, {"gl_accounts": good, "invoices": good}, scratch)
+    # Made-up fault: the second row of one table can't be read.
+    bad = spark.range(2).select(F.when(F.col("id") == 1, F.raise_error(F.lit("broken"))).alias("account_id"))
+    with pytest.raises(Exception, match="broken"):
+        write_bronze(spark, {"gl_accounts": good.union(good), "invoices": bad}, scratch)
+    assert bronze_table(spark, scratch, "gl_accounts").count() == 1
+    assert len(os.listdir(f"{scratch}/bronze")) == 1
+
+
 def test_delimited_round_trip_keeps_text_exactly(spark, scratch):
     from pyspark.sql import types as T
     from ledgerline.sources.delimited import read_delimited, write_delimited

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning
 from ledgerline.operators.contracts import (CONTRACTS, ContractViolation, check_contract,
-                                            write_checked)
+                                            read_checked, write_checked)
 from ledgerline.operators.dimensions import BackdatedChangeError
 from ledgerline.plans import jobs
 from ledgerline.plans.exports import export_gold_table
@@ -56,10 +56,13 @@ def test_odd_tables(spark, data_root):
     assert checks["schema"] == 0
     vendors = cleaning.clean_vendors(read_extract(spark, odd, "vendor_snapshots"))
     assert vendors.filter(F.col("vendor_id").isNull()).count() == 0
-    # The odd snapshots fill a missing category without moving the update
-    # date, which the merge refuses as a backdated change.
+    # Some snapshots fill a missing category without moving the update date:
+    # one merge refuses that, the history dates it to the next day.
     with pytest.raises(BackdatedChangeError):
-        Warehouse(spark, odd).build()
+        jobs.scd2_merge_vendor_snapshot(spark, odd)
+    assert Warehouse(spark, odd).build().table("fact_invoice").count() > 0
+    history = jobs.check_scd2_integrity(spark, odd).first()
+    assert (history["bad_current"], history["overlaps"], history["gaps"], history["bad_numbering"]) == (0, 0, 0, 0)
     # Jobs that need only silver or the account list still run.
     assert jobs.spend_by_currency(spark, odd).count() > 0
     assert jobs.build_dim_gl_account(spark, odd).count() > 0
@@ -75,7 +78,26 @@ def test_failing_contract_writes_nothing(spark, scratch):
     with pytest.raises(ContractViolation):
         write_checked(bad, f"{scratch}/bad", CONTRACTS["silver_gl_accounts"])
     import os
-    assert not os.path.exists(f"{scratch}/bad")
+    assert os.listdir(f"{scratch}/bad") == []
+    assert read_checked(spark, f"{scratch}/bad", CONTRACTS["silver_gl_accounts"]) is None
+    # A refused table leaves the published one in place.
+    with pytest.raises(ContractViolation):
+        write_checked(bad, f"{scratch}/ok", CONTRACTS["silver_gl_accounts"])
+    assert read_checked(spark, f"{scratch}/ok", CONTRACTS["silver_gl_accounts"]).collect() == df.collect()
+
+
+def test_checked_table_is_computed_once(spark, scratch):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    schema = "account_id string, account_name string, cost_center string, department string"
+    df = spark.createDataFrame([("A1", "a", "CC", "D"), ("A2", "b", "CC", "D")], schema)
+    write_checked(df.mapInArrow(counted, schema), f"{scratch}/once", CONTRACTS["silver_gl_accounts"])
+    assert runs.value == 2
 
 
 def test_export_round_trip(spark, small_dir, scratch):
