@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import DATE_FORMAT_NAMES, OPEN_END_DATE, date_format_class
 from ledgerline.functions.money import TOTAL, round_half_up
 from ledgerline.functions.text import (CATEGORIES, INVOICE_STATUSES, PAYMENT_METHODS,
-                                       PO_STATUSES, REGIONS, UNKNOWN, clean_terms,
+                                       PO_STATUSES, REGIONS, UNKNOWN, clean_id, clean_terms,
                                        map_vocabulary, upper_code)
 from ledgerline.operators.dimensions import range_start
 from ledgerline.operators.matching import duplicate_pairs, match_core
@@ -228,30 +228,61 @@ def profile_date_formats(bronze: dict[str, DataFrame]) -> DataFrame:
     return _union([profile_dates(t, bronze[t], cols) for t, cols in PROFILED_DATES.items()])
 
 
-def audit_imputation(vendor_rows: DataFrame) -> DataFrame:
-    """Per snapshot: imputed terms and regions (raw NULL, cleaned Unknown),
-    imputed rows without their flag, cleaned rows still holding NULLs, and
-    flagged rows.  ``vendor_rows`` holds each de-duplicated raw row's
-    ``raw_payment_terms`` and ``raw_region`` beside its cleaned columns."""
-    flags = F.split(F.coalesce(F.col("data_quality_flags"), F.lit("")), ",")
-
-    def has(code: str) -> Column:
-        return F.array_contains(flags, code)
-
-    terms_imp = F.col("raw_payment_terms").isNull()
-    region_imp = F.col("raw_region").isNull()
-    return (vendor_rows.groupBy("snapshot_no")
-            .agg(F.count_if(terms_imp).alias("imputed_terms"),
-                 F.count_if(region_imp).alias("imputed_region"),
-                 (F.count_if(terms_imp & ~has("MISSING_PAYMENT_TERMS"))
-                  + F.count_if(region_imp & ~has("MISSING_REGION"))).alias("imputed_without_flag"),
-                 F.count_if(F.col("category").isNull() | F.col("region").isNull()
-                            | F.col("payment_terms").isNull()).alias("remaining_nulls"),
-                 F.count_if("is_dq_flagged").alias("flagged_rows"))
-            .select(F.col("snapshot_no").cast("int"),
-                    *[F.col(c).cast("long") for c in ("imputed_terms", "imputed_region",
-                                                     "imputed_without_flag", "remaining_nulls",
-                                                     "flagged_rows")]))
+def count_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of each table: rows, NULLs, distinct values and characters of
+    all values together.  Values are compared exactly, as text.
+
+    Values are counted before they are summed up, so a value that fills a column
+    is one row per task after the first step."""
+    parts = []
+    for name, df in tables.items():
+        columns = [c for c in df.columns if not c.startswith("_")]
+        values = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
+        per_value = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        counts = per_value.groupBy("column_name").agg(
+            F.sum("n").alias("rows_loaded"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_values"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)).alias("characters"))
+        # An empty table still has a row per column.
+        names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+        parts.append(names.join(counts, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("rows_loaded", "null_values", "distinct_values", "characters")]))
+    return _union(parts)
+
+
+def audit_imputation(bronze_vendors: DataFrame, silver_vendors: DataFrame) -> DataFrame:
+    """Per snapshot: imputed terms and regions (NULL in bronze), those whose
+    stored silver row lacks the flag, silver rows still holding NULLs, and
+    flagged rows.
+
+    Bronze rows are linked to the stored rows by snapshot and vendor.  Where a
+    vendor stands several times in a snapshot, its missing values are held
+    against its flags by number."""
+    keys = ["snapshot_no", "vendor_id"]
+    business = [c for c in bronze_vendors.columns if not c.startswith("_")]
+    raw = bronze_vendors.select(*business).distinct().groupBy(
+        F.col("snapshot_no").cast("int").alias("snapshot_no"), clean_id("vendor_id").alias("vendor_id")).agg(
+        *[F.count_if(F.col(c).isNull()).alias(n) for n, c in (("terms", "payment_terms"), ("regions", "region"))])
+    flags = F.split(F.coalesce("data_quality_flags", F.lit("")), ",")
+    stored = silver_vendors.groupBy(*keys).agg(
+        F.count_if(F.array_contains(flags, "MISSING_PAYMENT_TERMS")).alias("terms_flagged"),
+        F.count_if(F.array_contains(flags, "MISSING_REGION")).alias("regions_flagged"),
+        F.count_if(F.col("category").isNull() | F.col("region").isNull()
+                   | F.col("payment_terms").isNull()).alias("nulls"),
+        F.count_if("is_dq_flagged").alias("flagged"))
+
+    def total(c) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    missing = [F.greatest(F.col(c) - F.coalesce(f"{c}_flagged", F.lit(0)), F.lit(0)) for c in ("terms", "regions")]
+    return raw.join(stored, keys, "full").groupBy("snapshot_no").agg(
+        total("terms").alias("imputed_terms"), total("regions").alias("imputed_region"),
+        (total(missing[0]) + total(missing[1])).alias("imputed_without_flag"),
+        total("nulls").alias("remaining_nulls"), total("flagged").alias("flagged_rows"))
 
 
 def flagged_vendor_rows(silver_vendors: DataFrame) -> DataFrame:

@@ -59,13 +59,12 @@ VENDOR_COLUMNS = ["snapshot_no", "vendor_id", "vendor_name", "category", "region
                   "is_dq_flagged"]
 
 
-def clean_vendors(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def clean_vendors(raw: DataFrame) -> DataFrame:
     """Vendor-master snapshot rows into typed, standardised, flagged rows.
 
     Missing terms and regions are imputed as Unknown and flagged; an
     unknown category label is flagged; unreadable dates become NULL and are
-    flagged.  With ``keep_raw`` the raw terms and region stay beside the
-    cleaned row (as raw_payment_terms, raw_region) for auditing."""
+    flagged."""
     d = dedup_exact(raw, ["vendor_id", "vendor_name", "category", "region",
                           "payment_terms", "currency", "creation_date",
                           "last_update_date", "snapshot_no"])
@@ -91,14 +90,12 @@ def clean_vendors(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         ("UNPARSEABLE_CREATION_DATE", F.col("creation_date").isNull()),
         ("UNPARSEABLE_LAST_UPDATE_DATE", F.col("last_update_date").isNull()),
     )
-    extra = ["raw_payment_terms", "raw_region"] if keep_raw else []
     return typed.select(
         *VENDOR_COLUMNS[:6],
         terms_days(F.col("payment_terms")).alias("payment_terms_days"),
         "currency", "creation_date", "last_update_date",
-        flags.alias("data_quality_flags"), *extra,
-    ).select(*VENDOR_COLUMNS[:11], F.col("data_quality_flags").isNotNull().alias("is_dq_flagged"),
-             *extra)
+        flags.alias("data_quality_flags"),
+    ).select(*VENDOR_COLUMNS[:11], F.col("data_quality_flags").isNotNull().alias("is_dq_flagged"))
 
 
 PO_COLUMNS = ["po_id", "vendor_id", "po_date", "po_amount", "currency",

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import session
 from ledgerline.functions.aging import DEFAULT_AS_OF
-from ledgerline.operators import (approx, budget, checks, cleaning, clusters, contracts, facts,
+from ledgerline.operators import (approx, budget, checks, clusters, contracts, facts,
                                   measures, reports)
-from ledgerline.plans import close_pack, exports, scd2_replay, warehouse
+from ledgerline.plans import bi_model, close_pack, exports, scd2_replay, warehouse
 from ledgerline.plans.warehouse import warehouse_for
 from ledgerline.sources import extracts
 from ledgerline.streaming import jobs as streams
@@ -329,9 +329,7 @@ def audit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _warehouse(spark, data_dir)
     checks.flagged_vendor_rows(g.table("silver_vendors")).createOrReplaceTempView(
         "flagged_vendor_rows")
-    business = [c for c in g.bronze("vendor_snapshots").columns if not c.startswith("_")]
-    return checks.audit_imputation(
-        cleaning.clean_vendors(g.bronze("vendor_snapshots").select(*business), keep_raw=True))
+    return checks.audit_imputation(g.bronze("vendor_snapshots"), g.table("silver_vendors"))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,15 +510,17 @@ def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ exports, refresh, close
 
-def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gold table as delimited files in key order, verified by reading back."""
+def export_gold_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every gold table as delimited files in key order, verified by reading
+    back, in ``folder`` (a new one by default)."""
     g = _warehouse(spark, data_dir)
     tables = {n: g.table(n) for n in warehouse.GOLD_TABLES}
-    return exports.export_gold_tables(spark, tables, session.new_work_dir(spark, "gold-export"))
+    return exports.export_gold_tables(spark, tables, folder or session.new_work_dir(spark, "gold-export"))
 
 
-def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six reports as delimited files in their own row order."""
+def export_report_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The six reports as delimited files in their own row order, in ``folder``
+    (a new one by default)."""
     reps = {
         "dpo_by_vendor": dpo_by_vendor(spark, data_dir),
         "ap_aging_buckets": ap_aging_buckets(spark, data_dir),
@@ -529,7 +529,14 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "three_way_match": three_way_match(spark, data_dir),
         "vendor_history_invoices": vendor_history_invoices(spark, data_dir),
     }
-    return exports.export_reports(spark, reps, session.new_work_dir(spark, "report-export"))
+    return exports.export_reports(spark, reps, folder or session.new_work_dir(spark, "report-export"))
+
+
+def publish_bi_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The eight tables behind the dashboard, replaced together in ``folder`` (a
+    new one by default) and readable by name; rows per table."""
+    return bi_model.publish_bi_model(_warehouse(spark, data_dir),
+                                     folder or session.new_work_dir(spark, "bi-model"))
 
 
 def full_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def _date_range(*cols: str) -> dict:
             "hi": F.greatest(*hi) if len(hi) > 1 else hi[0]}
 
 
-def _extracts_fingerprint(spark: SparkSession, data_dir: str) -> str:
+def extracts_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes when any extract in the folder is replaced."""
     return fingerprint(spark, [extract_path(data_dir, name) for name in ALL_EXTRACTS])
 
 
@@ -62,7 +63,7 @@ class Warehouse:
         self.root = (root or new_work_dir(spark, "warehouse")).rstrip("/")
         self.load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
         self.tracked = tracked
-        self.source = _extracts_fingerprint(spark, self.data_dir)
+        self.source = extracts_fingerprint(spark, self.data_dir)
         self.landed = None
         self.written: dict[str, DataFrame] = {}
         self.metrics: dict[str, dict] = {}
@@ -232,7 +233,7 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     with _LOCK:
         wh = _CACHE.get(key)
         # Extracts that changed since make every layer over them stale.
-        if wh is None or wh.source != _extracts_fingerprint(spark, data_dir):
+        if wh is None or wh.source != extracts_fingerprint(spark, data_dir):
             wh = Warehouse(spark, data_dir)
             _CACHE[key] = wh
         return wh

@@ -9,16 +9,14 @@ load time shared by the run.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.session import path_exists
 from ledgerline.sources.extracts import ALL_EXTRACTS, RAW_SCHEMAS, extract_path
-from ledgerline.sources.releases import current_release, discard, new_release, publish
+from ledgerline.sources.releases import current_release, write_together
 
 LINEAGE_COLUMNS = ("_source_file", "_file_row_number", "_load_ts")
 
@@ -96,26 +94,9 @@ def bronze_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_bronze(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write all ``tables`` as one load below ``root``/bronze; returns
-    (table_name, rows_landed).  The load replaces the previous one only when
-    every table is complete.  Rows are counted during the write."""
-    release = new_release(spark, f"{root.rstrip('/')}/bronze")
-
-    def land_one(name: str) -> tuple[str, int]:
-        seen = Observation(f"landed_{name}_{uuid.uuid4().hex[:8]}")
-        tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{release}/{name}")
-        return name, int(seen.get["rows"])
-
-    # The extracts are independent, so they land as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
-        landing = [pool.submit(land_one, name) for name in tables]
-    try:
-        rows = [job.result() for job in landing]
-    except Exception:
-        discard(spark, release)
-        raise
-    publish(spark, release)
-    return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
+    """Write all ``tables`` as one load below ``root``/bronze, which replaces the
+    previous one when complete; returns (table_name, rows_landed)."""
+    return write_together(spark, tables, f"{root.rstrip('/')}/bronze", "rows_landed")
 
 
 def land_extracts(spark: SparkSession, data_dir: str, root: str, load_ts: dt.datetime,

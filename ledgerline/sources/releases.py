@@ -10,8 +10,11 @@ releases stay; remove them once no job reads them any more.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import file_system
 
@@ -55,3 +58,31 @@ def current_release(spark: SparkSession, root: str) -> str | None:
         if fs.exists(path):
             return f"{root}/{name}"
     return None
+
+
+def write_together(spark: SparkSession, tables: dict[str, DataFrame], root: str, counted: str = "row_count",
+                   before_publishing: Callable[[], None] | None = None) -> DataFrame:
+    """Write all ``tables`` as one release below ``root``; returns their names
+    and rows (in column ``counted``), counted during the write.
+
+    If a table fails, or ``before_publishing`` raises, nothing is published and
+    the previous release stays."""
+    release = new_release(spark, root)
+
+    def write(name: str) -> tuple[str, int]:
+        seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{release}/{name}")
+        return name, int(seen.get["rows"])
+
+    # The tables are independent, so they are written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        writing = [pool.submit(write, name) for name in tables]
+    try:
+        rows = [job.result() for job in writing]
+        if before_publishing:
+            before_publishing()
+    except Exception:
+        discard(spark, release)
+        raise
+    publish(spark, release)
+    return spark.createDataFrame(rows, f"table_name string, {counted} bigint")
