@@ -19,7 +19,7 @@ from ledgerline.functions.text import (CATEGORIES, INVOICE_STATUSES, PAYMENT_MET
                                        PO_STATUSES, REGIONS, UNKNOWN, clean_id, clean_terms,
                                        map_vocabulary, upper_code)
 from ledgerline.operators.dimensions import range_start
-from ledgerline.operators.matching import duplicate_pairs, match_core
+from ledgerline.operators.matching import duplicate_partners, match_core
 from ledgerline.operators.sizing import bounded_broadcast
 
 
@@ -312,9 +312,9 @@ def check_findings_preserved(silver_invoices: DataFrame, silver_pos: DataFrame,
                              silver_payments: DataFrame, days: int = 3) -> DataFrame:
     """Recounts the business findings on silver: duplicate pairs, non-PO
     invoices, match exceptions, late payments and unpaid invoices."""
-    dup = duplicate_pairs(silver_invoices.select("invoice_id", "vendor_id", "amount",
-                                                 "invoice_date"), days) \
-        .agg(F.count(F.lit(1)).alias("n")).select(F.lit("duplicate_pairs").alias("finding"), "n")
+    dup = duplicate_partners(silver_invoices.select("invoice_id", "vendor_id", "amount",
+                                                    "invoice_date"), days) \
+        .agg(F.coalesce(F.sum("later_partners"), F.lit(0)).alias("n")).select(F.lit("duplicate_pairs").alias("finding"), "n")
     inv_counts = silver_invoices.agg(
         F.count_if(F.col("po_id").isNull()).alias("non_po_invoices"),
         F.count_if(F.col("status") == "Unpaid").alias("unpaid_invoices"))

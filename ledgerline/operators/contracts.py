@@ -160,19 +160,14 @@ def enforce_contract(df: DataFrame, contract: TableContract) -> list:
     return rows
 
 
-def write_checked(df: DataFrame, path: str, contract: TableContract,
-                  partition_by: list[str] | None = None,
-                  observe: dict[str, Column] | None = None,
-                  metrics_out: dict | None = None) -> DataFrame:
-    """Write ``df`` as the next release below ``path`` if it passes its
-    contract check; returns the written table.
-
-    The schema is compared before anything runs.  NULLs in required columns
-    (and any extra metrics in ``observe``, returned in ``metrics_out``) are
-    counted while the rows are written, so the table is computed once.  A
-    failing table raises ContractViolation and is never published: readers
-    keep the previous release."""
-    spark = df.sparkSession
+def write_rows(df: DataFrame, path: str, contract: TableContract, partition_by: list[str] | None = None,
+               observe: dict[str, Column] | None = None) -> dict:
+    """Write ``df`` to the new folder ``path`` and return the metrics of
+    ``observe``, counted on the way.
+
+    The schema is compared before anything runs.  NULLs in required columns are
+    counted while the rows are written, so the table is computed once; if there
+    are any, the folder is removed and ContractViolation raised."""
     names = contract.schema.fieldNames()
     staged = df.select(names) if set(names) <= set(df.columns) else df
     if not _schema_matches(staged, contract):
@@ -182,20 +177,33 @@ def write_checked(df: DataFrame, path: str, contract: TableContract,
     exprs = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in contract.required]
     exprs += [e.alias(k) for k, e in (observe or {}).items()]
     seen = Observation(f"{contract.name}-{uuid.uuid4().hex[:8]}")
-    release = new_release(spark, path)
-    writer = staged.observe(seen, F.count(F.lit(1)).alias("rows"), *exprs).write
+    apart = [c for c in partition_by or [] if c not in names]
+    writer = df.select(*names, *apart).observe(seen, F.count(F.lit(1)).alias("rows"), *exprs).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{release}/rows")
+    writer.parquet(path)
     failed = {k: v for k, v in seen.get.items() if k.startswith("not_null:") and v}
     if failed:
-        discard(spark, release)
+        discard(df.sparkSession, path)
         detail = ", ".join(f"{k}={v}" for k, v in failed.items())
         raise ContractViolation(f"{contract.name} refused: {detail}")
+    return seen.get
+
+
+def write_checked(df: DataFrame, path: str, contract: TableContract,
+                  partition_by: list[str] | None = None,
+                  observe: dict[str, Column] | None = None,
+                  metrics_out: dict | None = None) -> DataFrame:
+    """Write ``df`` as the next release below ``path`` if it passes its
+    contract check (see ``write_rows``); returns the written table.  A failing
+    table is never published: readers keep the previous release."""
+    spark = df.sparkSession
+    release = new_release(spark, path)
+    metrics = write_rows(df, f"{release}/rows", contract, partition_by, observe)
     publish(spark, release)
     if metrics_out is not None:
-        metrics_out.update(seen.get)
-    return spark.read.schema(contract.schema).parquet(f"{release}/rows").select(names)
+        metrics_out.update(metrics)
+    return read_checked(spark, path, contract)
 
 
 def read_checked(spark: SparkSession, path: str, contract: TableContract) -> DataFrame | None:

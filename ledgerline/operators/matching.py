@@ -11,7 +11,7 @@ invoices within a few days, not by the vendor's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL
@@ -59,6 +59,39 @@ def duplicate_pairs(invoices: DataFrame, days: int = 3) -> DataFrame:
                     .cast("int").alias("days_apart"))
 
 
+def duplicate_partners(invoices: DataFrame, days: int = 3) -> DataFrame:
+    """Every invoice that is in a pair of ``duplicate_pairs``, with the number of
+    its partners by id (``earlier_partners``, ``later_partners``) and, if the input
+    has ``status``, by payment (``paid_partners``, ``unpaid_partners``).
+
+    No pair is formed.  Days without another invoice near them are left out first,
+    from one row per vendor, amount and day.  The invoices that stay then visit
+    each day in reach, where running counts over ids tell how many they meet, so
+    the work grows with the invoices and not with their pairs."""
+    group = ["vendor_id", "amount"]
+    base = invoices.where("invoice_date is not null")
+    by_day = Window.partitionBy(*group).orderBy("invoice_date")
+    busy = (base.groupBy(*group, "invoice_date").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("since", F.datediff("invoice_date", F.lag("invoice_date").over(by_day)))
+                .withColumn("until", F.datediff(F.lead("invoice_date").over(by_day), "invoice_date"))
+                .where((F.col("n") > 1) | (F.col("since") <= days) | (F.col("until") <= days)))
+    near = base.join(busy.select(*group, "invoice_date"), [*group, "invoice_date"], "left_semi").select(invoices.columns)
+    visits = near.withColumn("step", F.explode(F.sequence(F.lit(-days), F.lit(days)))) \
+                 .withColumn("day", F.date_add("invoice_date", F.col("step")))
+    lives = (F.col("step") == 0).cast("int")
+    day = [*group, "day"]
+    up_to = Window.partitionBy(*day).orderBy("invoice_id")
+    same, whole = Window.partitionBy(*day, "invoice_id"), Window.partitionBy(*day)
+    met = {"earlier_partners": F.sum(lives).over(up_to) - F.sum(lives).over(same),
+           "later_partners": F.sum(lives).over(whole) - F.sum(lives).over(up_to)}
+    if "status" in invoices.columns:
+        paid = lives * (F.col("status") == "Paid").cast("int")
+        met["paid_partners"] = F.sum(paid).over(whole) - F.sum(paid).over(same)
+        met["unpaid_partners"] = F.sum(lives - paid).over(whole) - F.sum(lives - paid).over(same)
+    return (visits.withColumns(met).groupBy(*invoices.columns).agg(*[F.sum(c).alias(c) for c in met])
+                  .where("earlier_partners + later_partners > 0"))
+
+
 def duplicate_pairs_with_new(new: DataFrame, old: DataFrame | None, days: int = 3) -> DataFrame:
     """Pairs as in ``duplicate_pairs`` that involve at least one row of
     ``new``, between ``new`` and ``new`` or ``old``.  Only new rows probe,

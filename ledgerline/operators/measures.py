@@ -10,12 +10,13 @@ dimensions broadcast them only after a bounded row count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import (DEFAULT_AS_OF, aging_bucket, aging_sort, as_date,
                                         days_overdue)
 from ledgerline.functions.money import TOTAL
+from ledgerline.operators.matching import duplicate_partners, match_core
 from ledgerline.operators.sequencing import running_total
 from ledgerline.operators.sizing import bounded_broadcast
 
@@ -29,10 +30,21 @@ def _attach_vendor(fact: DataFrame, dim_vendor: DataFrame, attrs: list[str]) ->
     return fact.join(dim, fact["vendor_key"] == dim["_vk"], "left").drop("_vk")
 
 
-def _apply_filters(df: DataFrame, filters: dict[str, list] | None) -> DataFrame:
+def sliced(fact: DataFrame, date: str, dim_vendor: DataFrame | None = None, by: list[str] | None = None,
+           filters: dict[str, list] | None = None, dates: tuple | None = None) -> DataFrame:
+    """The rows of a fact that a dashboard's slicers leave, with the vendor
+    attributes ``by`` attached.
+
+    ``filters`` restricts attributes to listed values, whether they are in ``by``
+    or not: columns of the fact itself, or of the vendor version bound to it.
+    ``dates`` is a first and last day of the fact's own ``date``, both included."""
+    if dates is not None:
+        fact = fact.filter(F.col(date).between(*[as_date(d) for d in dates]))
+    wanted = dict.fromkeys([*(by or []), *(filters or {})])
+    fact = _attach_vendor(fact, dim_vendor, [c for c in wanted if c not in fact.columns])
     for col, values in (filters or {}).items():
-        df = df.filter(F.col(col).isin(list(values)))
-    return df
+        fact = fact.filter(F.col(col).isin(list(values)))
+    return fact
 
 
 def _invoice_measures(as_of) -> list[Column]:
@@ -55,14 +67,18 @@ def _pct_overdue() -> Column:
 def slice_measures(fact_invoice: DataFrame, fact_payment: DataFrame, dim_vendor: DataFrame,
                    by: list[str], time_grain: str | None = MONTH,
                    as_of=DEFAULT_AS_OF, filters: dict[str, list] | None = None,
-                   invoice_date: str = "invoice_date") -> DataFrame:
+                   invoice_date: str = "invoice_date", dates: tuple | None = None,
+                   accounts: DataFrame | None = None) -> DataFrame:
     """Invoice and payment measures per ``by`` (vendor attributes of the
     bound version) and, optionally, per month of each fact's own date
-    (``invoice_date`` may be ``due_date``).  ``filters`` restricts vendor
-    attributes to listed values.  One row per slice present in either
-    fact; sums over no rows are NULL and counts 0."""
-    inv = _apply_filters(_attach_vendor(fact_invoice, dim_vendor, by), filters)
-    pay = _apply_filters(_attach_vendor(fact_payment, dim_vendor, by), filters)
+    (``invoice_date`` may be ``due_date``).  ``filters`` and ``dates`` restrict
+    both facts (see ``sliced``); ``accounts``, rows of the account dimension,
+    restricts invoices, as payments have no account.  One row per slice present
+    in either fact; sums over no rows are NULL and counts 0."""
+    if accounts is not None:
+        fact_invoice = fact_invoice.join(accounts.select("account_key"), "account_key", "left_semi")
+    inv = sliced(fact_invoice, invoice_date, dim_vendor, by, filters, dates)
+    pay = sliced(fact_payment, "payment_date", dim_vendor, by, filters, dates)
     keys = list(by)
     if time_grain:
         inv = inv.withColumn(MONTH, F.trunc(invoice_date, "month"))
@@ -88,13 +104,12 @@ def invoice_measures_by_slice(fact_invoice: DataFrame, fact_payment: DataFrame,
 
 
 def ap_kpis(fact_invoice: DataFrame, fact_payment: DataFrame, as_of=DEFAULT_AS_OF,
-            dim_vendor: DataFrame | None = None, filters: dict[str, list] | None = None) -> DataFrame:
+            dim_vendor: DataFrame | None = None, filters: dict[str, list] | None = None,
+            dates: tuple | None = None) -> DataFrame:
     """One row: outstanding, overdue, overdue share, mean days to pay and
     overdue invoice count."""
-    inv, pay = fact_invoice, fact_payment
-    if filters:
-        inv = _apply_filters(_attach_vendor(inv, dim_vendor, list(filters)), filters)
-        pay = _apply_filters(_attach_vendor(pay, dim_vendor, list(filters)), filters)
+    inv = sliced(fact_invoice, "invoice_date", dim_vendor, filters=filters, dates=dates)
+    pay = sliced(fact_payment, "payment_date", dim_vendor, filters=filters, dates=dates)
     i = inv.agg(*_invoice_measures(as_of)[2:])
     p = pay.agg(F.avg("days_to_pay").alias("avg_dpo"))
     # Both sides are single rows.
@@ -115,19 +130,24 @@ def invoice_aging_columns(fact_invoice: DataFrame, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def outstanding_by_bucket(fact_invoice: DataFrame, dim_vendor: DataFrame,
-                          as_of=DEFAULT_AS_OF, filters: dict[str, list] | None = None) -> DataFrame:
+                          as_of=DEFAULT_AS_OF, filters: dict[str, list] | None = None,
+                          dates: tuple | None = None) -> DataFrame:
     """Outstanding USD per (region, category, aging bucket) of the vendor
     version bound to each unpaid invoice."""
     unpaid = fact_invoice.filter(F.col("status") == "Unpaid")
-    j = _apply_filters(_attach_vendor(unpaid, dim_vendor, ["region", "category"]), filters)
+    j = sliced(unpaid, "invoice_date", dim_vendor, ["region", "category"], filters, dates)
     j = j.withColumn("aging_bucket", aging_bucket(days_overdue("due_date", as_of)))
     return (j.groupBy("region", "category", "aging_bucket")
              .agg(F.sum("amount_usd").cast(TOTAL).alias("outstanding_usd"),
                   F.count(F.lit(1)).cast("long").alias("invoice_count")))
 
 
-def monthly_invoiced_vs_paid(fact_invoice: DataFrame, fact_payment: DataFrame) -> DataFrame:
+def monthly_invoiced_vs_paid(fact_invoice: DataFrame, fact_payment: DataFrame,
+                             dim_vendor: DataFrame | None = None, filters: dict[str, list] | None = None,
+                             dates: tuple | None = None) -> DataFrame:
     """USD invoiced by invoice month beside USD paid by payment month."""
+    fact_invoice = sliced(fact_invoice, "invoice_date", dim_vendor, filters=filters, dates=dates)
+    fact_payment = sliced(fact_payment, "payment_date", dim_vendor, filters=filters, dates=dates)
     i = (fact_invoice.groupBy(F.trunc("invoice_date", "month").alias(MONTH))
          .agg(F.sum("amount_usd").cast(TOTAL).alias("total_invoiced")))
     p = (fact_payment.groupBy(F.trunc("payment_date", "month").alias(MONTH))
@@ -136,9 +156,12 @@ def monthly_invoiced_vs_paid(fact_invoice: DataFrame, fact_payment: DataFrame) -
 
 
 def top_overdue_invoices(fact_invoice: DataFrame, dim_vendor: DataFrame,
-                         as_of=DEFAULT_AS_OF, k: int | None = 10) -> DataFrame:
+                         as_of=DEFAULT_AS_OF, k: int | None = 10,
+                         filters: dict[str, list] | None = None, dates: tuple | None = None) -> DataFrame:
     """The ``k`` most overdue unpaid invoices (all when ``k`` is None),
     ties by invoice id.  The limit is the feature: a top-k table."""
+    fact_invoice = sliced(fact_invoice, "invoice_date", dim_vendor, filters=filters, dates=dates).select(
+        fact_invoice.columns)
     od = fact_invoice.filter((F.col("status") == "Unpaid") & (F.col("due_date") < as_date(as_of)))
     od = od.withColumn("days_overdue", days_overdue("due_date", as_of))
     ordered = od.orderBy(F.desc("days_overdue"), F.asc("invoice_id"))
@@ -149,22 +172,29 @@ def top_overdue_invoices(fact_invoice: DataFrame, dim_vendor: DataFrame,
                     "amount_usd").orderBy(F.desc("days_overdue"), F.asc("invoice_id"))
 
 
-def risk_kpis(pairs_view: DataFrame, match_view: DataFrame) -> DataFrame:
-    """One row: duplicate pair count and exposure, match exceptions."""
-    d = pairs_view.agg(F.count(F.lit(1)).cast("long").alias("duplicate_pair_count"),
-                       F.sum("exposure_usd").cast(TOTAL).alias("duplicate_exposure"))
-    m = match_view.agg(F.count_if(F.col("match_status") == "Exception - Review")
-                       .cast("long").alias("match_exceptions"))
+def risk_kpis(fact_invoice: DataFrame, fact_po: DataFrame, dim_vendor: DataFrame | None = None,
+              filters: dict[str, list] | None = None, dates: tuple | None = None) -> DataFrame:
+    """One row: duplicate pairs and their exposure, match exceptions.
+
+    A pair counts by the date and vendor version of its first invoice, a purchase
+    order by its own.  Pairs are counted per invoice and never formed."""
+    first = sliced(duplicate_partners(fact_invoice), "invoice_date", dim_vendor, filters=filters, dates=dates)
+    d = first.agg(F.coalesce(F.sum("later_partners"), F.lit(0)).cast("long").alias("duplicate_pair_count"),
+                  F.sum(F.when(F.col("later_partners") > 0, F.col("later_partners") * F.col("amount_usd")))
+                  .cast(TOTAL).alias("duplicate_exposure"))
+    orders = sliced(fact_po, "po_date", dim_vendor, filters=filters, dates=dates)
+    m = match_core(fact_invoice.select("po_id", "invoice_id", "amount"), orders.select("po_id", "po_amount")).agg(
+        F.count_if("_exception").cast("long").alias("match_exceptions"))
     return d.crossJoin(m)
 
 
 def vendor_pareto(fact_invoice: DataFrame, dim_vendor: DataFrame,
-                  filters: dict[str, list] | None = None) -> DataFrame:
+                  filters: dict[str, list] | None = None, dates: tuple | None = None) -> DataFrame:
     """Spend per vendor name (of the bound version; equal names merge) and
     the share of all spend held by names spending at least as much.  Names
     with equal spend share one value, so the running sum runs over the
     distinct spend values, then joins back."""
-    j = _apply_filters(_attach_vendor(fact_invoice, dim_vendor, ["vendor_name"]), filters)
+    j = sliced(fact_invoice, "invoice_date", dim_vendor, ["vendor_name"], filters, dates)
     per = j.groupBy("vendor_name").agg(F.sum("amount_usd").cast(TOTAL).alias("total_invoiced"))
     levels = per.groupBy("total_invoiced").agg(F.sum("total_invoiced").alias("_level_sum"))
     cum = running_total(levels, [F.desc_nulls_last("total_invoiced")], "_level_sum",
@@ -177,9 +207,10 @@ def vendor_pareto(fact_invoice: DataFrame, dim_vendor: DataFrame,
                       .alias("cumulative_spend_pct"))
 
 
-def spend_by_category_at_invoice(fact_invoice: DataFrame, dim_vendor: DataFrame) -> DataFrame:
+def spend_by_category_at_invoice(fact_invoice: DataFrame, dim_vendor: DataFrame,
+                                 filters: dict[str, list] | None = None, dates: tuple | None = None) -> DataFrame:
     """Invoiced USD by the vendor category in force on each invoice date."""
-    j = _attach_vendor(fact_invoice, dim_vendor, ["category"])
+    j = sliced(fact_invoice, "invoice_date", dim_vendor, ["category"], filters, dates)
     return (j.groupBy("category")
              .agg(F.sum("amount_usd").cast(TOTAL).alias("total_invoiced"),
                   F.count(F.lit(1)).cast("long").alias("invoice_count")))
@@ -189,11 +220,12 @@ MATRIX_COLUMNS = (("Within tolerance", "within_tolerance"), ("Over-billed", "ove
                   ("Under-billed", "under_billed"), ("Unassessable", "unassessable"))
 
 
-def match_matrix(match_view: DataFrame) -> DataFrame:
+def match_matrix(match_view: DataFrame, filters: dict[str, list] | None = None,
+                 dates: tuple | None = None) -> DataFrame:
     """Percent variance per (vendor name, PO), one column per exception
     type.  The view has one row per PO, so this is a projection: every
     column exists even when a type never occurs, with no pivot shuffle."""
-    return match_view.select(
+    return sliced(match_view, "po_date", filters=filters, dates=dates).select(
         "vendor_name", "po_id",
         *[F.when(F.col("exception_type") == label, F.col("pct_variance"))
            .cast("decimal(12,2)").alias(name) for label, name in MATRIX_COLUMNS])
@@ -255,3 +287,102 @@ def spend_by_fiscal_period(fact_invoice: DataFrame, fact_payment: DataFrame,
                      "total_paid",
                      F.coalesce("payment_count", F.lit(0)).cast("long").alias("payment_count"))
              .orderBy(*keys))
+
+
+ALL = "All"
+
+
+def dashboard_pages(fact_invoice: DataFrame, fact_payment: DataFrame, dim_vendor: DataFrame,
+                    dates: tuple, as_of=DEFAULT_AS_OF, filters: dict[str, list] | None = None) -> DataFrame:
+    """Every state of the payables page under its slicers for one date range:
+    ``category``, ``region`` (a value or All), ``measure``, ``axis`` and ``value``.
+
+    Each fact is summed once per category, region, month and aging bucket, by its
+    own date; the few rows that leaves are then dealt to all pages they belong to."""
+    keys = ["category", "region"]
+    unpaid = F.col("status") == "Unpaid"
+    late = days_overdue("due_date", as_of)
+    inv = sliced(fact_invoice, "invoice_date", dim_vendor, keys, filters, dates).groupBy(
+        *keys, F.date_format("invoice_date", "MMM yyyy").alias(MONTH),
+        F.when(unpaid, aging_bucket(late)).alias("bucket"), (unpaid & (late > 0)).alias("overdue")).agg(
+        F.sum("amount_usd").cast(TOTAL).alias("usd"), F.count(F.lit(1)).alias("n"))
+    pay = sliced(fact_payment, "payment_date", dim_vendor, keys, filters, dates).groupBy(
+        *keys, F.date_format("payment_date", "MMM yyyy").alias(MONTH)).agg(
+        F.sum("amount_paid_usd").cast(TOTAL).alias("paid"), F.sum("days_to_pay").alias("days"),
+        F.count("days_to_pay").alias("paid_n"))
+    pages = F.array(*[F.struct(c.alias("page_category"), r.alias("page_region"))
+                      for c in (F.col("category"), F.lit(ALL)) for r in (F.col("region"), F.lit(ALL))])
+    rows = (inv.unionByName(pay, allowMissingColumns=True).withColumn("page", F.explode(pages))
+               .select(F.col("page.page_category").alias("category"), F.col("page.page_region").alias("region"),
+                       MONTH, "bucket", "overdue", "usd", "n", "paid", "days", "paid_n"))
+
+    def stacked(df: DataFrame, axis: Column, **measures: Column) -> DataFrame:
+        return df.select(*keys, axis.alias("axis"), F.inline(F.array(*[
+            F.struct(F.lit(name.replace("_", " ")).alias("measure"), value.cast("double").alias("value"))
+            for name, value in measures.items()])))
+
+    owed = F.when(F.col("bucket").isNotNull(), F.col("usd"))
+    totals = rows.groupBy(*keys).agg(
+        F.sum(owed).alias("total_outstanding"), F.sum(F.when(F.col("overdue"), F.col("usd"))).alias("total_overdue"),
+        F.coalesce(F.sum(F.when(F.col("overdue"), F.col("n"))), F.lit(0)).alias("n"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("paid_n")).alias("dpo"))
+    cards = stacked(totals, F.lit("Total"), **{
+        "Total Outstanding": F.col("total_outstanding"), "Total Overdue": F.col("total_overdue"),
+        "% Overdue": _pct_overdue(), "Avg DPO": F.col("dpo"), "Overdue Invoice Count": F.col("n")})
+    aging = stacked(rows.where("bucket is not null").groupBy(*keys, "bucket").agg(F.sum("usd").alias("usd")),
+                    F.col("bucket"), **{"Total Outstanding": F.col("usd")})
+    months = rows.groupBy(*keys, MONTH).agg(F.sum("usd").alias("usd"), F.sum("paid").alias("paid"))
+    trend = stacked(months, F.col(MONTH), **{"Total Invoiced": F.col("usd"), "Total Paid": F.col("paid")})
+    return cards.unionByName(aging).unionByName(trend.where("value is not null")).select(
+        *keys, "measure", "axis", "value")
+
+
+# Days past due after which an open balance moves to the next column.
+AGES = {0: "not_due_usd", 30: "overdue_1_30_usd", 60: "overdue_31_60_usd", 90: "overdue_61_90_usd",
+        None: "overdue_over_90_usd"}
+
+
+def balance_history(fact_invoice: DataFrame, fact_payment: DataFrame) -> DataFrame:
+    """Payables at every month end: opening, invoiced, paid and closing USD, and
+    the closing balance by how far past due it was then.
+
+    Every invoice and payment is an amount that counts from the month of its date,
+    and as older than an age from the month in which its due date passes that age.
+    So the balance above each age is a running sum over months, and no invoice is
+    looked at once per month.  A payment has the due date of its invoice."""
+    due = fact_invoice.select("invoice_id", "due_date")
+    moves = fact_invoice.select(F.trunc("invoice_date", "month").alias(MONTH), "due_date",
+                                F.col("amount_usd").alias("invoiced"), F.lit(0).cast("decimal(15,2)").alias("paid")
+                                ).unionByName(fact_payment.join(due, "invoice_id").select(
+        F.trunc("payment_date", "month").alias(MONTH), "due_date", F.lit(0).cast("decimal(15,2)").alias("invoiced"),
+        F.col("amount_paid_usd").alias("paid")))
+    # At most one row per month and due date.
+    moves = moves.groupBy(MONTH, "due_date").agg(*[F.sum(c).cast(TOTAL).alias(c) for c in ("invoiced", "paid")])
+    change = F.col("invoiced") - F.col("paid")
+    ages = [a for a in AGES if a is not None]
+    counted = moves.select(F.inline(F.array(
+        F.struct(F.col(MONTH).alias(MONTH), F.lit(None).cast("int").alias("age"), "invoiced", "paid", change.alias("usd")),
+        *[F.struct(F.greatest(MONTH, F.trunc(F.date_add("due_date", age + 1), "month")).alias(MONTH),
+                   F.lit(age).alias("age"), F.lit(0).cast(TOTAL).alias("invoiced"), F.lit(0).cast(TOTAL).alias("paid"),
+                   change.alias("usd")) for age in ages])))
+    span = moves.agg(F.min(MONTH).alias("lo"), F.max(MONTH).alias("hi")).where("lo is not null")
+    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias(MONTH))
+    per = months.join(counted.groupBy(MONTH).agg(
+        F.sum("invoiced").alias("invoiced"), F.sum("paid").alias("paid"),
+        *[F.sum(F.when(F.col("age").eqNullSafe(F.lit(a)), F.col("usd"))).alias(f"over_{a}") for a in (None, *ages)]),
+        MONTH, "left")
+    # One row per calendar month, so the running sums need no partitions.
+    so_far = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
+
+    def money(c: Column) -> Column:
+        return F.coalesce(c, F.lit(0)).cast(TOTAL)
+
+    above = {a: money(F.sum(f"over_{a}").over(so_far)) for a in (None, *ages)}
+    lower = [None, *ages]
+    split = [(above[a] - above[b] if b is not None else above[a]).cast(TOTAL).alias(name)
+             for a, (b, name) in zip(lower, AGES.items())]
+    invoiced, paid = money(F.col("invoiced")), money(F.col("paid"))
+    return per.select(F.last_day(MONTH).alias("month_end"),
+                      (above[None] - invoiced + paid).cast(TOTAL).alias("opening_usd"),
+                      invoiced.alias("invoiced_usd"), paid.alias("paid_usd"), above[None].alias("closing_usd"),
+                      *split).orderBy("month_end")

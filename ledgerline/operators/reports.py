@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.aging import (DEFAULT_AS_OF, aging_bucket, aging_sort,
                                         days_overdue)
 from ledgerline.functions.money import TOTAL, exact_ratio
-from ledgerline.operators.matching import duplicate_pairs, match_core
+from ledgerline.operators.matching import duplicate_pairs, duplicate_partners, match_core
 from ledgerline.operators.sequencing import running_total
 from ledgerline.operators.sizing import bounded_broadcast
 
@@ -291,6 +291,29 @@ def unbilled_purchase_orders(fact_po: DataFrame, fact_invoice: DataFrame) -> Dat
         "po_amount_usd", "goods_receipt_date")
 
 
+def payment_run_proposal(fact_invoice: DataFrame, fact_po: DataFrame, run_date=DEFAULT_AS_OF,
+                         days: int = 3) -> DataFrame:
+    """What the payment run of ``run_date`` does with every unpaid invoice: PAY,
+    LATER (not due yet) or HOLD, with the reasons to hold it.
+
+    An invoice is held if a suspected duplicate of it was paid or is unpaid too, or
+    if its purchase order was over-billed or never received."""
+    unpaid = fact_invoice.where("status = 'Unpaid'")
+    twins = duplicate_partners(fact_invoice.select("invoice_id", "vendor_id", "amount", "invoice_date", "status"),
+                               days).where("status = 'Unpaid'").select("invoice_id", "paid_partners", "unpaid_partners")
+    orders = match_core(fact_invoice.select("po_id", "invoice_id", "amount"),
+                        fact_po.select("po_id", "po_amount", "goods_receipt_date")).select(
+        "po_id", (F.col("pct_variance") > 5).alias("over"), F.col("goods_receipt_date").isNull().alias("missing"))
+    j = unpaid.join(twins, "invoice_id", "left").join(orders, "po_id", "left")
+    reasons = F.concat_ws(",", *[F.when(c, F.lit(name)) for name, c in (
+        ("PAID_DUPLICATE", F.col("paid_partners") > 0), ("UNPAID_DUPLICATE", F.col("unpaid_partners") > 0),
+        ("OVER_BILLED", F.col("over")), ("NO_GOODS_RECEIPT", F.col("missing")))])
+    return j.withColumn("hold_reasons", F.nullif(reasons, F.lit(""))).select(
+        "invoice_id", "vendor_id", "due_date", "amount", "currency", "amount_usd", "hold_reasons",
+        F.when(F.col("hold_reasons").isNotNull(), F.lit("HOLD"))
+         .when(F.col("due_date") > F.lit(run_date), F.lit("LATER")).otherwise(F.lit("PAY")).alias("decision"))
+
+
 def variance_attribution(fact_invoice: DataFrame, fact_po: DataFrame,
                          days: int = 3) -> DataFrame:
     """Match exceptions recomputed without the second invoice of every
@@ -298,7 +321,7 @@ def variance_attribution(fact_invoice: DataFrame, fact_po: DataFrame,
     billing, one that stays is mispricing."""
     pos = fact_po.select("po_id", "vendor_id", "po_amount")
     inv = fact_invoice.select("po_id", "invoice_id", "amount", "vendor_id", "invoice_date")
-    seconds = duplicate_pairs(inv, days).select(F.col("b_invoice_id").alias("invoice_id")).distinct()
+    seconds = duplicate_partners(inv, days).where("earlier_partners > 0").select("invoice_id")
     clean_inv = inv.join(seconds, "invoice_id", "left_anti")
     all_run = match_core(inv.select("po_id", "invoice_id", "amount"), pos) \
         .filter("_exception").select("po_id", "vendor_id",
@@ -431,11 +454,11 @@ def vendor_risk_scorecard(fact_invoice: DataFrame, fact_payment: DataFrame,
     owed = (fact_invoice.groupBy("vendor_id")
             .agg(F.sum(F.when(unpaid, F.col("amount_usd"))).cast(TOTAL).alias("outstanding_usd"),
                  F.sum(F.when(overdue, F.col("amount_usd"))).cast(TOTAL).alias("overdue_usd")))
-    dups = (duplicate_pairs(fact_invoice.select("invoice_id", "vendor_id", "amount",
-                                                "amount_usd", "invoice_date"), days)
-            .groupBy(F.col("a_vendor_id").alias("vendor_id"))
-            .agg(F.count(F.lit(1)).alias("duplicate_pairs"),
-                 F.sum("a_amount_usd").cast(TOTAL).alias("duplicate_exposure_usd")))
+    dups = (duplicate_partners(fact_invoice.select("invoice_id", "vendor_id", "amount",
+                                                   "amount_usd", "invoice_date"), days)
+            .where("later_partners > 0").groupBy("vendor_id")
+            .agg(F.sum("later_partners").alias("duplicate_pairs"),
+                 F.sum(F.col("later_partners") * F.col("amount_usd")).cast(TOTAL).alias("duplicate_exposure_usd")))
     exc = (match_core(fact_invoice.select("po_id", "invoice_id", "amount"),
                       fact_po.select("po_id", "vendor_id", "po_amount"))
            .filter("_exception").groupBy("vendor_id")

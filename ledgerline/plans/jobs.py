@@ -19,6 +19,9 @@ from ledgerline.plans.warehouse import warehouse_for
 from ledgerline.sources import extracts
 from ledgerline.streaming import jobs as streams
 
+# The fiscal year that ends with the extracts.
+FISCAL_YEAR = ("2025-04-01", "2026-03-31")
+
 
 def _warehouse(spark: SparkSession, data_dir: str):
     return warehouse_for(spark, data_dir)
@@ -170,6 +173,12 @@ def variance_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.variance_attribution(g.table("fact_invoice"), g.table("fact_purchase_order"))
 
 
+def payment_run_proposal(spark: SparkSession, data_dir: str, run_date=DEFAULT_AS_OF) -> DataFrame:
+    """Whether the next payment run pays, defers or holds each unpaid invoice."""
+    g = _warehouse(spark, data_dir)
+    return reports.payment_run_proposal(g.table("fact_invoice"), g.table("fact_purchase_order"), run_date)
+
+
 def vendor_risk_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per billed vendor combining spend, speed, exposure and exceptions."""
     g = _warehouse(spark, data_dir)
@@ -214,8 +223,22 @@ def top_overdue_invoices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate pair count and exposure, and match exceptions, in one row."""
-    return measures.risk_kpis(duplicate_pairs_view(spark, data_dir),
-                              three_way_match_view(spark, data_dir))
+    g = _warehouse(spark, data_dir)
+    return measures.risk_kpis(g.table("fact_invoice"), g.table("fact_purchase_order"))
+
+
+def ap_dashboard_pages(spark: SparkSession, data_dir: str, dates: tuple = FISCAL_YEAR,
+                       as_of=DEFAULT_AS_OF, filters: dict[str, list] | None = None) -> DataFrame:
+    """The payables page for a date range under every choice of category and region."""
+    g = _warehouse(spark, data_dir)
+    return measures.dashboard_pages(g.table("fact_invoice"), g.table("fact_payment"), g.table("dim_vendor"),
+                                    dates, as_of, filters)
+
+
+def payables_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, invoiced, paid and closing payables per month, aged as they stood then."""
+    g = _warehouse(spark, data_dir)
+    return measures.balance_history(g.table("fact_invoice"), g.table("fact_payment"))
 
 
 def vendor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
