@@ -11,6 +11,7 @@ one, as versions of an article share its sections.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -44,7 +45,13 @@ MARKS = re.compile(
     r"navigation|breadcrumbs?|footer|masthead|comments?|disqus|respond|replies|related|recommended|share|"
     r"sharing|social|widgets?|toolbar|pagination|pager|login|signup|search|contentinfo|complementary|"
     r"skip|copyright)(?:[^a-z]|$)")
+# Class names that say something about an element rather than what it is.
+STATES = re.compile(r"(?<!\S)(?:has|no|not|with|without|is|hide)-\S+|"
+                    r"(?<!\S)(?!related|recommended|sponsor|promo|comment|ad)\S*-(?:article|story|main)(?!\S)")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# A form that opens before the article's first heading or part and closes after.
+WRAPPING_FORM = re.compile(r"<form\b(?:(?!</?form\b).)*?<(?:article|main|h1)\b", re.I | re.S)
+FORM_TAG = re.compile(r"</?form\b[^>]*>", re.I)
 
 
 class Subtree(NamedTuple):
@@ -84,7 +91,7 @@ class _Reader(HTMLParser):
         if not dropped and tag not in ("html", "body", "article", "main") or region == "article":
             values = {k: v or "" for k, v in attrs}
             named = " ".join(values.get(k, "") for k in ("class", "id", "role"))
-            named = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()
+            named = STATES.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower())
             dropped = (dropped or tag in DROPPED or (tag == "header" and region != "article")
                        or "hidden" in values or values.get("aria-hidden") == "true"
                        or bool(named.strip() and MARKS.search(named))
@@ -116,16 +123,24 @@ class _Reader(HTMLParser):
 def read_page(html: str) -> tuple[list[str], list[Subtree]]:
     """The text blocks of a page's article (or its main part, or its body) and
     the container subtrees among them, small ones only: a subtree with half of
-    the text is the article itself."""
+    the text is the article itself.
+
+    A form around the article is the page's own and not dropped.  An article or
+    main part with less than a quarter of the text is a teaser: then the rest
+    counts as well."""
+    if WRAPPING_FORM.search(html):
+        html = FORM_TAG.sub("", html)
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
     while reader.open:
         reader.handle_endtag(reader.open[-1][0])
-    regions = {region for _, region in reader.blocks}
-    kept = next((r for r in ("article", "main") if r in regions), "")
-    at = [i for i, (_, region) in enumerate(reader.blocks) if region == kept]
+    lengths = Counter()
+    for text, region in reader.blocks:
+        lengths[region] += len(text)
+    kept = next((r for r in ("article", "main") if lengths[r] * 4 >= lengths.total() > 0), None)
+    at = [i for i, (_, region) in enumerate(reader.blocks) if kept in (None, region)]
     place = {old: new for new, old in enumerate(at)}
     blocks = [reader.blocks[i][0] for i in at]
     half = sum(map(len, blocks)) / 2
@@ -143,58 +158,56 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
     joined by line breaks; one row per input row.
 
     A null or empty page has an empty text.  Pages without a host share one.
-    Copies of a page, edited or not, count once when templates are sought."""
+    Copies of a page, edited or not, count once when templates are sought.  Every
+    page is parsed once; its blocks are kept, and only hosts with templates have
+    some of them removed."""
+    spark = pages.sparkSession
+    types = pages.select("page_id", "url").schema
     sited = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                          F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)),
                                     F.lit("")).alias("host"))
 
-    def subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parsed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for host, html in zip(frame["host"], frame["html"]):
-                blocks, found = read_page(html)
-                if blocks:
-                    text = "\n".join(blocks)
-                    rows.append((host, hash_text(text), text, list({s.digest for s in found})))
-            yield pd.DataFrame(rows, columns=["host", "body", "text", "digests"])
-
-    work = new_work_dir(pages.sparkSession, "page-text")
-    sited.select("host", "html").mapInPandas(
-        subtrees, "host string, body long, text string, digests array<long>").write.parquet(work)
-    read = pages.sparkSession.read.parquet(work)
+            found = [read_page(html) for html in frame["html"]]
+            yield frame.drop(columns="html").assign(
+                body=[hash_text("\n".join(blocks)) for blocks, _ in found], blocks=[blocks for blocks, _ in found],
+                **{f: [[getattr(s, f) for s in subtrees] for _, subtrees in found] for f in Subtree._fields})
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in types)
+    work = new_work_dir(spark, "page-text")
+    (sited.select("page_id", "url", "host", "html")
+          .mapInPandas(parsed, f"{schema}, host string, body long, blocks array<string>, "
+                               "digest array<long>, first array<int>, end array<int>")
+          .write.parquet(f"{work}/pages"))
+    read = spark.read.parquet(f"{work}/pages")
     # Only hosts with a subtree on several pages need their pages compared.
-    held = read.select("host", "body", F.explode("digests").alias("digest")).distinct()
-    often = held.groupBy("host", "digest").count().where(F.col("count") >= template_pages)
-    asked = read.join(often.select("host").distinct(), "host", "left_semi")
+    held = read.select("host", "body", F.explode("digest").alias("digest")).distinct()
+    held.groupBy("host", "digest").count().where(F.col("count") >= template_pages).write.parquet(f"{work}/often")
+    often = spark.read.parquet(f"{work}/often")
+    text = F.array_join("blocks", "\n").alias("text")
     if often.isEmpty():
-        templates = often.groupBy("host").agg(F.collect_list("digest").alias("templates"))
-    else:
-        bodies = asked.groupBy(F.col("body").alias("doc_id")).agg(F.min("text").alias("text"))
-        groups = group_near_duplicates(bodies).select(F.col("doc_id").alias("body"), "component_id")
-        sizes = asked.select("host", "body").join(groups, "body").groupBy("host").agg(
-            F.count_distinct("component_id").alias("n_pages"))
-        templates = (held.join(often.drop("count"), ["host", "digest"]).join(groups, "body")
-                         .groupBy("host", "digest").agg(F.count_distinct("component_id").alias("n"))
-                         .join(sizes, "host")
-                         .where((F.col("n") >= template_pages) & (F.col("n") >= F.col("n_pages") * template_share))
-                         .groupBy("host").agg(F.collect_list("digest").alias("templates")))
-    types = pages.select("page_id", "url").schema
-
-    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = []
-            for html, known in zip(frame["html"], frame["templates"]):
-                blocks, found = read_page(html)
-                known = set(known) if known is not None else ()
-                gone = {i for s in found if s.digest in known for i in range(s.first, s.end)}
-                out.append("\n".join(b for i, b in enumerate(blocks) if i not in gone))
-            yield frame[["page_id", "url"]].assign(text=out)
-
-    # Pages of one host are dealt to many tasks, each with a copy of its templates.
-    sited = sited.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
-    templates = templates.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return sited.join(templates, ["host", "share"], "left").select("page_id", "url", "html", "templates").mapInPandas(
-        texts, types.add("text", "string"))
+        return read.select("page_id", "url", text)
+    asked = read.join(often.select("host").distinct(), "host", "left_semi")
+    bodies = asked.select(F.col("body").alias("doc_id"), text).groupBy("doc_id").agg(F.min("text").alias("text"))
+    groups = group_near_duplicates(bodies).select(F.col("doc_id").alias("body"), "component_id")
+    sizes = asked.select("host", "body").join(groups, "body").groupBy("host").agg(
+        F.count_distinct("component_id").alias("n_pages"))
+    (held.join(often.drop("count"), ["host", "digest"]).join(groups, "body")
+         .groupBy("host", "digest").agg(F.count_distinct("component_id").alias("n"))
+         .join(sizes, "host")
+         .where((F.col("n") >= template_pages) & (F.col("n") >= F.col("n_pages") * template_share))
+         .groupBy("host").agg(F.collect_list("digest").alias("templates"))
+         # Pages of one host are dealt to many tasks, each with a copy of its templates.
+         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+         .write.parquet(f"{work}/templates"))
+    templates = spark.read.parquet(f"{work}/templates")
+    shared = read.withColumn("share", F.pmod(F.col("body"), F.lit(SHARES)).cast("int"))
+    gone = F.filter(F.arrays_zip("digest", "first", "end"), lambda s: F.array_contains("templates", s["digest"]))
+    left = F.filter("blocks", lambda b, i: ~F.exists("gone", lambda s: (i >= s["first"]) & (i < s["end"])))
+    return (shared.join(templates, ["host", "share"], "left")
+                  .withColumn("gone", F.coalesce(gone, F.array().cast("array<struct<digest:long,first:int,end:int>>")))
+                  .select("page_id", "url", F.array_join(left, "\n").alias("text")))
 
 
 def hash_text(text: str) -> int:
