@@ -162,14 +162,30 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
                         ).write.parquet(f"{work}/chains")
     chained = spark.read.parquet(f"{work}/chains")
 
-    def part(at: str) -> str:
-        """The words of a chain with a margin on both sides."""
-        return (f"slice(words, greatest({at}[0] - {LONGEST_GAP}, 0) + 1, {at}[size({at}) - 1] + "
-                f"{SEED + LONGEST_GAP} - greatest({at}[0] - {LONGEST_GAP}, 0))")
-
-    both = (chained.join(worded, "doc_id").withColumn("a", F.expr(part("here"))).drop("words")
-                   .join(worded.withColumnRenamed("doc_id", "source_id"), "source_id")
-                   .withColumn("b", F.expr(part("there"))).drop("words"))
+    # Chains ask for the words around them on both sides.  Whole texts are moved
+    # once to meet the places asked for, each listed once however many chains
+    # lead there; only the words cut out go on.
+    for side, at in (("a", "here"), ("b", "there")):
+        first = F.greatest(F.element_at(at, 1) - LONGEST_GAP, F.lit(0))
+        chained = chained.withColumn(f"first_{side}", first).withColumn(
+            f"n_{side}", F.element_at(at, -1) + SEED + LONGEST_GAP - F.col(f"first_{side}"))
+    places = chained.select("doc_id", F.col("first_a").alias("first"), F.col("n_a").alias("n")).union(
+        chained.select("source_id", "first_b", "n_b")).distinct()
+    asked = places.groupBy(F.col("doc_id").alias("held_in")).agg(F.collect_list(F.struct("first", "n")).alias("places"))
+    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    (texts.join(asked, texts["doc_id"] == asked["held_in"])
+          .select("held_in", words_of(F.col("text")).alias("words"), "places")
+          .select("held_in", F.inline(F.transform("places", lambda p: F.struct(
+              p["first"].alias("first"), p["n"].alias("n"),
+              F.array_join(F.slice("words", p["first"] + 1, p["n"]), " ").alias("cut")))))
+          .write.parquet(f"{work}/cuts"))
+    cuts = spark.read.parquet(f"{work}/cuts")
+    both = chained
+    for side, doc in (("a", "doc_id"), ("b", "source_id")):
+        both = both.join(cuts.select(F.col("held_in").alias(doc), F.col("first").alias(f"first_{side}"),
+                                     F.col("n").alias(f"n_{side}"), F.split("cut", " ").alias(side)),
+                         [doc, f"first_{side}", f"n_{side}"])
+    both = both.select("doc_id", "source_id", "here", "there", "a", "b")
 
     def aligned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
