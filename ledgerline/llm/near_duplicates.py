@@ -98,20 +98,17 @@ def _with_bands(sets: DataFrame) -> DataFrame:
                                    "set_b long, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Pairs (``a``, ``b``) whose full sets are similar enough."""
-    def sets_of(side: str) -> DataFrame:
-        wanted = pairs.select(F.col(side).alias("doc_id")).distinct()
-        texts = docs.join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-        return texts.select(F.col("doc_id").alias(side), shingle_set(F.col("text"), words).alias(f"set_{side}"))
-
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """Pairs (``a``, ``b``) whose full sets are similar enough.  Texts travel to
+    their pairs and are cut into shingles there, as they take less room."""
+    sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
+    met = pairs.join(sides[1], "b").join(sides[0], "a").select(
+        "a", "b", *[shingle_set(F.col(f"text_{side}"), words).alias(f"set_{side}") for side in "ab"])
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sets_of("b"), "b").join(sets_of("a"), "a")
-                 .where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent)
-                 .select("a", "b"))
+    return met.where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent).select("a", "b")
 
 
-def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int, words: int = WORDS) -> DataFrame:
+def _rare_meetings(nodes: DataFrame, texts: DataFrame, percent: int, words: int = WORDS) -> DataFrame:
     """Pairs of ``nodes`` of different components that may be similar enough.
 
     Both sets list their shingles from the rarest on.  At the first one that
@@ -120,9 +117,7 @@ def _rare_meetings(nodes: DataFrame, docs: DataFrame, percent: int, words: int =
     and a larger one for a partner that isn't smaller.  Copies of one text that
     were edited too much to be linked use up these places with their edits, so
     they don't meet."""
-    sets = (docs.join(nodes, docs["doc_id"] == nodes["node"]).groupBy("node", "component")
-                .agg(F.min("text").alias("text"))
-                .select("node", "component", shingle_set(F.col("text"), words).alias("shingles")))
+    sets = texts.join(nodes, texts["doc_id"] == nodes["node"]).select("node", "component", shingle_set(F.col("text"), words).alias("shingles"))
     terms = sets.select("node", "component", F.size("shingles").alias("n"),
                         F.explode_outer("shingles").alias("shingle"))
     common = terms.groupBy("shingle").count().where("count > 1")
@@ -172,6 +167,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     met_in.drop("count").join(central, "node").write.parquet(f"{work}/buckets")
     buckets = spark.read.parquet(f"{work}/buckets").withColumn("component", F.col("node"))
 
+    # Of all texts, only those of candidates are needed from here on.
+    candidates = buckets.select("node").distinct()
+    (docs.join(candidates, docs["doc_id"] == candidates["node"]).groupBy("doc_id").agg(F.min("text").alias("text"))
+         .write.parquet(f"{work}/texts"))
+    texts = spark.read.parquet(f"{work}/texts")
+
     links = tested = None
     for draw in range(LEADERS + 1):
         # Buckets that hold one component need no more comparisons.
@@ -187,14 +188,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
                           .select(F.col("leader.leader").alias("a"), F.col("node").alias("b")))
         else:
             met = _rare_meetings(buckets.join(open_.select("band"), "band")
-                                        .select("node", "component").distinct(), docs, percent, words)
+                                        .select("node", "component").distinct(), texts, percent, words)
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
             met = met.join(tested, ["a", "b"], "left_anti")
         met.write.parquet(f"{work}/met-{draw}")
         met = spark.read.parquet(f"{work}/met-{draw}")
         tested = met if tested is None else tested.unionByName(met)
-        _confirmed(met, docs, percent, words).write.parquet(f"{work}/links-{draw}")
+        _confirmed(met, texts, percent, words).write.parquet(f"{work}/links-{draw}")
         found = spark.read.parquet(f"{work}/links-{draw}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
