@@ -165,10 +165,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, by shingles of five words;
-    all columns stay, and so do documents without an id."""
-    groups = near_duplicates.group_near_duplicates(docs, words=5)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    all columns stay.  Documents are told apart by id and text, so different texts
+    under one id are judged apart, and of rows equal in both one stays."""
+    key = F.xxhash64("doc_id", "text", F.col("text").isNull())
+    groups = near_duplicates.group_near_duplicates(docs.select(key.alias("doc_id"), "text"), words=5)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone")).distinct()
+    left = docs.withColumn("row_key", key).join(gone, F.col("row_key") == F.col("gone"), "left_anti")
+    repeated = docs.groupBy(key.alias("again")).count().where("count > 1").select("again")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    same = F.col("row_key") == F.col("again")
+    return left.join(repeated, same, "left_anti").unionByName(
+        left.join(repeated, same, "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

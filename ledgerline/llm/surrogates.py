@@ -61,7 +61,14 @@ def _name_letter(at: Column, of: Column, draw: Column) -> Column:
 
 
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of an entity; another one per ``attempt``."""
+    """The surrogate of an entity; another one per ``attempt``.  Names, addresses
+    and secrets get longer after a few attempts, as short ones run out."""
+    longer = F.greatest(attempt - 3, F.lit(0))
+    fixed = "|".join(f"(?:{PATTERNS[k]})" for k in ("access key", "ip", "phone", "card"))
+    whole = entity
+    entity = F.when(longer == 0, whole).when(whole.rlike(f"^(?:{PATTERNS['email']})$"), F.concat(
+        F.repeat(F.lit("a"), longer), whole)).when(whole.rlike(f"^(?:{fixed}|{PATTERNS['person']})$"), whole).otherwise(
+        F.concat(whole, F.repeat(F.when(whole.rlike(r"\d$"), "0").otherwise("a"), longer)))
     # Two hex digits per character, from as many keyed digests as it needs.
     stream = F.array_join(F.transform(
         F.sequence(F.lit(0), F.length(entity).cast("int")), lambda block: F.when(
@@ -82,7 +89,8 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     words = F.split(F.regexp_replace(entity, rf"^{_TITLE} ", ""), " ")
     # Each word has its own draw: a surname alone agrees with the full name.
     names = F.transform(words, lambda w, at: F.concat(
-        each(w, F.sha2(F.concat_ws("|", F.lit(key), attempt, w), 256), _name_letter),
+        each(F.concat(w, F.repeat(F.when(w.rlike("[а-яё]"), "а").otherwise("a"), longer)),
+             F.sha2(F.concat_ws("|", F.lit(key), attempt, w), 256), _name_letter),
         F.when((at == 0) & (F.size(words) > 1), F.when(w.rlike("[а-яё]"), F.when(
             title.rlike(f"^(?:{FEMALE_TITLES})"), "на").otherwise("н")).otherwise(F.when(
                 title.rlike(f"^(?:{FEMALE_TITLES})"), "na").otherwise("n"))).otherwise("")))

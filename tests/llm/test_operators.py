@@ -307,3 +307,33 @@ def test_odd_rows_pass_every_operator(spark, odd_docs):
         assert surrogates.replace_entities(docs, "k").count() == rows
         assert decontamination.remove_contaminated(docs, bench).count() == max(rows - 1, 0)
         assert passages.repeated_passages(docs).count() == (2 if rows else 0)
+
+
+def test_surrogates_never_run_out(spark):
+    # Made-up people and PINs: more of one form than there are surrogates of it.
+    names = [f"Mr. {a}{b}" for a in "ABCDEFGHIJ" for b in "abcdefghi"]
+    texts = [f"{n} called." for n in names] + [f"password: {i:04d}" for i in range(9990)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r["text"] for r in surrogates.replace_entities(docs, "k").collect()]
+    assert len(set(found)) == len(texts)
+    assert not set(found) & set(texts)
+
+
+def test_articles_survive_misleading_wrappers():
+    story = "<p>The story is told here at some length.</p>"
+    for html in (f'<div class="has-sidebar"><main>{story}</main></div>', f'<div class="no-sidebar">{story}</div>',
+                 f'<div class="search-engine-article">{story}</div>',
+                 f'<form id="page"><input name="state"><div><h1></h1>{story}</div></form>'):
+        assert page_text.read_page(html)[0] == ["The story is told here at some length."], html
+    teaser = page_text.read_page(f"<article><p>Teaser</p></article><div>{story * 3}</div>")[0]
+    assert len(teaser) == 4
+    assert page_text.read_page(f'<div class="related-article">{story}</div><form>{story}</form><p>x</p>')[0] == ["x"]
+
+
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    copy, other = _prose(5, 200), _prose(6, 200)
+    docs = spark.createDataFrame([(1, copy), (2, copy), (2, other), (3, other + " end"), (4, None), (4, None), (5, "x"), (5, "x")],
+                                 "doc_id int, text string")
+    left = jobs.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r["text"] == copy for r in left if r["doc_id"] in (1, 2, 3)) == [False, True]
+    assert sorted(r["doc_id"] for r in left if r["doc_id"] > 3) == [4, 5]
