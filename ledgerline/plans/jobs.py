@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import session
 from ledgerline.functions.aging import DEFAULT_AS_OF
 from ledgerline.operators import (approx, budget, checks, clusters, contracts, facts,
-                                  measures, reports)
+                                  measures, payables, reports)
 from ledgerline.plans import bi_model, close_pack, exports, scd2_replay, warehouse
 from ledgerline.plans.warehouse import warehouse_for
 from ledgerline.sources import extracts
@@ -187,6 +187,30 @@ def vendor_risk_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
                                          as_of)
 
 
+def payables_control_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose balances by status and by payments differ, with the reason."""
+    g = _warehouse(spark, data_dir)
+    return payables.control_reconciliation(g.table("fact_invoice"), g.table("fact_payment"))
+
+
+def cash_requirements_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cash needed per week and currency, by due dates and vendors' usual delays."""
+    g = _warehouse(spark, data_dir)
+    return payables.cash_requirements(g.table("fact_invoice"), g.table("fact_payment"), as_of)
+
+
+def purchase_to_pay_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths from order to payment with their frequency, value and duration."""
+    g = _warehouse(spark, data_dir)
+    return payables.purchase_paths(g.table("fact_purchase_order"), g.table("fact_invoice"), g.table("fact_payment"))
+
+
+def supplier_statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open items of vendors' latest statements against our unpaid invoices."""
+    return payables.statement_reconciliation(extracts.read_extract(spark, data_dir, "vendor_statements"),
+                                             _warehouse(spark, data_dir).table("silver_invoices"))
+
+
 # ------------------------------------------------------------ measures and dashboard data
 
 def invoice_measures_by_slice(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -31,6 +31,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "payments": T.StructType(_text(
         "payment_id", "invoice_id", "payment_date", "amount_paid", "currency",
         "payment_method")),
+    "vendor_statements": T.StructType(_text(
+        "line_id", "vendor_id", "statement_date", "invoice_ref", "amount", "currency")),
     "gl_accounts": T.StructType(_text(
         "account_id", "account_name", "cost_center", "department")),
     "fx_rates": T.StructType([

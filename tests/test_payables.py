@@ -11,9 +11,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import measures, reports
+from ledgerline.operators import measures, payables, reports
 from ledgerline.operators.contracts import CONTRACTS
 from ledgerline.operators.matching import duplicate_partners
+from ledgerline.sources.extracts import RAW_SCHEMAS
 
 D = dt.date
 ONE = Decimal("1.00")
@@ -170,3 +171,91 @@ def test_filters_reach_attributes_outside_the_grouping(spark, data):
     expected = Counter("ab"[i["vendor_key"] % 2] for i in rows["fact_invoice"]
                        if i["vendor_key"] % 3 == 1 and D(2025, 1, 1) <= i["invoice_date"] <= D(2025, 3, 31))
     assert {r["category"]: r["invoice_count"] for r in found.collect()} == expected
+
+
+def test_control_findings_explain_the_whole_gap(spark):
+    day = D(2025, 1, 1)
+
+    def invoice(name, status, usd=ONE):
+        return {"invoice_id": name, "vendor_id": "V", "status": status, "amount": ONE, "currency": "EUR", "amount_usd": usd}
+
+    def payment(name, amount, currency="EUR", usd=None):
+        return {"payment_id": name, "invoice_id": name[:1], "amount_paid": Decimal(amount), "currency": currency,
+                "amount_paid_usd": Decimal(usd or amount), "payment_date": day}
+
+    invoices = _fact(spark, "fact_invoice", [
+        invoice("a", "Paid"), invoice("b", "Paid"), invoice("c", "Unpaid"), invoice("d", "Unpaid"), invoice("e", "Unknown"),
+        invoice("f", "Paid"), invoice("g", "Paid"), invoice("h", "Unpaid"), invoice("i", "Paid"), invoice("j", "Paid")])
+    payments = _fact(spark, "fact_payment", [
+        payment("a1", "1"), payment("c1", "1"), payment("d1", "0.4"), payment("f1", "0.6"), payment("f2", "0.6"),
+        payment("g1", "1", usd="1.01"), payment("i1", "0.5"), payment("i2", "0.5", "USD", "0.6"), payment("j1", "0.5")])
+    found = {r["invoice_id"]: (r["finding"], r["difference_usd"])
+             for r in payables.control_reconciliation(invoices, payments).collect()}
+    assert found == {k: (f, Decimal(d)) for k, f, d in [
+        ("b", "NO_PAYMENT", "-1"), ("c", "PAID_BUT_OPEN", "1"), ("d", "PART_PAID", "0.4"), ("e", "UNKNOWN_STATUS", "-1"),
+        ("f", "OVERPAID", "0.2"), ("g", "ROUNDING", "0.01"), ("i", "CURRENCY_DIFFERS", "0.1"), ("j", "PART_PAID", "-0.5")]}
+
+
+def test_cash_follows_each_vendors_usual_delay(spark, data):
+    rows, facts = data
+    by_id = {i["invoice_id"]: i for i in rows["fact_invoice"]}
+    payments = [{**p, "vendor_id": by_id[p["invoice_id"]]["vendor_id"]} for p in rows["fact_payment"]
+                if by_id[p["invoice_id"]]["vendor_id"] != "V3"]
+    late = defaultdict(list)
+    for p in payments:
+        days = (p["payment_date"] - by_id[p["invoice_id"]]["due_date"]).days
+        late[p["vendor_id"]].append(days)
+        late[None].append(days)
+    usual = {v: sorted(d)[(len(d) - 1) // 2] for v, d in late.items()}
+    expected, as_of = defaultdict(lambda: [0, Decimal(0)]), D(2025, 6, 4)
+    for i in rows["fact_invoice"]:
+        if i["status"] == "Unpaid":
+            day = max(as_of, i["due_date"] + dt.timedelta(usual.get(i["vendor_id"], usual[None])))
+            week = expected[day - dt.timedelta(day.weekday())]
+            week[0] += 1
+            week[1] += i["amount_usd"]
+    found = payables.cash_requirements(facts["fact_invoice"], _fact(spark, "fact_payment", payments), as_of)
+    assert {r["week_start"]: [r["invoices"], r["amount_usd"]] for r in found.collect()} == expected
+
+
+def test_paths_follow_dates(spark):
+    def d(day):
+        return D(2025, 1, day)
+
+    orders = _fact(spark, "fact_purchase_order", [
+        {"po_id": "P1", "po_date": d(1), "goods_receipt_date": d(9)}, {"po_id": "P2", "po_date": d(1), "goods_receipt_date": d(1)},
+        {"po_id": "P3", "po_date": d(2)}, {"po_id": "P4", "po_date": d(3)}])
+    invoices = _fact(spark, "fact_invoice", [
+        {"invoice_id": i, "po_id": p, "invoice_date": d(day), "amount_usd": ONE}
+        for i, p, day in [("a", "P1", 5), ("b", "P1", 5), ("c", "P2", 1), ("e", "P9", 4), ("f", None, 4), ("g", None, 6)]])
+    payments = _fact(spark, "fact_payment", [
+        {"payment_id": f"q{n}", "invoice_id": i, "payment_date": d(day)}
+        for n, (i, day) in enumerate([("a", 7), ("c", 1), ("e", 8), ("f", 7), ("g", 6)])])
+    found = {r["path"]: tuple(r)[1:] for r in payables.purchase_paths(orders, invoices, payments).collect()}
+    assert found == {
+        "Ordered > Invoiced > Invoiced > Paid > Received": (1, Decimal(2), Decimal(8), 8),
+        "Ordered > Received > Invoiced > Paid": (1, Decimal(1), Decimal(0), 0),
+        "Ordered": (2, Decimal(0), Decimal(0), 0),
+        "Invoiced > Paid": (3, Decimal(3), Decimal("2.3"), 4)}
+
+
+def test_statements_against_the_ledger(spark):
+    lines = [("1", "V", "2026-02-28", "old", "5.00", "EUR"), ("2", "V", "2026-03-31", " i1", "1.00", "eur "),
+             ("2", "V", "2026-03-31", " i1", "1.00", "eur "), ("3", "V ", "31-MAR-2026", "I2", " 0.40", "EUR"),
+             ("4", "V", "03/31/2026", "i2", "0.60", "EUR"), ("5", "V", "2026-03-31", "I3", "1.50", "EUR"),
+             ("6", "V", "2026-03-31", "I4", "1.00", "USD"), ("7", "V", "2026-03-31", "I5", "1.00", "EUR"),
+             ("8", "V", "2026-03-31", " ", "-3.00", "EUR"), ("9", "V", "2026-03-31", "CN1", "-1.00", "EUR")]
+    statements = spark.createDataFrame(lines, RAW_SCHEMAS["vendor_statements"])
+    ledger = _fact(spark, "silver_invoices", [
+        {"invoice_id": f"I{n}", "vendor_id": vendor, "status": status, "amount": ONE, "currency": "EUR", "invoice_date": day}
+        for n, vendor, status, day in [
+            (1, "V", "Unpaid", D(2026, 1, 1)), (2, "V", "Unpaid", D(2026, 1, 1)), (3, "V", "Unpaid", D(2026, 1, 1)),
+            (4, "V", "Unpaid", D(2026, 1, 1)), (5, "V", "Paid", D(2026, 1, 1)), (6, "V", "Unpaid", D(2026, 3, 31)),
+            (7, "V", "Unpaid", D(2026, 4, 1)), (8, "W", "Unpaid", D(2026, 1, 1))]])
+    found = {r["invoice_ref"]: (r["match_result"], r["difference"])
+             for r in payables.statement_reconciliation(statements, ledger).collect()}
+    assert found == {"I1": ("MATCHED", 0), "I2": ("MATCHED", 0), "I3": ("AMOUNT_DIFFERS", Decimal("0.50")),
+                     "I4": ("AMOUNT_DIFFERS", None), "I5": ("NOT_UNPAID", 0), None: ("NO_REFERENCE", None),
+                     "CN1": ("NOT_IN_LEDGER", None), "I6": ("NOT_ON_STATEMENT", None)}
+    with pytest.raises(Exception, match="unreadable amount"):
+        payables.statement_reconciliation(statements.withColumn("amount", F.lit("?")), ledger).collect()
