@@ -32,12 +32,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def count_orphans(name: str, child: DataFrame, child_key: str,
                   parent: DataFrame, parent_key: str) -> DataFrame:
     """One row: child rows with a non-NULL key, and those whose key is not
-    among the parent's keys."""
-    c = child.select(F.col(child_key).alias("_k")).filter(F.col("_k").isNotNull())
+    among the parent's keys.  Rows are counted per key before the join, so a key
+    that most rows share is one row there."""
+    c = (child.select(F.col(child_key).alias("_k")).filter(F.col("_k").isNotNull())
+              .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
     p = parent.select(F.col(parent_key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
     j = c.join(p, "_k", "left")
-    return j.agg(F.count(F.lit(1)).cast("long").alias("child_rows"),
-                 F.count_if(F.col("_hit").isNull()).cast("long").alias("orphan_rows")) \
+    return j.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+                 F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_rows")) \
             .select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows")
 
 
@@ -420,8 +422,9 @@ def version_binding(fact_name: str, fact: DataFrame, id_col: str, date_col: str,
         F.count("_mk").alias("_matches"),
         F.first("vendor_key").alias("_stored"),
         F.min("_mk").alias("_match_key"))
-    current = bounded_broadcast(dim_vendor.select(F.col("vendor_key").alias("_ck"),
-                                                  F.col("is_current").alias("_is_cur")))
+    # A repeated key must not multiply the facts bound to it.
+    current = bounded_broadcast(dim_vendor.groupBy(F.col("vendor_key").alias("_ck")).agg(
+        F.max("is_current").alias("_is_cur")))
     per = per.join(current, per["_stored"] == current["_ck"], "left")
     return per.agg(
         F.count(F.lit(1)).cast("long").alias("fact_rows"),

@@ -160,6 +160,14 @@ def enforce_contract(df: DataFrame, contract: TableContract) -> list:
     return rows
 
 
+def refuse_missing(df: DataFrame, contract: TableContract) -> DataFrame:
+    """``df``, failing as soon as a row without a required value is read: the gate
+    of tables that are written row by row, such as streams."""
+    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in contract.required])
+    return df.where(F.when(missing == "", True).otherwise(
+        F.raise_error(F.concat(F.lit(f"{contract.name} refused: no "), missing)).cast("boolean")))
+
+
 def write_rows(df: DataFrame, path: str, contract: TableContract, partition_by: list[str] | None = None,
                observe: dict[str, Column] | None = None) -> dict:
     """Write ``df`` to the new folder ``path`` and return the metrics of

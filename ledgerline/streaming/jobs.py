@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.money import TOTAL
 from ledgerline.operators.cleaning import (INVOICE_RAW_COLUMNS, PAYMENT_RAW_COLUMNS,
                                            standardise_invoices, standardise_payments)
+from ledgerline.operators.contracts import CONTRACTS, refuse_missing
 from ledgerline.operators.facts import FACT_PAYMENT_COLUMNS, fact_payment
 from ledgerline.operators.matching import duplicate_pairs_with_new
 from ledgerline.session import path_exists
@@ -81,8 +82,10 @@ def _run(query_builder, available_now: bool = True):
 def start_invoice_ingest(stream: DataFrame, rates: DataFrame, silver_path: str,
                          checkpoint: str, available_now: bool = True):
     """Append cleaned, de-duplicated invoices to the silver table at
-    ``silver_path`` (a file sink with its own commit log)."""
-    cleaned = standardise_invoices(_distinct_rows(stream, INVOICE_RAW_COLUMNS), rates)
+    ``silver_path`` (a file sink with its own commit log).  An invoice without a
+    required value stops the stream; its batch is not written."""
+    cleaned = refuse_missing(standardise_invoices(_distinct_rows(stream, INVOICE_RAW_COLUMNS), rates),
+                             CONTRACTS["silver_invoices"])
     w = (cleaned.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", silver_path))
     return _run(w, available_now)
