@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words and pairs of pieces kept per Python worker (about 25 MB each), and the
+# Words and pairs of pieces kept per Python worker (about 50 MB each), and the
 # longest word worth keeping.
-CACHED_WORDS = 100_000
-CACHED_PAIRS = 150_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 300_000
 CACHED_LENGTH = 48
 
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
