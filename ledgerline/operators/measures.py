@@ -292,6 +292,22 @@ def spend_by_fiscal_period(fact_invoice: DataFrame, fact_payment: DataFrame,
 ALL = "All"
 
 
+def on_pages(rows: DataFrame) -> DataFrame:
+    """Each row once for every page it belongs to: its ``category`` or All, with its
+    ``region`` or All.  ``own_category`` keeps the row's category."""
+    pages = F.array(*[F.struct(c.alias("category"), r.alias("region"))
+                      for c in (F.col("category"), F.lit(ALL)) for r in (F.col("region"), F.lit(ALL))])
+    rest = [c for c in rows.columns if c not in ("category", "region")]
+    return rows.select(*rest, F.col("category").alias("own_category"), F.inline(pages))
+
+
+def stacked(df: DataFrame, axes: dict[str, Column], measures: dict[str, Column]) -> DataFrame:
+    """One row per page, place on an axis and measure, with its ``value``."""
+    return df.select("category", "region", *[c.alias(name) for name, c in axes.items()], F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
+        for name, value in measures.items()])))
+
+
 def dashboard_pages(fact_invoice: DataFrame, fact_payment: DataFrame, dim_vendor: DataFrame,
                     dates: tuple, as_of=DEFAULT_AS_OF, filters: dict[str, list] | None = None) -> DataFrame:
     """Every state of the payables page under its slicers for one date range:
@@ -310,29 +326,19 @@ def dashboard_pages(fact_invoice: DataFrame, fact_payment: DataFrame, dim_vendor
         *keys, F.date_format("payment_date", "MMM yyyy").alias(MONTH)).agg(
         F.sum("amount_paid_usd").cast(TOTAL).alias("paid"), F.sum("days_to_pay").alias("days"),
         F.count("days_to_pay").alias("paid_n"))
-    pages = F.array(*[F.struct(c.alias("page_category"), r.alias("page_region"))
-                      for c in (F.col("category"), F.lit(ALL)) for r in (F.col("region"), F.lit(ALL))])
-    rows = (inv.unionByName(pay, allowMissingColumns=True).withColumn("page", F.explode(pages))
-               .select(F.col("page.page_category").alias("category"), F.col("page.page_region").alias("region"),
-                       MONTH, "bucket", "overdue", "usd", "n", "paid", "days", "paid_n"))
-
-    def stacked(df: DataFrame, axis: Column, **measures: Column) -> DataFrame:
-        return df.select(*keys, axis.alias("axis"), F.inline(F.array(*[
-            F.struct(F.lit(name.replace("_", " ")).alias("measure"), value.cast("double").alias("value"))
-            for name, value in measures.items()])))
-
+    rows = on_pages(inv.unionByName(pay, allowMissingColumns=True))
     owed = F.when(F.col("bucket").isNotNull(), F.col("usd"))
     totals = rows.groupBy(*keys).agg(
         F.sum(owed).alias("total_outstanding"), F.sum(F.when(F.col("overdue"), F.col("usd"))).alias("total_overdue"),
         F.coalesce(F.sum(F.when(F.col("overdue"), F.col("n"))), F.lit(0)).alias("n"),
         F.try_divide(F.sum("days").cast("double"), F.sum("paid_n")).alias("dpo"))
-    cards = stacked(totals, F.lit("Total"), **{
+    cards = stacked(totals, {"axis": F.lit("Total")}, {
         "Total Outstanding": F.col("total_outstanding"), "Total Overdue": F.col("total_overdue"),
         "% Overdue": _pct_overdue(), "Avg DPO": F.col("dpo"), "Overdue Invoice Count": F.col("n")})
     aging = stacked(rows.where("bucket is not null").groupBy(*keys, "bucket").agg(F.sum("usd").alias("usd")),
-                    F.col("bucket"), **{"Total Outstanding": F.col("usd")})
+                    {"axis": F.col("bucket")}, {"Total Outstanding": F.col("usd")})
     months = rows.groupBy(*keys, MONTH).agg(F.sum("usd").alias("usd"), F.sum("paid").alias("paid"))
-    trend = stacked(months, F.col(MONTH), **{"Total Invoiced": F.col("usd"), "Total Paid": F.col("paid")})
+    trend = stacked(months, {"axis": F.col(MONTH)}, {"Total Invoiced": F.col("usd"), "Total Paid": F.col("paid")})
     return cards.unionByName(aging).unionByName(trend.where("value is not null")).select(
         *keys, "measure", "axis", "value")
 

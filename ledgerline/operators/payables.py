@@ -1,13 +1,14 @@
-"""Payables across documents: reconciliations, cash forecast and process paths."""
+"""Payables across documents: reconciliations, accruals, cash forecast and
+process paths."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import DEFAULT_AS_OF, as_date
 from ledgerline.functions.dates import parse_date
-from ledgerline.functions.money import TOTAL, parse_amount, round_half_up
+from ledgerline.functions.money import RATE, TOTAL, parse_amount, round_half_up
 from ledgerline.functions.text import clean_id, upper_code
 
 DIFFERENCE = "decimal(26,2)"
@@ -133,3 +134,51 @@ def statement_reconciliation(statements: DataFrame, silver_invoices: DataFrame)
                      .select(*columns, F.lit(None).cast(DIFFERENCE).alias("difference"),
                              F.lit("NOT_ON_STATEMENT").alias("match_result")))
     return listed.unionByName(missing)
+
+
+def received_not_invoiced(fact_po: DataFrame, fact_invoice: DataFrame, dim_vendor: DataFrame,
+                          rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accruals at every month end up to ``as_of``, per vendor category: received
+    orders whose amount exceeds what was invoiced on them by then, the excess in
+    USD, and the part of it received more than 90 days before.
+
+    An order's excess changes only in months that invoice it.  Those changes are
+    summed per category and month, and the balance is their running sum, so no order
+    is looked at once per month.  A credit note may open an order again."""
+    last = F.add_months(F.trunc(F.date_add(as_date(as_of), 1), "month"), -1)
+    orders = (fact_po.where("goods_receipt_date is not null")
+                     .join(rates.select(F.col("currency_code").alias("currency"), "rate_to_usd"), "currency")
+                     .select("po_id", "vendor_key", "po_amount", "rate_to_usd",
+                             F.trunc("goods_receipt_date", "month").alias("since"),
+                             F.trunc(F.date_add("goods_receipt_date", 91), "month").alias("old_since")))
+    # At most one row per order and month, however often an order is billed.
+    billed = fact_invoice.where("po_id is not null").groupBy("po_id", F.trunc("invoice_date", "month").alias("month")).agg(
+        F.sum("amount").cast(TOTAL).alias("billed"))
+    steps = orders.withColumns({"month": F.col("since"), "billed": F.lit(0).cast(TOTAL)}).unionByName(
+        orders.join(billed, "po_id").withColumn("month", F.greatest("month", "since")))
+    by_month = Window.partitionBy("po_id").orderBy("month")
+    # Steps of one month share its total, so only the first of them is a change.
+    excess = F.greatest(F.col("po_amount") - F.sum("billed").over(by_month), F.lit(0))
+    states = (steps.withColumn("excess", excess.cast(TOTAL))
+                   .withColumn("usd", round_half_up(F.col("excess").cast("decimal(20,2)") * F.col("rate_to_usd").cast(RATE), 2, TOTAL))
+                   .withColumn("n", (F.col("excess") > 0).cast("long")))
+    changes = states.select(
+        "vendor_key", "month", F.greatest("month", "old_since").alias("old_month"),
+        *[(F.col(c) - F.coalesce(F.lag(c).over(by_month), F.lit(0))).alias(c) for c in ("n", "usd")])
+    none = F.lit(0).cast("decimal(26,2)")
+    dated = changes.where("n != 0 or usd != 0").select("vendor_key", F.inline(F.array(
+        F.struct("month", "n", "usd", none.alias("old_usd")),
+        F.struct(F.col("old_month").alias("month"), F.lit(0).cast("long").alias("n"), none.alias("usd"),
+                 F.col("usd").alias("old_usd"))))).where(F.col("month") <= last)
+    sums = [F.sum(c).alias(c) for c in ("n", "usd", "old_usd")]
+    per = (dated.groupBy("vendor_key", "month").agg(*sums)
+                .join(dim_vendor.select("vendor_key", "category"), "vendor_key", "left")
+                .groupBy("category", "month").agg(*sums))
+    # One row per category and calendar month.
+    so_far = Window.partitionBy("category").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), last)
+    balance = per.select("category", "month", until.alias("until"), *[F.sum(c).over(so_far).alias(c) for c in ("n", "usd", "old_usd")])
+    return balance.where("n > 0").select(
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"), "category", "n", "usd", "old_usd").select(
+        F.last_day("month").alias("month_end"), "category", F.col("n").alias("open_orders"),
+        F.col("usd").cast(TOTAL).alias("accrued_usd"), F.col("old_usd").cast(TOTAL).alias("over_90_days_usd"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import session
 from ledgerline.functions.aging import DEFAULT_AS_OF
 from ledgerline.operators import (approx, budget, checks, clusters, contracts, facts,
-                                  measures, payables, reports)
+                                  measures, payables, reports, spend_risk)
 from ledgerline.plans import bi_model, close_pack, exports, scd2_replay, warehouse
 from ledgerline.plans.warehouse import warehouse_for
 from ledgerline.sources import extracts
@@ -199,6 +199,13 @@ def cash_requirements_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT
     return payables.cash_requirements(g.table("fact_invoice"), g.table("fact_payment"), as_of)
 
 
+def received_not_invoiced_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Owed for goods received but not invoiced, per month end and vendor category."""
+    g = _warehouse(spark, data_dir)
+    return payables.received_not_invoiced(g.table("fact_purchase_order"), g.table("fact_invoice"),
+                                          g.table("dim_vendor"), g.raw("fx_rates"), as_of)
+
+
 def purchase_to_pay_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths from order to payment with their frequency, value and duration."""
     g = _warehouse(spark, data_dir)
@@ -259,6 +266,20 @@ def ap_dashboard_pages(spark: SparkSession, data_dir: str, dates: tuple = FISCAL
                                     dates, as_of, filters)
 
 
+def spend_risk_dashboard_pages(spark: SparkSession, data_dir: str, filters: dict[str, list] | None = None) -> DataFrame:
+    """The vendor spend and risk page under every choice of category and region."""
+    g = _warehouse(spark, data_dir)
+    return spend_risk.spend_risk_pages(g.table("fact_invoice"), g.table("fact_purchase_order"), g.table("dim_vendor"),
+                                       filters)
+
+
+def match_exception_invoices(spark: SparkSession, data_dir: str, filters: dict[str, list] | None = None) -> DataFrame:
+    """Every invoice behind a three-way match exception."""
+    g = _warehouse(spark, data_dir)
+    return spend_risk.exception_invoices(g.table("fact_invoice"), g.table("fact_purchase_order"), g.table("dim_vendor"),
+                                         filters)
+
+
 def payables_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening, invoiced, paid and closing payables per month, aged as they stood then."""
     g = _warehouse(spark, data_dir)
