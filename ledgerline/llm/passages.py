@@ -3,7 +3,8 @@
 Runs of SEED words are hashed, and a sparse choice of them (the least hash of
 every window) becomes a document's seeds.  Each seed that several documents
 share is matched with its first holder only, so a passage that thousands share
-costs one match per copy.  Matches of two documents are chained in order: a
+costs one match per copy; where neighbouring seeds have different first holders,
+the first document with both is matched as well.  Matches of two documents are chained in order: a
 Fenwick tree finds the best earlier match to go on from, gaps cost.  The gaps
 and ends of each chain are then aligned word by word.
 """
@@ -15,7 +16,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import words_of
@@ -95,6 +96,27 @@ def _extend(a: list[str], b: list[str]) -> int:
     return reach
 
 
+def _matched_turns(shared: DataFrame) -> DataFrame:
+    """Matches that hold passages together whose parts have different first holders.
+
+    Where two seeds in a row lead to different documents, or to places that do not
+    follow each other, the two are looked up together: their first holder has both.
+    ``shared`` lists all seeds in several documents, first holders included."""
+    in_text = Window.partitionBy("doc_id").orderBy("at")
+    after = {f"next_{c}": F.lead(c).over(in_text) for c in ("at", "seed", "source_id", "there")}
+    reach = LONGEST_GAP + SEED
+    turns = (shared.withColumns(after).where(F.col("next_at") - F.col("at") <= reach)
+                   .where((F.col("source_id") != F.col("next_source_id"))
+                          | ~(F.col("next_there") - F.col("there")).between(1, reach))
+                   .select("doc_id", "at", "next_at", F.xxhash64("seed", "next_seed").alias("turn")))
+    first = turns.groupBy("turn").agg(F.min(F.struct("doc_id", "at", "next_at")).alias("source"),
+                                      F.max("doc_id").alias("last")).where("source.doc_id != last")
+    return turns.join(first, "turn").where("doc_id != source.doc_id").select(
+        "doc_id", F.col("source.doc_id").alias("source_id"), F.inline(F.array(
+            F.struct("at", F.col("source.at").alias("there")),
+            F.struct(F.col("next_at").alias("at"), F.col("source.next_at").alias("there")))))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
                       least_share: float = LEAST_SHARE) -> DataFrame:
     """Passages that a document shares with an earlier one (by id).
@@ -131,30 +153,40 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
                     "doc_id": frame["doc_id"].repeat([len(c) for c in chosen]).to_numpy(),
                     "at": np.concatenate(chosen),
                     "seed": np.concatenate([np.asarray(h)[c] for h, c in zip(frame["hashes"], chosen)])})
-                # A document's n-th use of a seed meets the n-th elsewhere, so
-                # that repetitive passages chain as well.
-                rows["seed"] += rows.groupby(["doc_id", "seed"]).cumcount() * 0x9E3779B97F4A7C1
-                yield rows
-
-    hashed.mapInPandas(seeds, f"doc_id {doc_type}, at int, seed long").join(
+                # Every use of a seed meets the first elsewhere.  A document's n-th
+                # use also meets the n-th, so that repetitive passages chain as well.
+                use = rows.groupby(["doc_id", "seed"]).cumcount()
+                rows["again"] = False
+                later = rows[use > 0].assign(again=True)
+                later["seed"] += use[use > 0] * 0x9E3779B97F4A7C1
+                yield pd.concat([rows, later])
+
+    hashed.mapInPandas(seeds, f"doc_id {doc_type}, at int, seed long, again boolean").join(
         copies.select("doc_id"), "doc_id", "left_anti").write.parquet(f"{work}/seeds")
     found = spark.read.parquet(f"{work}/seeds")
     holders = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("source"),
                                         F.max("doc_id").alias("last"))
-    matches = (found.join(holders.where("source.doc_id != last").select("seed", "source"), "seed")
-                    .where("doc_id != source.doc_id")
-                    .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
-                    .agg(F.array_sort(F.collect_list(F.struct("at", F.col("source.at").alias("there")))).alias("m"))
-                    .where(F.size("m") > 1))
+    found.join(holders.where("source.doc_id != last").select("seed", "source"), "seed").select(
+        "doc_id", "at", "seed", "again", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("there")
+        ).write.parquet(f"{work}/shared")
+    shared = spark.read.parquet(f"{work}/shared")
+    held = ["doc_id", "source_id", "at", "there"]
+    matches = (shared.where("doc_id != source_id").select(*held).union(_matched_turns(shared.where("not again")).select(*held))
+                     .groupBy("doc_id", "source_id")
+                     .agg(F.array_sort(F.collect_set(F.struct("at", "there"))).alias("m"))
+                     .where(F.size("m") > 1))
 
     def chains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for doc, source, m in zip(frame["doc_id"], frame["source_id"], frame["m"]):
                 here, there = [p["at"] for p in m], [p["there"] for p in m]
+                told: set[int] = set()
                 for chain in chain_matches(here, there):
                     # Ends may still grow by a window of seeds on each side.
-                    if here[chain[-1]] - here[chain[0]] + SEED + 2 * LONGEST_GAP >= least_words and len(chain) > 1:
+                    if here[chain[-1]] - here[chain[0]] + SEED + 2 * LONGEST_GAP >= least_words and len(chain) > 1 \
+                            and not told.issuperset(here[i] for i in chain):
+                        told.update(here[i] for i in chain)
                         rows.append((doc, source, [here[i] for i in chain], [there[i] for i in chain]))
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "here", "there"])
 

@@ -170,6 +170,31 @@ def test_passages_with_edits_are_found(spark):
         (2, 1, 0, 90, 80)]
 
 
+def test_no_repeated_run_is_missed(spark):
+    """Against all common runs of 50 words, found by brute force.  Passages are put
+    together from lines that also stand alone in earlier documents."""
+    rng = random.Random(8)
+    lines = [_prose(100 + i, rng.choice([14, 30, 45]), 9000) for i in range(24)]
+    passages_of = [" ".join(rng.sample(lines, rng.choice([2, 4, 6]))) for _ in range(12)]
+    texts = [f"{_prose(200 + i, 40, 9000)} {line} {_prose(300 + i, 30, 9000)}" for i, line in enumerate(lines)]
+    texts += [" ".join(t for k in range(rng.choice([1, 2])) for t in (_prose(400 + 9 * i + k, 60, 9000), rng.choice(passages_of)))
+              for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    covered = {i: set() for i in range(len(texts))}
+    for r in passages.repeated_passages(docs).collect():
+        assert r["source_id"] < r["doc_id"]
+        covered[r["doc_id"]].update(range(r["start_word"], r["start_word"] + r["n_words"]))
+    seen, runs = {}, 0
+    for doc, text in enumerate(texts):
+        words = text.split()
+        windows = {i: " ".join(words[i:i + 50]) for i in range(len(words) - 49)}
+        for i, w in windows.items():
+            if seen.setdefault(w, doc) != doc:
+                runs += 1
+                assert covered[doc].issuperset(range(i, i + 50)), (doc, i)
+    assert runs > 1000
+
+
 def test_benchmark_hits(spark):
     item = " ".join(f"q{i}" for i in range(12))
     bench = spark.createDataFrame([(7, item), (8, "Tiny Item"), (9, None)], "item_id int, text string")
