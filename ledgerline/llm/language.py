@@ -206,7 +206,7 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
             coded = words.flatten().dictionary_encode()
             known = word_scores(coded.dictionary.to_pylist(), shared.value)
             if len(known):
-                known[np.array(pc.equal(coded.dictionary, ""))] = 0.0
+                known[~np.array(pc.match_substring_regex(coded.dictionary, r"\p{L}"))] = 0.0
             codes = coded.indices.to_numpy()
             parent = pc.list_parent_indices(words).to_numpy()
             sums = np.stack([np.bincount(parent, column[codes], batch.num_rows)

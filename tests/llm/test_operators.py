@@ -49,10 +49,10 @@ def test_language_is_learned_and_texts_without_letters_are_undetermined(spark):
     docs = spark.createDataFrame([(i, " ".join(random.Random(i).choices(known[lang].split(), k=30)), lang)
                                   for i, lang in enumerate(["aa", "bb"] * 20)], "doc_id int, text string, lang string")
     model = language.learn_languages(docs)
-    asked = spark.createDataFrame([(1, "Mina kala!"), (2, "werk blunt"), (3, None), (4, "12 ..."), (5, "")],
-                                  "doc_id int, text string")
+    asked = spark.createDataFrame([(1, "Mina kala!"), (2, "werk blunt"), (3, None), (4, "12 ..."), (5, ""),
+                                   (6, "\u0301 \u0302\u0308")], "doc_id int, text string")
     found = {r["doc_id"]: r for r in language.identify_language(asked, model).collect()}
-    assert [found[i]["lang_pred"] for i in range(1, 6)] == ["aa", "bb", "und", "und", "und"]
+    assert [found[i]["lang_pred"] for i in range(1, 7)] == ["aa", "bb", "und", "und", "und", "und"]
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
