@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerline.operators.cleaning import dedup_exact
+from ledgerline.operators.reports import payment_split_audit
 
 
 @pytest.fixture
@@ -24,3 +25,13 @@ def test_only_rows_with_repeats_are_compared_in_full(spark, no_broadcast):
     df = dedup_exact(spark.createDataFrame(rows, "x string, y string"))
     assert sorted(map(str, map(tuple, df.collect()))) == sorted(map(str, set(rows)))
     assert "LeftAnti" in _plan(df) and "SortMergeJoin" not in _plan(df)
+
+
+def test_split_payments_find_their_invoices_without_a_shuffle(spark, no_broadcast):
+    invoices = spark.sql("select * from values ('i1', 'v', 10.00bd, 'USD'), ('i2', 'v', 5.00bd, 'USD') "
+                         "as t(invoice_id, vendor_id, amount, currency)")
+    payments = spark.sql("select * from values ('i1', 4.00bd, date'2024-01-02'), ('i1', 5.00bd, date'2024-01-05'), "
+                         "('i2', 5.00bd, date'2024-01-03') as t(invoice_id, amount_paid, payment_date)")
+    df = payment_split_audit(invoices, payments)
+    assert [(r["invoice_id"], r["payments"], float(r["unpaid_gap"])) for r in df.collect()] == [("i1", 2, 1.0)]
+    assert "SortMergeJoin" not in _plan(df)
