@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerline.operators.checks import diff_tables
 from ledgerline.operators.cleaning import dedup_exact
 from ledgerline.operators.reports import payment_split_audit
 
@@ -27,6 +28,14 @@ def test_only_rows_with_repeats_are_compared_in_full(spark, no_broadcast):
     assert "LeftAnti" in _plan(df) and "SortMergeJoin" not in _plan(df)
 
 
+def test_tables_are_compared_without_a_join(spark, no_broadcast):
+    source = spark.createDataFrame([("a", "bc"), ("a", "bc"), (None, ""), ("x", None), ("1:", "2")], "x string, y string")
+    landed = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("", None), ("x", None), ("1:", "2")], "x string, y string")
+    df = diff_tables("t", source, landed)
+    assert [tuple(r) for r in df.collect()] == [("t", 5, 5, 2, 2)]
+    assert "Join" not in _plan(df)
+
+
 def test_split_payments_find_their_invoices_without_a_shuffle(spark, no_broadcast):
     invoices = spark.sql("select * from values ('i1', 'v', 10.00bd, 'USD'), ('i2', 'v', 5.00bd, 'USD') "
                          "as t(invoice_id, vendor_id, amount, currency)")
