@@ -65,32 +65,44 @@ def purchase_paths(fact_po: DataFrame, fact_invoice: DataFrame, fact_payment: Da
 
     A case is an order with its invoices and payments, or an invoice without a
     known order with its payments.  Equal steps of one day are counted before a
-    case's steps are put in order, so a case billed every day stays short."""
-    known = fact_po.select("po_id", F.lit(True).alias("known"))
-    billed = fact_invoice.join(known, "po_id", "left").select(
-        "invoice_id", "invoice_date", "amount_usd",
-        F.when(F.col("known"), F.struct(F.lit("order").alias("kind"), F.col("po_id").alias("id")))
-         .otherwise(F.struct(F.lit("invoice").alias("kind"), F.col("invoice_id").alias("id"))).alias("case"))
-    order = F.struct(F.lit("order").alias("kind"), F.col("po_id").alias("id")).alias("case")
-
-    def step(df: DataFrame, case: Column | str, number: int, date: str, usd: Column = F.lit(0)) -> DataFrame:
-        return df.select(case, F.col(date).alias("day"), F.lit(number).alias("step"), usd.cast(TOTAL).alias("usd"))
-
-    steps = (step(fact_po, order, 0, "po_date")
-             .unionByName(step(fact_po.where("goods_receipt_date is not null"), order, 1, "goods_receipt_date"))
-             .unionByName(step(billed, "case", 2, "invoice_date", F.col("amount_usd")))
-             .unionByName(step(fact_payment.select("invoice_id", "payment_date").join(
-                 billed.select("invoice_id", "case"), "invoice_id"), "case", 3, "payment_date")))
-    per_day = steps.groupBy("case", "day", "step").agg(F.count(F.lit(1)).cast("int").alias("n"), F.sum("usd").alias("usd"))
-    cases = per_day.groupBy("case").agg(
-        F.array_sort(F.collect_list(F.struct("day", "step", "n"))).alias("steps"), F.sum("usd").alias("usd"),
-        F.datediff(F.max("day"), F.min("day")).alias("days"))
+    case's steps are put in order, so a case billed every day stays short.
+
+    There are several steps to every document, so each travels as one number: its
+    day, its place in ``STEPS`` and how often it occurs, which sorts as they do."""
+    def order(column: str = "po_id") -> Column:
+        return F.concat(F.lit("order "), column)
+
+    def packed(date: str, number: Column, n: Column = F.lit(1)) -> Column:
+        return F.shiftleft((F.unix_date(date) * 4 + number).cast("long"), 31) + n
+
+    alone = F.concat(F.lit("invoice "), "invoice_id")
+    billed = fact_invoice.select("invoice_id", F.coalesce(order(), alone).alias("case"), F.col("invoice_date").alias("day"),
+                                 F.lit(2).alias("step"), (F.col("amount_usd") * 100).cast("long").alias("cents"))
+    paid = fact_payment.select("invoice_id", F.col("payment_date").alias("day")).join(
+        billed.select("invoice_id", "case"), "invoice_id").select(
+            "invoice_id", "case", "day", F.lit(3).alias("step"), F.lit(0).cast("long").alias("cents"))
+    known = fact_po.select(order().alias("case"), F.lit(True).alias("known"))
+    documents = billed.unionByName(paid).join(known, "case", "left").withColumn(
+        "case", F.when(F.col("known"), F.col("case")).otherwise(alone))
+    per_day = documents.groupBy("case", "day", "step").agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+    ordered = fact_po.select(order().alias("case"), F.explode(F.array_compact(F.array(
+        packed("po_date", F.lit(0)), packed("goods_receipt_date", F.lit(1))))).alias("step"), F.lit(0).cast("long").alias("cents"))
+    # Few steps of a case are in one place before this, so they are moved first and then put together.
+    cases = (per_day.select("case", packed("day", F.col("step"), F.col("n")).alias("step"), "cents").unionByName(ordered)
+                    .repartition("case").groupBy("case")
+                    .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.sum("cents").alias("cents")))
+    days = F.shiftright(F.element_at("steps", -1), 33) - F.shiftright(F.element_at("steps", 1), 33)
+    # Names are written once for all cases with the same steps.
+    alike = (cases.groupBy(F.transform("steps", lambda s: s.bitwiseAND((1 << 33) - 1)).alias("steps"))
+                  .agg(F.count(F.lit(1)).alias("cases"), F.sum(F.col("cents").cast("decimal(20,0)")).alias("cents"),
+                       F.sum(days).alias("days"), F.max(days).alias("max_days")))
     names = F.flatten(F.transform("steps", lambda s: F.array_repeat(
-        F.element_at(F.array(*map(F.lit, STEPS)), s["step"] + 1), s["n"])))
-    return (cases.groupBy(F.array_join(names, " > ").alias("path"))
-                 .agg(F.count(F.lit(1)).alias("cases"), F.sum("usd").cast(TOTAL).alias("invoiced_usd"),
-                      round_half_up(F.sum("days").cast("decimal(20,0)") / F.count(F.lit(1)), 1, "decimal(12,1)").alias("avg_days"),
-                      F.max("days").alias("max_days")))
+        F.element_at(F.array(*map(F.lit, STEPS)), (F.shiftright(s, 31) + 1).cast("int")),
+        s.bitwiseAND((1 << 31) - 1).cast("int"))))
+    return (alike.groupBy(F.array_join(names, " > ").alias("path"))
+                 .agg(F.sum("cases").alias("cases"), (F.sum("cents") / 100).cast(TOTAL).alias("invoiced_usd"),
+                      round_half_up(F.sum("days").cast("decimal(20,0)") / F.sum("cases"), 1, "decimal(12,1)").alias("avg_days"),
+                      F.max("max_days").cast("int").alias("max_days")))
 
 
 def statement_lines(raw: DataFrame) -> DataFrame:

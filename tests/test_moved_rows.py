@@ -1,9 +1,12 @@
 """Checks and cleaning give exact results without moving whole tables."""
 
+import datetime as dt
+
 import pytest
 
 from ledgerline.operators.checks import diff_tables
 from ledgerline.operators.cleaning import dedup_exact
+from ledgerline.operators.payables import purchase_paths
 from ledgerline.operators.reports import payment_split_audit
 
 
@@ -44,3 +47,20 @@ def test_split_payments_find_their_invoices_without_a_shuffle(spark, no_broadcas
     df = payment_split_audit(invoices, payments)
     assert [(r["invoice_id"], r["payments"], float(r["unpaid_gap"])) for r in df.collect()] == [("i1", 2, 1.0)]
     assert "SortMergeJoin" not in _plan(df)
+
+
+def test_steps_of_a_case_are_collected_where_they_all_are(spark, no_broadcast):
+    def day(n):
+        return dt.date(1970, 1, 1) + dt.timedelta(n)
+
+    orders = spark.createDataFrame([("P", day(-2), day(1))], "po_id string, po_date date, goods_receipt_date date")
+    invoices = spark.createDataFrame([("a", "P", day(1), 1005), ("b", "P", day(1), -301), ("c", "Q", day(0), 700)],
+                                     "invoice_id string, po_id string, invoice_date date, cents int").selectExpr(
+        "*", "cast(cents / 100 as decimal(15,2)) as amount_usd")
+    payments = spark.createDataFrame([("a", day(-9)), ("c", day(3)), ("c", day(3))], "invoice_id string, payment_date date")
+    df = purchase_paths(orders, invoices, payments)
+    assert {(r["path"], r["cases"], str(r["invoiced_usd"]), str(r["avg_days"]), r["max_days"]) for r in df.collect()} == {
+        ("Paid > Ordered > Received > Invoiced > Invoiced", 1, "7.04", "10.0", 10), ("Invoiced > Paid > Paid", 1, "7.00", "3.0", 3)}
+    lines = _plan(purchase_paths(orders, invoices, payments)).splitlines()
+    above = [lines[i - 1] for i, line in enumerate(lines) if "partial_collect_list" in line]
+    assert above and not any("Exchange" in line for line in above)
