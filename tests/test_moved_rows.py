@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerline.operators.checks import diff_tables
+from ledgerline.operators.checks import diff_tables, rows_checksum
 from ledgerline.operators.cleaning import dedup_exact
 from ledgerline.operators.payables import purchase_paths
 from ledgerline.operators.reports import payment_split_audit
@@ -49,6 +49,19 @@ def test_split_payments_find_their_invoices_without_a_shuffle(spark, no_broadcas
     assert "SortMergeJoin" not in _plan(df)
 
 
+def test_checksum_of_rows_needs_no_shuffle(spark):
+    rows = [("a", "bc"), ("a", "bc"), (None, ""), ("x", None)]
+
+    def checksum(rows):
+        return rows_checksum(spark.createDataFrame(rows, "x string, y string"))
+
+    expected = checksum(rows).first()
+    assert checksum(rows[::-1]).first() == expected
+    for other in (rows[1:], rows[1:] + rows[3:], [("ab", "c"), *rows[1:]], [*rows[:2], ("", None), rows[3]], [*rows[:3], (None, "x")]):
+        assert checksum(other).first() != expected
+    assert "hashpartitioning" not in _plan(checksum(rows))
+
+
 def test_steps_of_a_case_are_collected_where_they_all_are(spark, no_broadcast):
     def day(n):
         return dt.date(1970, 1, 1) + dt.timedelta(n)
