@@ -1,5 +1,6 @@
 """Publishing the dashboard's tables as a whole."""
 
+import os
 import shutil
 
 import pytest
@@ -23,7 +24,11 @@ def test_publication_is_complete_and_readable_by_name(spark, small_dir, scratch)
 
 def test_stopped_publication_leaves_the_previous_one(spark, small_dir, scratch, monkeypatch):
     extracts, folder = f"{scratch}/extracts", f"{scratch}/published"
-    shutil.copytree(small_dir, extracts, ignore=lambda d, names: [n for n in names if n[:-8] not in ALL_EXTRACTS])
+    os.makedirs(extracts)
+    # Only the contents: the given tables may be read-only, and two copies are replaced below.
+    for name in os.listdir(small_dir):
+        if name[:-8] in ALL_EXTRACTS:
+            shutil.copyfile(f"{small_dir}/{name}", f"{extracts}/{name}")
     jobs.publish_bi_model(spark, extracts, folder)
     before = spark.table("fact_invoice").count()
 
