@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import dimensions, facts
 from ledgerline.operators.contracts import CONTRACTS, write_rows
 from ledgerline.operators.sequencing import number_rows
+from ledgerline.operators.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.releases import current_release, discard, new_release, publish
 
 MONTH = "part_month"
@@ -112,26 +114,55 @@ def _months(dates: DataFrame) -> set:
     return {r[0] for r in dates.select(F.trunc(dates.columns[0], "month")).distinct().collect()}
 
 
-def _moved_months(name: str, before: GrowingTables, inserted: DataFrame, accounts: DataFrame,
-                  release: str, parts: dict) -> set:
+def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    # The smallest row, so that reading the plan twice gives the same one.
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
+
+
+def _not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """One row per key of ``rows`` that is not among the ``stored`` keys.
+
+    A hash per key is moved to find those that stand more than once; whole rows
+    are compared only for them, or all of them where they are too many to
+    broadcast."""
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    checkpoint_root(rows.sparkSession)
+    repeated = (hashed.select("_hash").unionByName(stored.select(F.xxhash64(key).alias("_hash")))
+                      .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint())
+    if repeated.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
+        return _one_per_key(rows, key).join(stored, key, "left_anti")
+    again = hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+    known = stored.where(F.col(key).isNotNull()).join(
+        F.broadcast(repeated), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    return hashed.join(F.broadcast(repeated), "_hash", "left_anti").drop("_hash").unionByName(
+        _one_per_key(again, key).join(known, key, "left_anti"))
+
+
+def _bound_date(name: str) -> Column:
+    """The date whose vendor version a stored fact carries: a payment has that of
+    its invoice."""
+    return F.expr("date_sub(payment_date, days_to_pay)") if name == "fact_payment" else F.col(FACTS[name].date)
+
+
+def _moved_months(name: str, stored: DataFrame, inserted: DataFrame, accounts: DataFrame) -> set:
     """Months of stored facts whose keys this load changes."""
-    stored, date = before.table(name), FACTS[name].date
-    if name == "fact_payment":
-        # Payments follow their invoice; only rewritten invoices can have moved.
-        paths = [p["path"] for (table, _), p in parts.items()
-                 if table == "fact_invoice" and p["path"].startswith(release)]
-        if not paths:
-            return set()
-        keys = before.spark.read.parquet(*paths).select("invoice_id", F.col("vendor_key").alias("new_key"))
-        return _months(stored.join(keys, "invoice_id").where("vendor_key <> new_key").select(date))
-    since = inserted.where("version_number > 1").select("vendor_id", dimensions.range_start().alias("since"))
-    moved = _months(stored.join(since, "vendor_id").where(F.col(date) >= F.col("since")).select(date))
+    date = FACTS[name].date
+    since = bounded_broadcast(
+        inserted.where("version_number > 1").select("vendor_id", dimensions.range_start().alias("since")))
+    moved = _months(stored.join(since, "vendor_id").where(_bound_date(name) >= F.col("since")).select(date))
     if name == "fact_invoice":
         found = accounts.select(F.col("account_id").alias("gl_account_id"))
         moved |= _months(stored.where("account_key is null").join(found, "gl_account_id", "left_semi").select(date))
     return moved
 
 
+def _rebound_payments(stored: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Stored payments with the key that their invoice has now; its vendor and date
+    are known from the payment, so the invoices are not read."""
+    dated = stored.drop("vendor_key").withColumn("_invoice_date", _bound_date("fact_payment"))
+    return dimensions.bind_version(dated, vendors, "_invoice_date").select(stored.columns)
+
+
 def apply_load(spark: SparkSession, root: str, documents: dict[str, DataFrame], accounts: DataFrame,
                snapshot: DataFrame | None = None,
                tracked: tuple[str, ...] = ("category", "payment_terms")) -> GrowingTables:
@@ -181,36 +212,33 @@ def _write_load(before: GrowingTables, release: str, documents: dict[str, DataFr
         "fact_payment": lambda rows: facts.fact_payment(rows, invoices()),
     }
     for name, fact in FACTS.items():
-        columns = _source_columns(name)
+        columns, contract = _source_columns(name), CONTRACTS[name]
         new = before.waiting(name)
         if name in documents:
-            new = new.unionByName(documents[name].select(columns)).dropDuplicates([fact.key])
-        # A document that is stored already lies in the month of its date.
-        dated = _months(new.select(fact.date))
-        stored_keys = before.table(name, list(dated)).select(fact.key)
-        new = new.join(stored_keys, fact.key, "left_anti")
-        bound = build[name](new)
-        write_new = f"{release}/new/{name}"
-        bound.write.parquet(write_new)
-        bound = spark.read.schema(CONTRACTS[name].schema).parquet(write_new)
-        new.join(bound.where("vendor_key is null").select(fact.key), fact.key, "left_semi").select(
-            columns).write.parquet(f"{release}/waiting/{name}")
-        bound = bound.where("vendor_key is not null")
-
-        moved = _moved_months(name, before, inserted, accounts, release, parts)
-        months = moved | _months(bound.select(fact.date))
-        if not months:
-            continue
-        # Moved months are built anew from their own rows; others only gain some.
-        rows = build[name](before.table(name, list(moved)).select(columns)).unionByName(
-            before.table(name, list(months - moved))).unionByName(bound)
-        write_rows(rows.withColumn(MONTH, F.trunc(fact.date, "month")), f"{release}/{name}", CONTRACTS[name], [MONTH])
+            new = new.unionByName(documents[name].select(columns))
+            # A document that is stored already lies in the month of its date.
+            dated = _months(documents[name].select(fact.date))
+            new = _not_stored(new, before.table(name, list(dated)).select(fact.key), fact.key)
+        moved = _moved_months(name, before.table(name), inserted, accounts)
+        gaining = _months(new.select(fact.date)) - moved
+        # Moved months are bound anew, others only gain rows.
+        stale = before.table(name, list(moved))
+        rows = (_rebound_payments(stale, vendors) if name == "fact_payment" else build[name](stale.select(columns)))
+        rows = rows.unionByName(before.table(name, list(gaining))).unionByName(build[name](new))
+        # Documents that can't be bound yet are written beside the months, where no
+        # reader of the fact looks, and kept from there.
+        is_bound = F.col("vendor_key").isNotNull()
+        folder = f"{release}/{name}"
+        write_rows(rows.withColumn(MONTH, F.when(is_bound, F.trunc(fact.date, "month"))), folder,
+                   contract, [MONTH], checked=is_bound)
+        written = spark.read.schema(contract.schema.add(MONTH, "date")).parquet(folder)
+        written.where(F.col(MONTH).isNull()).select(columns).write.parquet(f"{release}/waiting/{name}")
         days = [F.col(c) for c in (fact.date, *fact.other_dates)]
-        spans = spark.read.parquet(f"{release}/{name}").groupBy(MONTH).agg(
+        spans = written.where(F.col(MONTH).isNotNull()).groupBy(MONTH).agg(
             F.min(F.least(*days) if len(days) > 1 else days[0]).alias("first_day"),
             F.max(F.greatest(*days) if len(days) > 1 else days[0]).alias("last_day"))
         for span in spans.collect():
-            parts[name, span[MONTH]] = {"table_name": name, "path": f"{release}/{name}/{MONTH}={span[MONTH]}",
+            parts[name, span[MONTH]] = {"table_name": name, "path": f"{folder}/{MONTH}={span[MONTH]}",
                                         **span.asDict()}
 
     spark.createDataFrame([tuple(p[c.split()[0]] for c in PARTS.split(", ")) for p in parts.values()],

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.contracts import CONTRACTS, ContractViolation
-from ledgerline.plans.growing import FACTS, GrowingTables, UnsettledDocumentsError, apply_load
+from ledgerline.plans.growing import (FACTS, GrowingTables, UnsettledDocumentsError, _not_stored,
+                                       _rebound_payments, apply_load)
 
 D = dt.date
 
@@ -85,3 +86,31 @@ def test_late_vendor_changes_move_stored_facts(spark, scratch):
     with pytest.raises(ContractViolation):
         apply_load(spark, scratch, bad, second[1])
     assert _contents(GrowingTables(spark, scratch)) == expected
+
+
+def test_new_documents_are_found_without_moving_whole_rows(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        rows = spark.createDataFrame([("a", "1"), ("b", "2"), ("b", "1"), ("c", "3"), ("d", "4"), ("d", "4")], "id string, x string")
+        new = _not_stored(rows, spark.createDataFrame([("c",), ("d",), ("e",)], "id string"), "id")
+        assert sorted(map(tuple, new.collect())) == [("a", "1"), ("b", "1")]
+        # Rows whose key stands once stay where they were read.
+        once = _not_stored(rows.limit(2), spark.createDataFrame([], "id string"), "id")
+        assert sorted(map(tuple, once.collect())) == [("a", "1"), ("b", "2")]
+        assert "BroadcastHashJoin" in once._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_vendor_change_moves_payments_without_their_invoices(spark, scratch):
+    vendors = spark.createDataFrame(
+        [(5, "V", D(2020, 1, 1), D(2024, 5, 31)), (8, "V", D(2024, 6, 1), D(9999, 12, 31))],
+        "vendor_key bigint, vendor_id string, effective_start_date date, effective_end_date date")
+    one = Decimal("1.00")
+    stored = spark.createDataFrame(
+        [(p, "i", 5, "V", 20240701, D(2024, 7, 1), one, "USD", one, "ACH", days, 0, False)
+         for p, days in (("early", 31), ("late", 30))], CONTRACTS["fact_payment"].schema)
+    # Their invoices are dated 31 May and 1 June.
+    assert {r["payment_id"]: r["vendor_key"] for r in _rebound_payments(stored, vendors).collect()} == {"early": 5, "late": 8}
