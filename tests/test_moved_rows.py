@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.operators.checks import diff_tables, rows_checksum
 from ledgerline.operators.cleaning import dedup_exact
+from ledgerline.operators.matching import duplicate_pairs
 from ledgerline.operators.payables import purchase_paths
 from ledgerline.operators.reports import payment_split_audit
 
@@ -77,3 +78,14 @@ def test_steps_of_a_case_are_collected_where_they_all_are(spark, no_broadcast):
     lines = _plan(purchase_paths(orders, invoices, payments)).splitlines()
     above = [lines[i - 1] for i, line in enumerate(lines) if "partial_collect_list" in line]
     assert above and not any("Exchange" in line for line in above)
+
+
+def test_only_invoices_with_a_shared_amount_are_paired(spark, no_broadcast):
+    invoices = spark.sql(
+        "select * from values ('a', 'v', 10.00bd, date'2024-01-02'), ('b', 'v', 10.00bd, date'2024-01-05'), "
+        "('c', 'v', 10.00bd, date'2024-01-09'), ('d', 'w', 10.00bd, date'2024-01-05'), (null, null, null, date'2024-01-05'), "
+        "(null, null, null, date'2024-01-05') as t(invoice_id, vendor_id, amount, invoice_date)")
+    df = duplicate_pairs(invoices)
+    assert [(r["a_invoice_id"], r["b_invoice_id"], r["days_apart"]) for r in df.collect()] == [("a", "b", 3)]
+    # Both sides of the pairing are cut down before they are moved.
+    assert _plan(duplicate_pairs(invoices)).count("LeftSemi") >= 2
